@@ -12,15 +12,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.plans import activity as A
+from footfall.plans import approx as AP
+from footfall.plans import audit as AU
 from footfall.plans import engagement as E
+from footfall.plans import history as H
 from footfall.plans import retailers as R
 from footfall.plans import scan_features as SF
 from footfall.plans import scans as S
+from footfall.plans import summaries as SM
 from footfall.schemas import CORE_TABLES, OPTIONAL_TABLES
 from footfall.settings import DEFAULT_AS_OF, DEFAULT_END_DATE
-from footfall.sources import SourceTables, TableTarget, default_target, replace_table
+from footfall.sources import SourceTables, TableTarget, default_target, replace_partitions, replace_table
 
 
 def _src(spark: SparkSession, tables_dir: str) -> SourceTables:
@@ -203,3 +208,165 @@ def gem_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def referral_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.referral_features(_src(spark, tables_dir)["customer_points_transactions"])
+
+
+# -- reports over kept scans and offers ------------------------------------------------
+
+def retailer_scan_summary(spark: SparkSession, tables_dir: str, *,
+                          end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    clean, dim = _clean(_src(spark, tables_dir), end_date)
+    return SM.retailer_scan_summary(clean, dim)
+
+
+def mall_scan_summary(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return SM.mall_scan_summary(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def category_scan_summary(spark: SparkSession, tables_dir: str, *,
+                          end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return SM.category_scan_summary(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def daily_scan_outcomes(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return SM.daily_scan_outcomes(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def monthly_active_scanners(spark: SparkSession, tables_dir: str, *,
+                            end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return SM.monthly_active_scanners(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def weekday_hour_profile(spark: SparkSession, tables_dir: str, *,
+                         end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return SM.weekday_hour_profile(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def signup_cohort_activity(spark: SparkSession, tables_dir: str, *,
+                           end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return SM.signup_cohort_activity(_clean(src, end_date)[0], src["customer_user"])
+
+
+def coupon_transaction_status(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                              as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return SM.coupon_transaction_status(src["coupon_transactions"], src["coupon"], end_date=end_date, as_of=as_of)
+
+
+def coupon_offer_funnel(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return SM.coupon_offer_funnel(src["coupon_transactions"], src["coupon"], end_date=end_date, as_of=as_of)
+
+
+def coupon_redemption_lag(spark: SparkSession, tables_dir: str, *,
+                          end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return SM.coupon_redemption_lag(src["coupon_transactions"], src["coupon"], end_date=end_date)
+
+
+def device_mix(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return SM.device_mix(_src(spark, tables_dir)["customer_fcm"], end_date=end_date)
+
+
+def top_referrers(spark: SparkSession, tables_dir: str, *, n: int = 100) -> DataFrame:
+    points = _src(spark, tables_dir)["customer_points_transactions"]
+    return SM.top_referrers(E.referral_features(points), n)
+
+
+def top_retailers_per_mall(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                           k: int = 5) -> DataFrame:
+    return SM.top_retailers_per_mall(_clean(_src(spark, tables_dir), end_date)[0], k)
+
+
+def preferred_malls(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return SM.preferred_malls(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+# -- per-customer history -----------------------------------------------------------------
+
+def visit_gaps(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return H.visit_gaps(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def customer_daily_scans(spark: SparkSession, tables_dir: str, *,
+                         end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return H.customer_daily_scans(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def activation_latency(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return H.activation_latency(_clean(src, end_date)[0], src["customer_user"])
+
+
+def mean_revisit_interval(spark: SparkSession, tables_dir: str, *,
+                          end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return H.mean_revisit_interval(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def scan_gap_series(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return H.scan_gap_series(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def scan_regularity(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return H.scan_regularity(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+SNAPSHOT_FIRST = dt.date(2021, 1, 31)
+SNAPSHOT_LAST = dt.date(2022, 12, 31)
+
+
+def scan_outcome_snapshots(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    snapshot_dates: list[dt.date] | None = None,
+    target: TableTarget | None = None,
+) -> DataFrame:
+    """Scan outcomes as of every month end, written partitioned by ``snapshotDate``.
+
+    Rerunning with a subset of ``snapshot_dates`` rewrites only those partitions.
+    """
+    dates = snapshot_dates or H.month_ends(SNAPSHOT_FIRST, SNAPSHOT_LAST)
+    clean, _ = _clean(_src(spark, tables_dir), max(dates))
+    result = H.scan_outcome_snapshots(clean, dates)
+    target = target or default_target(spark, "scanOutcomeSnapshots")
+    replace_partitions(result, target, ["snapshotDate"])
+    written = target.read(spark)
+    return written.where(F.col("snapshotDate").isin(*dates)).select(
+        F.col("snapshotDate").cast("date").alias("snapshotDate"),
+        *[c for c in written.columns if c != "snapshotDate"],
+    )
+
+
+# -- audits -------------------------------------------------------------------------------------
+
+def orphan_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return AU.orphan_activity(src["customer_user"], {n: src[n] for n in AU.LOG_CUSTOMER_COLUMNS})
+
+
+def source_snapshot(spark: SparkSession, tables_dir: str, *, targets: dict[str, TableTarget] | None = None
+                    ) -> DataFrame:
+    """Land each of the twelve source tables, schema-checked, as its own folder."""
+    src = _src(spark, tables_dir)
+    tables = src.load(CORE_TABLES)
+    targets = targets or {n: default_target(spark, f"sourceSnapshot/{n}") for n in CORE_TABLES}
+    return AU.source_snapshot(spark, tables, targets, CORE_TABLES)
+
+
+# -- estimates -----------------------------------------------------------------------------------
+
+def approx_mall_scanners(spark: SparkSession, tables_dir: str, *,
+                         end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return AP.approx_mall_scanners(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def approx_bill_quantiles(spark: SparkSession, tables_dir: str, *,
+                          end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return AP.approx_bill_quantiles(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def approx_top_retailers(spark: SparkSession, tables_dir: str, *,
+                         end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    return AP.approx_top_retailers(_clean(_src(spark, tables_dir), end_date)[0])

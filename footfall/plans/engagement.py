@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import cutoff_predicate, threshold_flag
+from footfall.functions.columns import threshold_flag
 from footfall.operators.core import align_blocks, broadcast_if_small, count_or_null, filter_cutoff
 from footfall.settings import (
     CUSTOMER_KEY,
@@ -197,7 +197,3 @@ def referral_features(points: DataFrame) -> DataFrame:
     """Referral credits per customer (credits, not distinct referred people)."""
     credits = points.where(F.col("creditType") == F.lit(REFERRAL_CREDIT_TYPE))
     return _count_by_user(credits, K, "usersReferred", "id")
-
-
-def is_on_or_before(col: str, end_date: dt.date) -> Column:
-    return cutoff_predicate(F.col(col), end_date)
