@@ -12,6 +12,7 @@ from footfall.operators.core import (
     filter_cutoff,
     filter_expired,
     filter_repeat,
+    has_at_most,
     split_on_null,
     top_k_labels,
     with_previous,
@@ -29,6 +30,7 @@ __all__ = [
     "filter_cutoff",
     "filter_expired",
     "filter_repeat",
+    "has_at_most",
     "split_on_null",
     "top_k_labels",
     "with_previous",

@@ -77,15 +77,24 @@ def bounded_distinct_count(col: str | Column) -> Column:
 
 # -- joins ---------------------------------------------------------------------
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large
+    table; on an unfiltered Parquet table the count comes from file footers.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The row count is taken first (a cheap bounded action), so a dimension that
-    grows past the limit falls back to a shuffled join instead of flooding
-    executors.
+    The row count is taken first, so a dimension that grows past the limit
+    falls back to a shuffled join (re-planned at run time by adaptive
+    execution) instead of flooding executors.  Check a dimension once where it
+    is built: the hint then follows it through later selections and filters.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def attach_blocks(
@@ -143,27 +152,26 @@ def top_k_labels(
     label: str,
     count_col: str,
     names: Sequence[str],
-    *,
-    label_order: Column | None = None,
 ) -> DataFrame:
     """The ``len(names)`` most frequent labels per key, spread into columns.
 
     ``counts`` has one row per (key, label) with ``count_col``.  Labels rank by
-    count, highest first, ties by label ascending (code-point order for text).
-    NULL labels are dropped.  Keys with fewer labels get NULL in the trailing
-    columns.  Spark plans the rank filter as a per-partition group limit, so
-    only the top rows of each key survive the sort.
+    count, highest first, ties by label ascending (code-point order for text,
+    numeric order for numbers).  NULL labels are dropped.  Keys with fewer
+    labels get NULL in the trailing columns.
+
+    Each key's (count, label) pairs are gathered with partial aggregation and
+    sorted in place, so there is one shuffle and no global sort.  Use it where
+    labels come from a bounded dimension (categories, retailers, malls), which
+    bounds every key's list.
     """
-    order = label_order if label_order is not None else F.col(label).asc()
-    w = Window.partitionBy(key).orderBy(F.col(count_col).desc(), order)
-    k = len(names)
-    ranked = (
+    pairs = F.collect_list(F.struct((-F.col(count_col)).alias("c"), F.col(label).alias("l")))
+    ranked = F.slice(F.sort_array(pairs), 1, len(names))
+    return (
         counts.where(F.col(label).isNotNull())
-        .withColumn("__rank", F.row_number().over(w))
-        .where(F.col("__rank") <= k)
-    )
-    return ranked.groupBy(key).agg(
-        *[F.max(F.when(F.col("__rank") == i + 1, F.col(label))).alias(n) for i, n in enumerate(names)]
+        .groupBy(key)
+        .agg(ranked.alias("__top"))
+        .select(key, *[F.get("__top", i)["l"].alias(n) for i, n in enumerate(names)])
     )
 
 

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import threshold_flag
-from footfall.operators.core import align_blocks, broadcast_if_small, count_or_null, filter_cutoff
+from footfall.operators.core import align_blocks, count_or_null, filter_cutoff, has_at_most
 from footfall.settings import (
+    BROADCAST_ROW_LIMIT,
     CUSTOMER_KEY,
     ELIGIBLE_OFFER_CLASS,
     GEM_DEBIT,
@@ -59,13 +60,16 @@ def eligible_unlocks(
 ) -> DataFrame:
     """Unlocks up to ``end_date`` of offers in the eligible class, with the offer's end date.
 
-    Unknown offers are not eligible.  The offer table is broadcast after a size check.
+    Unknown offers are not eligible.  The offer table is broadcast when its
+    row count (taken once, from the source) fits the broadcast limit.
     """
     eligible = offers.where(F.col("categorization") == F.lit(ELIGIBLE_OFFER_CLASS)).select(
         F.col("id").alias(offer_key), "endDate"
     )
     rows = filter_cutoff(transactions, "createdAt", end_date)
-    return rows.join(broadcast_if_small(eligible), offer_key, "inner")
+    if has_at_most(offers, BROADCAST_ROW_LIMIT):
+        eligible = F.broadcast(eligible)
+    return rows.join(eligible, offer_key, "inner")
 
 
 def offer_funnel(

@@ -117,12 +117,10 @@ def scan_outcome_snapshots(clean_to_last: DataFrame, snapshot_dates: Sequence[dt
     """Scan outcome counts of every customer as of each snapshot date.
 
     ``clean_to_last`` holds the kept scans up to the last snapshot date.  Each
-    scan is assigned to the first snapshot on or after its day; partial counts
-    per (customer, snapshot) are shuffled once, gathered per customer (at most
-    one entry per snapshot date) and turned into running totals, so the data is
-    read once however many snapshots there are.  Distinct scans are counted at
-    the first snapshot that sees each id, so a copy delivered later never
-    counts twice.
+    visit day is assigned to the first snapshot on or after it; partial counts
+    per (customer, snapshot) are gathered per customer (at most one entry per
+    snapshot date) and turned into running totals, so the scans are read and
+    shuffled once however many snapshots there are.
     """
     snaps = sorted(set(snapshot_dates))
     bucket = F.when(F.col("Date") <= F.lit(snaps[0]), F.lit(snaps[0]))
@@ -130,20 +128,12 @@ def scan_outcome_snapshots(clean_to_last: DataFrame, snapshot_dates: Sequence[dt
         bucket = bucket.when(F.col("Date") <= F.lit(s), F.lit(s))
 
     days = scan_days(clean_to_last).withColumn("__snap", bucket).where(F.col("__snap").isNotNull())
-    day_parts = days.groupBy(K, "__snap").agg(
-        *[F.sum(c).alias(c) for c in OUTCOME_COLUMNS], F.count(F.lit(1)).alias("userVisitCount")
-    )
-    first_seen = (
-        clean_to_last.where(F.col(K).isNotNull())
-        .groupBy(K, "id")
-        .agg(F.min("Date").alias("Date"))
-        .withColumn("__snap", bucket)
-        .where(F.col("__snap").isNotNull())
-        .groupBy(K, "__snap")
-        .agg(F.count(F.lit(1)).alias("scanCount"))
+    parts = days.groupBy(K, "__snap").agg(
+        *[F.sum(c).alias(c) for c in OUTCOME_COLUMNS],
+        F.count(F.lit(1)).alias("userVisitCount"),
+        F.sum("distinctScans").alias("scanCount"),
     )
     metrics = (*OUTCOME_COLUMNS, "userVisitCount", "scanCount")
-    parts = day_parts.join(first_seen, [K, "__snap"], "full").fillna(0, subset=list(metrics))
     gathered = parts.groupBy(K).agg(
         F.collect_list(F.struct("__snap", *metrics)).alias("__parts"),
         F.min("__snap").alias("__first"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.columns import parse_id_list
-from footfall.operators.core import broadcast_if_small
+from footfall.operators.core import broadcast_if_small, has_at_most
 from footfall.settings import (
+    BROADCAST_ROW_LIMIT,
     NO_CATEGORY,
     NO_RETAILER_ID,
     NO_RETAILER_NAME,
@@ -80,6 +81,10 @@ def retailer_dimension(retailers: DataFrame, categories: DataFrame, *, strict: b
     separate rows.  Sentinels: 99999999 ``Not Available`` for scans without a
     retailer and 99999998 ``Promotional`` for promotional receipts, with NULL
     mall and category text and a category name equal to their name.
+
+    The retailers table is counted once here; when it fits the broadcast
+    limit the dimension carries a broadcast hint, which every later join of
+    scans to it (and any selection from it) inherits without counting again.
     """
     spark = retailers.sparkSession
     rows = _with_primary_category(retailers, categories, strict).select(
@@ -89,11 +94,19 @@ def retailer_dimension(retailers: DataFrame, categories: DataFrame, *, strict: b
         "retailerCategoryId",
         "retailerCategory",
     )
-    sentinels = spark.createDataFrame(
-        [
-            (NO_RETAILER_ID, NO_RETAILER_NAME, None, None, NO_RETAILER_NAME),
-            (PROMOTIONAL_RETAILER_ID, PROMOTIONAL_RETAILER_NAME, None, None, PROMOTIONAL_RETAILER_NAME),
-        ],
-        DIMENSION_SCHEMA,
+
+    def sentinel(key: int, name: str):
+        return F.struct(
+            F.lit(key).cast("bigint").alias("retailerId"),
+            F.lit(name).alias("retailerName"),
+            F.lit(None).cast("bigint").alias("retailerMallId"),
+            F.lit(None).cast("string").alias("retailerCategoryId"),
+            F.lit(name).alias("retailerCategory"),
+        )
+
+    sentinels = spark.range(1).select(
+        F.inline(F.array(sentinel(NO_RETAILER_ID, NO_RETAILER_NAME),
+                         sentinel(PROMOTIONAL_RETAILER_ID, PROMOTIONAL_RETAILER_NAME)))
     )
-    return rows.unionByName(sentinels)
+    dim = rows.unionByName(sentinels)
+    return F.broadcast(dim) if has_at_most(retailers, BROADCAST_ROW_LIMIT - 2) else dim

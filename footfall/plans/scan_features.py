@@ -1,19 +1,20 @@
 """The receipt-scan feature block: outcomes, cadence, spend, breadth, risk and preferences.
 
-Plan shape.  Everything is derived from three aggregates of the kept scans,
-each shuffled once and reused by every feature that needs it:
-
-* ``scan_days``: one row per customer and visit day (outcome counts, first and
-  last scan).  Grouping on (customer, day) spreads even a very hot customer over
-  the calendar, and map-side partial aggregation collapses each visit first.
-  The per-customer window for visit gaps and the per-customer totals then run
-  over at most one row per calendar day and share one shuffle.
-* ``scan_ids``: distinct scan ids per customer.  Spark shuffles the narrow
-  (customer, id) pairs, deduplicated map-side, then partial counts.
-* ``accepted_pairs``: accepted scans per customer, retailer and mall.  Spend,
-  breadth and both preference rankings read this one small table; retailer
-  names and categories are attached afterwards from the broadcast dimension,
-  so the wide text never crosses a shuffle.
+Plan shape.  Everything is derived from two aggregates of the kept scans:
+
+* ``scan_days``: one row per customer and visit day with outcome counts,
+  distinct scans, first and last scan.  The kept scans are hash partitioned
+  once on (customer, day) and every per-day aggregate, the distinct scan count
+  included, runs inside those partitions with no further exchange.  A copy of
+  a scan shares its id, customer and day, so per-day distinct counts add up to
+  the customer's distinct scans.  Partitioning on the day as well as the
+  customer spreads even a very hot account over the calendar.  The
+  per-customer window for visit gaps and the per-customer totals then run over
+  at most one row per calendar day and share one small shuffle.
+* ``accepted_pairs``: accepted scans per customer, retailer and mall, reduced
+  map-side.  Spend, breadth and both preference rankings read this one small
+  table; retailer names and categories are attached afterwards from the
+  broadcast dimension, so the wide text never crosses a shuffle.
 
 The block assembly left-joins these customer-keyed results, all hash
 partitioned on the customer, so it adds no further shuffle.
@@ -27,7 +28,6 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import money, rounded_ratio, threshold_flag
 from footfall.operators.core import (
     bounded_distinct_count,
-    broadcast_if_small,
     code_counts,
     top_k_labels,
 )
@@ -56,13 +56,20 @@ SCAN_FEATURE_COLUMNS = (
 # -- shared aggregates ------------------------------------------------------------
 
 def scan_days(clean: DataFrame) -> DataFrame:
-    """One row per customer and visit day of kept scans, with that day's outcome counts."""
+    """One row per customer and visit day of kept scans, with that day's counts.
+
+    ``distinctScans`` counts distinct scan ids of the day; the explicit
+    partitioning on (customer, day) lets Spark deduplicate ids and aggregate
+    in place after a single shuffle.
+    """
     return (
         clean.where(F.col(K).isNotNull())
+        .repartition(K, "Date")
         .groupBy(K, "Date")
         .agg(
             *code_counts("response", RESPONSE_COLUMNS),
             F.count(F.lit(1)).alias("scans"),
+            F.count_distinct("id").alias("distinctScans"),
             F.count_if(is_accepted()).alias("acceptedScans"),
             F.min("createdAt").alias("firstScan"),
             F.max("createdAt").alias("lastScan"),
@@ -81,21 +88,13 @@ def visit_summary(days: DataFrame) -> DataFrame:
     return gaps.groupBy(K).agg(
         *[F.sum(c).alias(c) for c in OUTCOME_COLUMNS],
         F.count(F.lit(1)).alias("userVisitCount"),
+        F.sum("distinctScans").alias("scanCount"),
         F.coalesce(F.rint(F.median("__gap")), F.lit(0.0)).alias("shoppingInterval"),
         F.min("firstScan").alias("firstScan"),
         F.max("lastScan").alias("lastScan"),
     )
 
 
-def scan_ids(clean: DataFrame) -> DataFrame:
-    """Distinct scan ids per customer: a scan delivered twice counts once."""
-    return (
-        clean.where(F.col(K).isNotNull())
-        .groupBy(K)
-        .agg(F.count_distinct("id").alias("scanCount"))
-    )
-
-
 def accepted_pairs(clean: DataFrame) -> DataFrame:
     """Accepted scans and their exact amount per customer, retailer key and scan mall."""
     return (
@@ -106,19 +105,14 @@ def accepted_pairs(clean: DataFrame) -> DataFrame:
 
 
 def _retailer_attributes(retailer_dim: DataFrame) -> DataFrame:
-    return broadcast_if_small(
-        retailer_dim.select("retailerId", "retailerName", "retailerCategoryId", "retailerCategory")
-    )
+    return retailer_dim.select("retailerId", "retailerName", "retailerCategoryId", "retailerCategory")
 
 
 # -- stages -------------------------------------------------------------------------
 
 def scan_outcomes(clean: DataFrame) -> DataFrame:
     """Kept scans per customer by review outcome, with visit days and distinct scans."""
-    summary = visit_summary(scan_days(clean))
-    return summary.join(scan_ids(clean), K, "inner").select(
-        K, *OUTCOME_COLUMNS, "userVisitCount", "scanCount"
-    )
+    return visit_summary(scan_days(clean)).select(K, *OUTCOME_COLUMNS, "userVisitCount", "scanCount")
 
 
 def shopping_interval(clean: DataFrame) -> DataFrame:
@@ -159,7 +153,7 @@ def scan_spend(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     and retailer keys (sentinels included).  Amounts are summed as exact
     decimals, so the totals do not depend on partitioning.
     """
-    base = scan_days(clean).select(K).distinct()
+    base = visit_summary(scan_days(clean)).select(K)
     spend = _spend(accepted_pairs(clean), retailer_dim)
     return _zero_filled_spend(base, spend).select(K, *SPEND_COLUMNS)
 
@@ -203,8 +197,7 @@ def scan_features(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     Counts, amounts and ratios are never NULL; preferences are NULL for a
     customer without accepted scans.  The column set is fixed.
     """
-    summary = visit_summary(scan_days(clean))
-    outcomes = summary.join(scan_ids(clean), K, "inner")
+    outcomes = visit_summary(scan_days(clean))
     pairs = accepted_pairs(clean)
     spend = _spend(pairs, retailer_dim)
     with_spend = _zero_filled_spend(outcomes, spend)

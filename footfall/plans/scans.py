@@ -15,7 +15,6 @@ from footfall.functions.columns import (
     default_key,
     key_is_unreadable,
 )
-from footfall.operators.core import broadcast_if_small
 from footfall.settings import ACCEPTED_RESPONSES, NO_RETAILER_ID, VOID_RESPONSE
 
 CLEAN_SCAN_COLUMNS = (
@@ -67,8 +66,9 @@ def clean_scans(
     A scan is kept when its response is set and not void, its date is on or
     before ``end_date``, and its retailer key is in ``retailer_dim`` (a blank
     retailer maps to the 99999999 sentinel; unknown retailers are dropped).
-    Repeated input rows stay repeated.  The dimension is broadcast after a
-    size check, so the hot anchor store causes no shuffle skew.
+    Repeated input rows stay repeated.  Pass the dimension built by
+    ``retailer_dimension``: it carries the broadcast decision made from its
+    size, so the join is map-side and the hot anchor store causes no skew.
     """
     rows = scans.where(kept_rule(end_date))
     if strict:
@@ -79,7 +79,7 @@ def clean_scans(
             "scan_amount_proc": clean_amount(F.col("billTotal"), strict=strict),
         }
     )
-    joined = keyed.join(broadcast_if_small(retailer_dim), on="retailerId", how="inner")
+    joined = keyed.join(retailer_dim, on="retailerId", how="inner")
     return joined.withColumns(calendar_columns(F.col("createdAt"))).select(*CLEAN_SCAN_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def scan_quarantine(scans: DataFrame, retailer_dim: DataFrame, *, end_date: dt.d
     Together with the kept scans of the rows without ``bad_value`` these rows
     account for the whole log, repeats included.
     """
-    keys = broadcast_if_small(retailer_dim.select(F.col("retailerId").alias("__known_key")).distinct())
+    keys = retailer_dim.select(F.col("retailerId").alias("__known_key"))
     rid, bill, response = F.col("retailerId"), F.col("billTotal"), F.col("response")
     keyed = scans.withColumn("__key", default_key(rid, NO_RETAILER_ID, strict=False))
     joined = keyed.join(keys, F.col("__key") == F.col("__known_key"), "left")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import MONTH_NAMES, money
-from footfall.operators.core import broadcast_if_small, code_counts, top_k_labels
+from footfall.operators.core import code_counts, top_k_labels
 from footfall.plans.engagement import eligible_unlocks
 from footfall.plans.scans import is_accepted
 from footfall.settings import CUSTOMER_KEY, REJECTED_RESPONSES, RESPONSE_COLUMNS, UNINSTALL_REASON
@@ -38,7 +38,7 @@ def retailer_scan_summary(clean: DataFrame, retailer_dim: DataFrame) -> DataFram
         _accepted_amount().alias("acceptedAmount"),
         F.count_distinct(K).alias("customers"),
     )
-    names = broadcast_if_small(retailer_dim.select("retailerId", "retailerName"))
+    names = retailer_dim.select("retailerId", "retailerName")
     return per_retailer.join(names, "retailerId", "left").select(
         "retailerId", "retailerName", "keptScans", "acceptedScans", "rejectedScans",
         "acceptedAmount", "customers",
@@ -126,7 +126,7 @@ def signup_cohort_activity(clean: DataFrame, users: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("activeCustomers")
     )
     sizes = cohorts.groupBy("cohortMonth").agg(F.count(F.lit(1)).alias("cohortSize"))
-    return activity.join(broadcast_if_small(sizes), "cohortMonth", "inner").select(
+    return activity.join(sizes, "cohortMonth", "inner").select(
         "cohortMonth", F.col("monthsSinceSignup").cast("int"), "cohortSize", "activeCustomers"
     )
 
