@@ -26,6 +26,8 @@ from footfall.plans import summaries as SM
 from footfall.schemas import CORE_TABLES, OPTIONAL_TABLES
 from footfall.settings import DEFAULT_AS_OF, DEFAULT_END_DATE
 from footfall.sources import SourceTables, TableTarget, default_target, replace_partitions, replace_table
+from footfall.streaming import scans as ST
+from footfall.streaming.changelog import StreamPaths, stream_paths
 
 
 def _src(spark: SparkSession, tables_dir: str) -> SourceTables:
@@ -370,3 +372,90 @@ def approx_bill_quantiles(spark: SparkSession, tables_dir: str, *,
 def approx_top_retailers(spark: SparkSession, tables_dir: str, *,
                          end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
     return AP.approx_top_retailers(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+# -- streams -------------------------------------------------------------------------------------
+#
+# Each streaming job reads its log as a stream of arriving Parquet files: by
+# default the table's file in the landing folder, or every file of
+# ``source_folder`` when one is given (the folder new files land in).  The job
+# runs the stream until the available input is processed and returns the table
+# it maintains; run it again after more files arrive and it resumes from its
+# checkpoint.  ``start_keyed`` and friends in ``footfall.streaming.scans`` run
+# the same plans continuously with any trigger.
+
+def _stream_source(tables_dir: str, name: str, source_folder: str | None) -> tuple[str, str | None]:
+    if source_folder:
+        return source_folder, None
+    return tables_dir, f"{name}.parquet"
+
+
+def _clean_stream(spark: SparkSession, tables_dir: str, end_date: dt.date, source_folder: str | None,
+                  max_files_per_trigger: int | None) -> tuple[DataFrame, DataFrame, str]:
+    folder, glob = _stream_source(tables_dir, "customer_scans", source_folder)
+    scans = ST.read_stream(spark, folder, "customer_scans", file_glob=glob,
+                           max_files_per_trigger=max_files_per_trigger)
+    dim = _dim(_src(spark, tables_dir))
+    return ST.clean_scan_stream(scans, dim, end_date=end_date), dim, f"{folder}/{glob or ''}"
+
+
+def _paths(spark: SparkSession, name: str, plan: DataFrame, source: str, *params: object) -> StreamPaths:
+    """Stream folders named after the job, its parameters, its output shape and its source."""
+    return stream_paths(spark, "-".join([name, *map(str, params)]), f"{source}|{plan.schema.json()}")
+
+
+def streaming_scan_outcomes(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                            source_folder: str | None = None, max_files_per_trigger: int | None = None
+                            ) -> DataFrame:
+    """Scan outcome counts per customer, kept current as scans arrive."""
+    clean, _, source = _clean_stream(spark, tables_dir, end_date, source_folder, max_files_per_trigger)
+    updates = ST.outcome_count_stream(clean)
+    paths = _paths(spark, "scan_outcomes", updates, source, end_date)
+    ST.run_to_end(lambda: ST.start_keyed(updates, paths, "outcomes"))
+    return ST.keyed_table(spark, paths, "outcomes", updates.schema, (SF.K,))
+
+
+def streaming_scan_features(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                            source_folder: str | None = None, max_files_per_trigger: int | None = None
+                            ) -> DataFrame:
+    """The scan feature block per customer, rebuilt for the customers each batch of scans touches."""
+    clean, dim, source = _clean_stream(spark, tables_dir, end_date, source_folder, max_files_per_trigger)
+    cells = ST.scan_cell_stream(clean)
+    paths = _paths(spark, "scan_features", cells, source, end_date)
+    ST.run_to_end(lambda: ST.start_feature_refresh(cells, dim, paths))
+    schema = ST.feature_table_schema(cells, dim)
+    return ST.keyed_table(spark, paths, "features", schema, (SF.K,)).select(*SF.SCAN_FEATURE_COLUMNS)
+
+
+def streaming_daily_mall_scans(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                               source_folder: str | None = None, max_files_per_trigger: int | None = None
+                               ) -> DataFrame:
+    """Kept and accepted scans per scan mall and day; a late row still updates its day."""
+    clean, _, source = _clean_stream(spark, tables_dir, end_date, source_folder, max_files_per_trigger)
+    updates = ST.daily_mall_count_stream(clean)
+    paths = _paths(spark, "daily_mall_scans", updates, source, end_date)
+    ST.run_to_end(lambda: ST.start_keyed(updates, paths, "daily"))
+    return ST.keyed_table(spark, paths, "daily", updates.schema, ("mallId", "Date"))
+
+
+def streaming_clean_scan_upsert(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                                source_folder: str | None = None, max_files_per_trigger: int | None = None
+                                ) -> DataFrame:
+    """One row per kept scan id, merged from each arriving batch of scans."""
+    clean, _, source = _clean_stream(spark, tables_dir, end_date, source_folder, max_files_per_trigger)
+    rows = clean.select(*ST.UPSERT_COLUMNS)
+    paths = _paths(spark, "clean_scan_upsert", rows, source, end_date)
+    ST.run_to_end(lambda: ST.start_clean_scan_upsert(clean, paths))
+    return ST.clean_scan_table(spark, paths, rows.schema)
+
+
+def streaming_click_counts(spark: SparkSession, tables_dir: str, *, source_folder: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Push-notification clicks per customer, kept current as clicks arrive."""
+    folder, glob = _stream_source(tables_dir, "notification_click", source_folder)
+    clicks = ST.read_stream(spark, folder, "notification_click", file_glob=glob,
+                            max_files_per_trigger=max_files_per_trigger)
+    updates = ST.click_count_stream(clicks)
+    paths = _paths(spark, "click_counts", updates, f"{folder}/{glob or ''}")
+    ST.run_to_end(lambda: ST.start_keyed(updates, paths, "clicks"))
+    return ST.keyed_table(spark, paths, "clicks", updates.schema, (SF.K,))

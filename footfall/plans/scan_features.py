@@ -197,8 +197,17 @@ def scan_features(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     Counts, amounts and ratios are never NULL; preferences are NULL for a
     customer without accepted scans.  The column set is fixed.
     """
-    outcomes = visit_summary(scan_days(clean))
-    pairs = accepted_pairs(clean)
+    return features_from_aggregates(scan_days(clean), accepted_pairs(clean), retailer_dim)
+
+
+def features_from_aggregates(days: DataFrame, pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
+    """The scan features of every customer in ``days``, from the two shared aggregates.
+
+    ``days`` has the columns of ``scan_days`` and ``pairs`` those of
+    ``accepted_pairs``; an incremental job that maintains the aggregates
+    itself rebuilds the features of changed customers with this.
+    """
+    outcomes = visit_summary(days)
     spend = _spend(pairs, retailer_dim)
     with_spend = _zero_filled_spend(outcomes, spend)
     risk_inputs = with_spend.withColumns(
