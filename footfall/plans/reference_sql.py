@@ -29,11 +29,19 @@ STANDALONE = frozenset(
     }
 )
 
+# Streams whose final table, once every row is processed, is a batch query's result.
+SAME_RESULT = {
+    "streaming_scan_outcomes": "scan_outcomes",
+    "streaming_scan_features": "scan_features",
+    "streaming_click_counts": "notification_features",
+}
+
 # Queries that read kept scans up to a date other than the cutoff.
 END_DATE_OVERRIDES = {"scan_outcome_snapshots": dt.date(2022, 12, 31)}
 
 
 def reference_sql(name: str, *, end_date: dt.date = DEFAULT_END_DATE, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    name = SAME_RESULT.get(name, name)
     body = (SQL_DIR / f"{name}.sql").read_text()
     text = body if name in STANDALONE else (SQL_DIR / f"{SHARED}.sql").read_text() + body
     end = END_DATE_OVERRIDES.get(name, end_date)
@@ -41,7 +49,7 @@ def reference_sql(name: str, *, end_date: dt.date = DEFAULT_END_DATE, as_of: dt.
 
 
 def reference_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
+    return sorted([*(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED), *SAME_RESULT])
 
 
 def reference_queries() -> dict[str, str]:
