@@ -19,10 +19,12 @@ from footfall.plans import approx as AP
 from footfall.plans import audit as AU
 from footfall.plans import engagement as E
 from footfall.plans import history as H
+from footfall.plans import models as MD
 from footfall.plans import retailers as R
 from footfall.plans import scan_features as SF
 from footfall.plans import scans as S
 from footfall.plans import summaries as SM
+from footfall.operators.core import materialize
 from footfall.schemas import CORE_TABLES, OPTIONAL_TABLES
 from footfall.settings import DEFAULT_AS_OF, DEFAULT_END_DATE
 from footfall.sources import SourceTables, TableTarget, default_target, replace_partitions, replace_table
@@ -459,3 +461,28 @@ def streaming_click_counts(spark: SparkSession, tables_dir: str, *, source_folde
     paths = _paths(spark, "click_counts", updates, f"{folder}/{glob or ''}")
     ST.run_to_end(lambda: ST.start_keyed(updates, paths, "clicks"))
     return ST.keyed_table(spark, paths, "clicks", updates.schema, (SF.K,))
+
+
+# -- learned models ------------------------------------------------------------------------------
+
+def scan_rejection_model(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE
+                         ) -> DataFrame:
+    """Train the rejection model on kept scans and score every kept scan id.
+
+    Rows carry their split (``train``, ``holdout`` or ``pending`` for scans
+    still under review); ``footfall.plans.models.rejection_metrics`` reports
+    held-out accuracy.
+    """
+    clean, _ = _clean(_src(spark, tables_dir), end_date)
+    examples = materialize(MD.rejection_examples(clean))
+    model = MD.fit_rejection_model(examples)
+    return MD.score_scans(model, examples)
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                      k: int = 5) -> DataFrame:
+    """Cluster registered customers with kept scans into ``k`` behavioural segments."""
+    src = _src(spark, tables_dir)
+    clean, dim = _clean(src, end_date)
+    inputs = MD.segment_inputs(SF.scan_features(clean, dim), src["customer_user"])
+    return MD.customer_segments(inputs, k=k)

@@ -13,6 +13,7 @@ from footfall.operators.core import (
     filter_expired,
     filter_repeat,
     has_at_most,
+    materialize,
     split_on_null,
     top_k_labels,
     with_previous,
@@ -31,6 +32,7 @@ __all__ = [
     "filter_expired",
     "filter_repeat",
     "has_at_most",
+    "materialize",
     "split_on_null",
     "top_k_labels",
     "with_previous",

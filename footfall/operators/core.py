@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,3 +185,15 @@ def with_previous(df: DataFrame, key: str, order_col: str, prev_col: str) -> Dat
 def distinct_days(df: DataFrame, key: str, day_col: str) -> DataFrame:
     """One row per key and day: bounds later per-key windows by the calendar."""
     return df.select(key, day_col).distinct()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for plans read more than once.
+
+    Written to the session's reliable checkpoint folder when one is set, so a
+    lost executor costs no recomputation of the upstream shuffles; otherwise
+    kept in executor memory with spill to disk.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
