@@ -222,6 +222,12 @@ def retailer_scan_summary(spark: SparkSession, tables_dir: str, *,
     return SM.retailer_scan_summary(clean, dim)
 
 
+def retailer_rejection_rates(spark: SparkSession, tables_dir: str, *,
+                             end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """How often review rejects each retailer's receipts, month by month."""
+    return SM.retailer_rejection_rates(_clean(_src(spark, tables_dir), end_date)[0])
+
+
 def mall_scan_summary(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
     return SM.mall_scan_summary(_clean(_src(spark, tables_dir), end_date)[0])
 
@@ -401,9 +407,16 @@ def _clean_stream(spark: SparkSession, tables_dir: str, end_date: dt.date, sourc
     return ST.clean_scan_stream(scans, dim, end_date=end_date), dim, f"{folder}/{glob or ''}"
 
 
+# Bumped whenever a stream's state layout changes, so no stream resumes from state it cannot read.
+STREAM_STATE_VERSION = 1
+
+
 def _paths(spark: SparkSession, name: str, plan: DataFrame, source: str, *params: object) -> StreamPaths:
-    """Stream folders named after the job, its parameters, its output shape and its source."""
-    return stream_paths(spark, "-".join([name, *map(str, params)]), f"{source}|{plan.schema.json()}")
+    """Stream folders named after the job, its parameters, its state layout, output shape and source."""
+    return stream_paths(
+        spark, "-".join([name, *map(str, params)]),
+        f"{source}|v{STREAM_STATE_VERSION}|{plan.schema.json()}",
+    )
 
 
 def streaming_scan_outcomes(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import MONTH_NAMES, money
+from footfall.functions.columns import MONTH_NAMES, money, rounded_ratio
 from footfall.operators.core import code_counts, top_k_labels
 from footfall.plans.engagement import eligible_unlocks
 from footfall.plans.scans import is_accepted
@@ -45,6 +45,26 @@ def retailer_scan_summary(clean: DataFrame, retailer_dim: DataFrame) -> DataFram
     )
 
 
+def retailer_rejection_rates(clean: DataFrame) -> DataFrame:
+    """Per retailer key and calendar month: decided scans, rejected scans and the rejected share.
+
+    Decided scans have a final review outcome (accepted or rejected); scans
+    still on refute are left out of both counts.  Every delivered row counts.
+    The share is rounded half-even to 2 places and NULL for a month with no
+    decided scan.  Partial counts are combined map-side, so a hot retailer
+    shuffles one row per task and month.
+    """
+    rejected = F.col("response").isin(*REJECTED_RESPONSES)
+    counts = clean.groupBy("retailerId", F.trunc("Date", "month").alias("month")).agg(
+        F.count_if(is_accepted() | rejected).alias("decidedScans"),
+        F.count_if(rejected).alias("rejectedScans"),
+    )
+    return counts.select(
+        "retailerId", "month", "decidedScans", "rejectedScans",
+        rounded_ratio(F.col("rejectedScans"), F.col("decidedScans")).alias("rejectShare"),
+    )
+
+
 def mall_scan_summary(clean: DataFrame) -> DataFrame:
     """Kept scans per scan mall (one row for NULL): volume, acceptance, spend, customers, visit days."""
     visits = clean.groupBy("mallId", K, "Date").agg(
