@@ -200,6 +200,64 @@ def scan_features(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     return features_from_aggregates(scan_days(clean), accepted_pairs(clean), retailer_dim)
 
 
+# Row kinds of the accepted block: one per pair, one per category label, one per retailer label.
+_PAIR, _CATEGORY, _RETAILER = 0, 1, 2
+
+
+def accepted_block(pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
+    """Spend, breadth and both preference rankings per customer, from ``pairs`` in one pass.
+
+    Each pair is tagged three times -- as itself, under its category name and
+    under its retailer name -- and one aggregation sums the tags, so label
+    counts and pair rows come out together; one more aggregation on the
+    customer builds every column.  The pairs are read by this single consumer,
+    so the scans behind them are read once, not once per feature.
+    """
+    attrs = _retailer_attributes(retailer_dim)
+    kind, label = F.col("__kind"), F.col("__label")
+    tags = F.array(
+        F.struct(F.lit(_PAIR).alias("k"), F.lit(None).cast("string").alias("l")),
+        F.struct(F.lit(_CATEGORY).alias("k"), F.col("retailerCategory").alias("l")),
+        F.struct(F.lit(_RETAILER).alias("k"), F.col("retailerName").alias("l")),
+    )
+    tagged = (
+        pairs.join(attrs, "retailerId", "inner")
+        .withColumn("__tag", F.explode(tags))
+        .select(
+            K, F.col("__tag.k").alias("__kind"), F.col("__tag.l").alias("__label"),
+            *[F.when(F.col("__tag.k") == F.lit(_PAIR), F.col(c)).alias(c)
+              for c in ("retailerId", "mallId", "retailerCategoryId")],
+            "scans", "amount",
+        )
+    )
+    summed = tagged.groupBy(K, "__kind", "__label", "retailerId", "mallId", "retailerCategoryId").agg(
+        F.sum("scans").alias("scans"), F.sum("amount").alias("amount")
+    )
+    is_pair = kind == F.lit(_PAIR)
+
+    def top(k: int):
+        ranked = F.collect_list(
+            F.when((kind == F.lit(k)) & label.isNotNull(), F.struct((-F.col("scans")).alias("c"), label.alias("l")))
+        )
+        return F.slice(F.sort_array(ranked), 1, 3)
+
+    total = F.sum(F.when(is_pair, F.col("amount")))
+    block = summed.groupBy(K).agg(
+        F.size(F.collect_set(F.when(is_pair, F.col("mallId")))).cast("bigint").alias("numberMalls"),
+        F.size(F.collect_set(F.when(is_pair, F.col("retailerCategoryId")))).cast("bigint").alias("totalCategories"),
+        F.size(F.collect_set(F.when(is_pair, F.col("retailerId")))).cast("bigint").alias("totalRetailers"),
+        total.cast("double").alias("totalScanAmount"),
+        (total.cast("double") / F.sum(F.when(is_pair, F.col("scans")))).alias("averageScanAmount"),
+        top(_CATEGORY).alias("__cats"),
+        top(_RETAILER).alias("__rets"),
+    )
+    return block.select(
+        K, *SPEND_COLUMNS,
+        *[F.get("__cats", i)["l"].alias(n) for i, n in enumerate(CATEGORY_PREFERENCE_COLUMNS)],
+        *[F.get("__rets", i)["l"].alias(n) for i, n in enumerate(RETAILER_PREFERENCE_COLUMNS)],
+    )
+
+
 def features_from_aggregates(days: DataFrame, pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     """The scan features of every customer in ``days``, from the two shared aggregates.
 
@@ -208,8 +266,8 @@ def features_from_aggregates(days: DataFrame, pairs: DataFrame, retailer_dim: Da
     itself rebuilds the features of changed customers with this.
     """
     outcomes = visit_summary(days)
-    spend = _spend(pairs, retailer_dim)
-    with_spend = _zero_filled_spend(outcomes, spend)
+    accepted = accepted_block(pairs, retailer_dim)
+    with_spend = _zero_filled_spend(outcomes, accepted)
     risk_inputs = with_spend.withColumns(
         {
             "refuteSuccessRate": rounded_ratio(F.col("refuteSuccess"), F.col("scanCount")),
@@ -223,13 +281,7 @@ def features_from_aggregates(days: DataFrame, pairs: DataFrame, retailer_dim: Da
             & (F.col("userVisitCount") <= RISKY_MAX_VISIT_DAYS)
         ),
     )
-    cats = _preferences(pairs, retailer_dim, "retailerCategory", CATEGORY_PREFERENCE_COLUMNS)
-    rets = _preferences(pairs, retailer_dim, "retailerName", RETAILER_PREFERENCE_COLUMNS)
-    return (
-        with_risk.join(cats, K, "left")
-        .join(rets, K, "left")
-        .select(*SCAN_FEATURE_COLUMNS)
-    )
+    return with_risk.select(*SCAN_FEATURE_COLUMNS)
 
 
 def risky_customers(clean: DataFrame) -> DataFrame:
