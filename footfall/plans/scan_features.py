@@ -3,14 +3,14 @@
 Plan shape.  Everything is derived from two aggregates of the kept scans:
 
 * ``scan_days``: one row per customer and visit day with outcome counts,
-  distinct scans, first and last scan.  The kept scans are hash partitioned
-  once on (customer, day) and every per-day aggregate, the distinct scan count
-  included, runs inside those partitions with no further exchange.  A copy of
-  a scan shares its id, customer and day, so per-day distinct counts add up to
-  the customer's distinct scans.  Partitioning on the day as well as the
-  customer spreads even a very hot account over the calendar.  The
-  per-customer window for visit gaps and the per-customer totals then run over
-  at most one row per calendar day and share one small shuffle.
+  distinct scans, first and last scan.  Kept scans are first reduced per
+  (customer, day, scan id) and then per (customer, day), both combined
+  map-side, so neither a hot account, a hot day of one account nor a scan
+  delivered many times puts a whole group in one task.  A copy of a scan
+  shares its id, customer and day, so per-day distinct counts add up to the
+  customer's distinct scans.  The per-customer window for visit gaps and the
+  per-customer totals then run over at most one row per calendar day and
+  share one small shuffle.
 * ``accepted_pairs``: accepted scans per customer, retailer and mall, reduced
   map-side.  Spend, breadth and both preference rankings read this one small
   table; retailer names and categories are attached afterwards from the
@@ -58,23 +58,31 @@ SCAN_FEATURE_COLUMNS = (
 def scan_days(clean: DataFrame) -> DataFrame:
     """One row per customer and visit day of kept scans, with that day's counts.
 
-    ``distinctScans`` counts distinct scan ids of the day; the explicit
-    partitioning on (customer, day) lets Spark deduplicate ids and aggregate
-    in place after a single shuffle.
+    Two aggregations, each combined map-side before its shuffle: first per
+    (customer, day, scan id), which collapses delivery copies and spreads even
+    a single very hot customer-day over partitions by id; then per (customer,
+    day), where every row is one distinct scan, so ``distinctScans`` is a
+    plain count and no task ever holds a whole hot group.
     """
-    return (
+    per_scan = (
         clean.where(F.col(K).isNotNull())
-        .repartition(K, "Date")
-        .groupBy(K, "Date")
+        .groupBy(K, "Date", "id")
         .agg(
             *code_counts("response", RESPONSE_COLUMNS),
             F.count(F.lit(1)).alias("scans"),
-            F.count_distinct("id").alias("distinctScans"),
             F.count_if(is_accepted()).alias("acceptedScans"),
             F.min("createdAt").alias("firstScan"),
             F.max("createdAt").alias("lastScan"),
         )
     )
+    return per_scan.groupBy(K, "Date").agg(
+        *[F.sum(c).alias(c) for c in OUTCOME_COLUMNS],
+        F.sum("scans").alias("scans"),
+        F.count("id").alias("distinctScans"),
+        F.sum("acceptedScans").alias("acceptedScans"),
+        F.min("firstScan").alias("firstScan"),
+        F.max("lastScan").alias("lastScan"),
+    )
 
 
 def visit_summary(days: DataFrame) -> DataFrame:
