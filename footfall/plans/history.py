@@ -62,25 +62,39 @@ def mean_revisit_interval(clean: DataFrame) -> DataFrame:
     return repeat_customers(clean).select(K).join(mean_gap, K, "inner")
 
 
+# Zero-gap rows generated per task-sized chunk by scan_gap_series.
+GAP_ROWS_PER_CHUNK = 10_000
+
+
 def scan_gap_series(clean: DataFrame) -> DataFrame:
     """For every accepted scan row: days since the customer's previous accepted row.
 
-    Rows of one customer and day are numbered within that (customer, day)
-    group; the first takes the gap to the previous accepted day, the others 0.
-    The previous day comes from a window over distinct days, so no window ever
-    holds a customer's whole scan history.
+    Of the rows of one customer and day, one takes the gap to the customer's
+    previous accepted day (0 on the first day) and the others 0, so the result
+    only depends on how many rows each (customer, day) has.  Those counts are
+    combined map-side, the previous day comes from a window over at most one
+    row per calendar day, and the zero rows are generated in chunks of at most
+    ``GAP_ROWS_PER_CHUNK`` that a shuffle spreads over tasks: no task holds or
+    emits a whole hot group, however many rows one customer-day has.
     """
-    rows = clean.where(is_accepted()).select(K, "Date", "id")
-    numbered = rows.withColumn(
-        "__n", F.row_number().over(Window.partitionBy(K, "Date").orderBy("id"))
+    days = _accepted_days(clean)
+    prev = F.lag("Date").over(Window.partitionBy(K).orderBy("Date"))
+    dated = days.withColumn("__gap", F.coalesce(F.datediff(F.col("Date"), prev), F.lit(0)).cast("int"))
+    first_rows = dated.select(K, "Date", F.col("__gap").alias("daysSincePrevious"))
+
+    zeros = F.col("__rows") - F.lit(1)
+    chunk = F.lit(GAP_ROWS_PER_CHUNK)
+    chunks = (
+        dated.where(zeros > 0)
+        .select(K, "Date", zeros.alias("__zeros"),
+                F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(zeros / chunk) - 1)).alias("__chunk"))
+        .repartition(K, "Date", "__chunk")
     )
-    days = _accepted_days(clean).select(K, "Date")
-    prev = days.withColumn(
-        "__prev", F.lag("Date").over(Window.partitionBy(K).orderBy("Date"))
+    in_chunk = F.least(chunk, F.col("__zeros") - F.col("__chunk") * chunk).cast("int")
+    other_rows = chunks.select(
+        K, "Date", F.explode(F.array_repeat(F.lit(0), in_chunk)).alias("daysSincePrevious")
     )
-    joined = numbered.join(prev, [K, "Date"], "inner")
-    gap = F.when(F.col("__n") == 1, F.coalesce(F.datediff("Date", "__prev"), F.lit(0))).otherwise(F.lit(0))
-    return joined.select(K, "Date", gap.cast("int").alias("daysSincePrevious"))
+    return first_rows.unionByName(other_rows)
 
 
 def scan_regularity(clean: DataFrame) -> DataFrame:
