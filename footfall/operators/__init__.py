@@ -8,6 +8,7 @@ from footfall.operators.core import (
     code_counts,
     count_or_null,
     distinct_days,
+    exact_median_by,
     filter_codes,
     filter_cutoff,
     filter_expired,
@@ -27,6 +28,7 @@ __all__ = [
     "code_counts",
     "count_or_null",
     "distinct_days",
+    "exact_median_by",
     "filter_codes",
     "filter_cutoff",
     "filter_expired",

@@ -197,3 +197,38 @@ def materialize(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def exact_median_by(df: DataFrame, key: str, value: str, *, accuracy: int = 100_000) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (NULLs ignored; mean of the two middle values).
+
+    No task ever holds a whole group.  A mergeable quantile sketch first
+    brackets the middle ranks of each group between two values whose ranks are
+    off by at most ``3 n / accuracy``; one aggregation then counts the values
+    below the bracket and collects only those inside it (about ``6 n /
+    accuracy`` per group, plus ties), and the middle values are picked from
+    that sorted band.  Should a bracket ever miss, the job fails rather than
+    return a wrong value.  Columns: ``key``, ``median``.
+    """
+    v = F.col(value)
+    rows = df.where(v.isNotNull()).select(key, v.cast("double").alias("__v"))
+    eps = 3.0 / accuracy
+    probes = [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)]
+    bounds = rows.groupBy(key).agg(F.percentile_approx("__v", probes, accuracy).alias("__q")).select(
+        key, F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi")
+    )
+    x, lo, hi = F.col("__v"), F.col("__lo"), F.col("__hi")
+    banded = rows.join(bounds, key, "inner").groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.count_if(x < lo).alias("__below"),
+        F.sort_array(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias("__band"),
+    )
+    n, below, band = F.col("__n"), F.col("__below"), F.col("__band")
+    first = F.floor((n + 1) / 2) - below - 1
+    second = F.floor(n / 2) - below
+    a, b = F.get(band, first.cast("int")), F.get(band, second.cast("int"))
+    missed = (first < 0) | (second >= F.size(band))
+    median = F.when(
+        missed, F.raise_error(F.concat(F.lit("median bracket missed for key "), F.col(key).cast("string")))
+    ).otherwise(a + (b - a) * F.lit(0.5))
+    return banded.select(key, median.cast("double").alias("median"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import MONTH_NAMES, money, rounded_ratio
-from footfall.operators.core import code_counts, top_k_labels
+from footfall.operators.core import code_counts, exact_median_by, top_k_labels
 from footfall.plans.engagement import eligible_unlocks
 from footfall.plans.scans import is_accepted
 from footfall.settings import CUSTOMER_KEY, REJECTED_RESPONSES, RESPONSE_COLUMNS, UNINSTALL_REASON
@@ -183,10 +183,10 @@ def coupon_redemption_lag(coupon_transactions: DataFrame, coupon: DataFrame, *,
         F.col("couponRedeemDateTime").isNotNull()
     )
     lag = F.timestamp_diff("MICROSECOND", F.col("createdAt"), F.col("couponRedeemDateTime")) / F.lit(86_400e6)
-    return rows.groupBy("couponId").agg(
-        F.count(F.lit(1)).alias("redemptions"),
-        F.median(lag).alias("medianLagDays"),
-    )
+    lags = rows.select("couponId", lag.alias("lagDays"))
+    counts = lags.groupBy("couponId").agg(F.count(F.lit(1)).alias("redemptions"))
+    medians = exact_median_by(lags, "couponId", "lagDays").withColumnRenamed("median", "medianLagDays")
+    return counts.join(medians, "couponId", "left").select("couponId", "redemptions", "medianLagDays")
 
 
 def device_mix(fcm: DataFrame, *, end_date: dt.date) -> DataFrame:

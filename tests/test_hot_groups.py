@@ -6,10 +6,13 @@ The scans below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 from collections import Counter
 
 from pyspark.sql import functions as F
 
+from footfall.operators.core import exact_median_by
 from footfall.plans.history import GAP_ROWS_PER_CHUNK, scan_gap_series
 from footfall.plans.scan_features import scan_days
 
@@ -56,3 +59,21 @@ def test_scan_days_counts_a_hot_day_exactly(spark):
     hot = days[(1, dt.date(2022, 3, 5))]
     assert hot["scans"] == HOT and hot["distinctScans"] == 3 and hot["directSuccess"] == HOT
     assert days[(2, dt.date(2022, 1, 1))]["scans"] == 2 and days[(2, dt.date(2022, 1, 1))]["distinctScans"] == 1
+
+
+def test_exact_median_matches_brute_force(spark):
+    """Made-up values: a hot group of 60,001, a tied group, an even group, singletons and NULLs."""
+    rng = random.Random(5)
+    groups = {
+        1: [rng.random() * 1000 for _ in range(60_001)],
+        2: [3.0] * 500 + [7.0] * 499 + [1.0] * 10,
+        3: [rng.randint(0, 20) / 4 for _ in range(1_000)],
+        4: [2.5],
+        5: [1.0, 9.0],
+    }
+    rows = [(k, v) for k, vs in groups.items() for v in vs] + [(4, None), (6, None)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r["k"]: r["median"] for r in exact_median_by(df, "k", "v", accuracy=1_000).collect()}
+    assert set(got) == set(groups)
+    for k, vs in groups.items():
+        assert got[k] == statistics.median(vs), k
