@@ -349,6 +349,18 @@ def scan_outcome_snapshots(
     )
 
 
+def customer_churn_labels(spark: SparkSession, tables_dir: str, *, label_end: dt.date = SNAPSHOT_LAST,
+                          horizon_days: int = 60) -> DataFrame:
+    """Month-end recency features and 60-day return labels per customer, for churn models.
+
+    Kept scans are read up to ``label_end``; a month end is labelled only when
+    its whole return horizon falls on or before it.
+    """
+    dates = H.churn_snapshot_dates(SNAPSHOT_FIRST, label_end, horizon_days)
+    clean, _ = _clean(_src(spark, tables_dir), label_end)
+    return H.customer_churn_labels(clean, dates, horizon_days=horizon_days)
+
+
 # -- audits -------------------------------------------------------------------------------------
 
 def orphan_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

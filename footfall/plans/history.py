@@ -170,3 +170,52 @@ def scan_outcome_snapshots(clean_to_last: DataFrame, snapshot_dates: Sequence[dt
     )
     return rows.select(F.col("__row.snapshotDate").alias("snapshotDate"), K,
                        *[F.col(f"__row.{m}").alias(m) for m in metrics])
+
+
+def churn_snapshot_dates(first: dt.date, label_end: dt.date, horizon_days: int) -> list[dt.date]:
+    """Month ends from ``first`` whose return horizon ends on or before ``label_end``."""
+    return [m for m in month_ends(first, label_end) if m + dt.timedelta(days=horizon_days) <= label_end]
+
+
+def customer_churn_labels(
+    clean_to_end: DataFrame,
+    snapshot_dates: Sequence[dt.date],
+    *,
+    horizon_days: int = 60,
+    recent_days: int = 90,
+) -> DataFrame:
+    """Per customer and snapshot date on or after their first visit: recency, recent visits and a return label.
+
+    ``daysSinceLastScan``: days from the last visit day on or before the
+    snapshot; ``visitDaysLast90``: visit days in the ``recent_days`` up to and
+    including the snapshot; ``returnsWithin60``: 1 when the customer has a
+    visit day in the ``horizon_days`` after it, else 0.  ``clean_to_end`` must
+    reach at least ``horizon_days`` past the last snapshot.
+
+    Visit days are reduced map-side per (customer, day) and gathered per
+    customer -- at most one entry per calendar day -- and each snapshot row is
+    computed from that short sorted list, so there is no join of customers with
+    dates and no task holds a customer's scans.
+    """
+    snaps = F.array(*[F.lit(s) for s in sorted(set(snapshot_dates))])
+    calendars = (
+        clean_to_end.where(F.col(K).isNotNull())
+        .select(K, "Date")
+        .distinct()
+        .groupBy(K)
+        .agg(F.sort_array(F.collect_list("Date")).alias("__days"))
+    )
+    rows = calendars.select(
+        K, "__days",
+        F.explode(F.filter(snaps, lambda m: m >= F.get(F.col("__days"), 0))).alias("snapshotDate"),
+    )
+    m, days = F.col("snapshotDate"), F.col("__days")
+    last = F.array_max(F.filter(days, lambda d: d <= m))
+    recent = F.filter(days, lambda d: (d > F.date_sub(m, recent_days)) & (d <= m))
+    returns = F.exists(days, lambda d: (d > m) & (d <= F.date_add(m, horizon_days)))
+    return rows.select(
+        K, "snapshotDate",
+        F.datediff(m, last).alias("daysSinceLastScan"),
+        F.size(recent).cast("bigint").alias("visitDaysLast90"),
+        returns.cast("int").alias("returnsWithin60"),
+    )

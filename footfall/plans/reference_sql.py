@@ -37,7 +37,10 @@ SAME_RESULT = {
 }
 
 # Queries that read kept scans up to a date other than the cutoff.
-END_DATE_OVERRIDES = {"scan_outcome_snapshots": dt.date(2022, 12, 31)}
+END_DATE_OVERRIDES = {
+    "scan_outcome_snapshots": dt.date(2022, 12, 31),
+    "customer_churn_labels": dt.date(2022, 12, 31),
+}
 
 
 def reference_sql(name: str, *, end_date: dt.date = DEFAULT_END_DATE, as_of: dt.date = DEFAULT_AS_OF) -> str:
