@@ -420,7 +420,7 @@ def _clean_stream(spark: SparkSession, tables_dir: str, end_date: dt.date, sourc
 
 
 # Bumped whenever a stream's state layout changes, so no stream resumes from state it cannot read.
-STREAM_STATE_VERSION = 1
+STREAM_STATE_VERSION = 2
 
 
 def _paths(spark: SparkSession, name: str, plan: DataFrame, source: str, *params: object) -> StreamPaths:

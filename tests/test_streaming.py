@@ -140,17 +140,25 @@ def test_click_counts_match_batch_after_restart(spark, sf001):
     _same(final, E.notification_features(every))
 
 
-def test_replayed_batch_changes_nothing(spark):
+@pytest.mark.parametrize("bucket_key", [None, "k"])
+def test_replayed_batch_changes_nothing(spark, bucket_key):
     path = os.path.join(tempfile.mkdtemp(prefix="footfall-changelog-"), "t")
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
-    ensure_table(spark, path, schema)
-    assert read_current(spark, path, schema, ("k",)).count() == 0
-    write_changes(spark.createDataFrame([(1, 5), (2, 1), (None, 3)], schema), path, 0)
-    second = spark.createDataFrame([(1, 7), (None, 4)], schema)
-    write_changes(second, path, 1)
-    before = sorted(read_current(spark, path, schema, ("k",)).collect(), key=repr)
-    write_changes(second, path, 1)
-    after = sorted(read_current(spark, path, schema, ("k",)).collect(), key=repr)
+    bucketed = bucket_key is not None
+    ensure_table(spark, path, schema, bucketed=bucketed)
+
+    def current():
+        return sorted(read_current(spark, path, schema, ("k",), bucketed=bucketed).collect(), key=repr)
+
+    def write(rows, batch):
+        write_changes(spark.createDataFrame(rows, schema), path, batch, bucket_key=bucket_key, buckets=4)
+
+    assert current() == []
+    write([(1, 5), (2, 1), (None, 3)], 0)
+    write([(1, 7), (None, 4)], 1)
+    before = current()
+    write([(1, 7), (None, 4)], 1)
+    after = current()
     assert before == after
     assert {(r["k"], r["n"]) for r in after} == {(1, 7), (2, 1), (None, 4)}
 
