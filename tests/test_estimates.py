@@ -65,3 +65,5 @@ def test_bill_quantiles_within_rank_error(spark, landing):
             target = math.ceil(q * n)
             assert lo <= hi, (mall, v)
             assert lo - slack <= target <= hi + slack, (mall, q, v, target, lo, hi)
+            exact = vs[max(math.ceil(q * n), 1) - 1]
+            assert abs(v - exact) <= 0.05 * abs(exact), (mall, q, v, exact)
