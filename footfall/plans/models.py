@@ -40,7 +40,9 @@ K = CUSTOMER_KEY
 
 # Share of scans held out from training, by hash of the scan id.
 HOLDOUT_SHARE = 0.2
-# Pseudo-count pulling a short history's reject share towards the overall share.
+# A short history's reject share is pulled towards this share with this many pseudo-scans.
+# A fixed prior keeps the plan free of an extra pass over the scans; the model recalibrates.
+HISTORY_PRIOR_SHARE = 0.25
 HISTORY_PRIOR_WEIGHT = 5.0
 
 REJECTION_FEATURES = (
@@ -87,7 +89,7 @@ def rejection_examples(clean: DataFrame) -> DataFrame:
     """
     scans = clean.dropDuplicates(["id"])
     decided = is_accepted() | _is_rejected()
-    overall = F.lit(scans.where(decided).agg(F.avg(_is_rejected().cast("double"))).first()[0] or 0.0)
+    overall = F.lit(HISTORY_PRIOR_SHARE)
     per_day = {
         key: scans.groupBy(key, "Date").agg(
             F.count_if(decided).alias("decided"), F.count_if(_is_rejected()).alias("rejected")
