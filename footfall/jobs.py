@@ -23,6 +23,7 @@ from footfall.plans import models as MD
 from footfall.plans import retailers as R
 from footfall.plans import scan_features as SF
 from footfall.plans import scans as S
+from footfall.plans import snapshots as SN
 from footfall.plans import summaries as SM
 from footfall.operators.core import materialize
 from footfall.schemas import CORE_TABLES, OPTIONAL_TABLES
@@ -361,6 +362,18 @@ def customer_churn_labels(spark: SparkSession, tables_dir: str, *, label_end: dt
     return H.customer_churn_labels(clean, dates, horizon_days=horizon_days)
 
 
+def scan_feature_snapshots(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                           snapshot_dates: list[dt.date] | None = None) -> DataFrame:
+    """The scan features of every customer as of each month end up to ``end_date``, and as of ``end_date``.
+
+    Rows use only scans on or before their snapshot date, for point-in-time
+    training sets; the rows at ``end_date`` equal ``scan_features``.
+    """
+    dates = snapshot_dates or [m for m in H.month_ends(SNAPSHOT_FIRST, end_date) if m < end_date] + [end_date]
+    clean, dim = _clean(_src(spark, tables_dir), max(dates))
+    return SN.scan_feature_snapshots(clean, dim, dates)
+
+
 # -- audits -------------------------------------------------------------------------------------
 
 def orphan_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

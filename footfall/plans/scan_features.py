@@ -22,6 +22,8 @@ partitioned on the customer, so it adds no further shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,15 +87,15 @@ def scan_days(clean: DataFrame) -> DataFrame:
     )
 
 
-def visit_summary(days: DataFrame) -> DataFrame:
-    """Per customer: outcome totals, visit days, median visit gap, first and last scan.
+def visit_summary(days: DataFrame, keys: Sequence[str] = (K,)) -> DataFrame:
+    """Per customer (or per ``keys``): outcome totals, visit days, median visit gap, first and last scan.
 
-    The gap window and the totals share one shuffle on the customer; the window
+    The gap window and the totals share one shuffle on the keys; the window
     holds at most one row per calendar day of a customer.
     """
-    w = Window.partitionBy(K).orderBy("Date")
+    w = Window.partitionBy(*keys).orderBy("Date")
     gaps = days.withColumn("__gap", F.datediff(F.col("Date"), F.lag("Date").over(w)))
-    return gaps.groupBy(K).agg(
+    return gaps.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in OUTCOME_COLUMNS],
         F.count(F.lit(1)).alias("userVisitCount"),
         F.sum("distinctScans").alias("scanCount"),
@@ -141,8 +143,8 @@ def _spend(pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     )
 
 
-def _zero_filled_spend(base: DataFrame, spend: DataFrame) -> DataFrame:
-    out = base.join(spend, K, "left")
+def _zero_filled_spend(base: DataFrame, spend: DataFrame, keys: Sequence[str] = (K,)) -> DataFrame:
+    out = base.join(spend, list(keys), "left")
     return out.withColumns(
         {
             "numberMalls": F.coalesce("numberMalls", F.lit(0).cast("bigint")),
@@ -212,7 +214,7 @@ def scan_features(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
 _PAIR, _CATEGORY, _RETAILER = 0, 1, 2
 
 
-def accepted_block(pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
+def accepted_block(pairs: DataFrame, retailer_dim: DataFrame, keys: Sequence[str] = (K,)) -> DataFrame:
     """Spend, breadth and both preference rankings per customer, from ``pairs`` in one pass.
 
     Each pair is tagged three times -- as itself, under its category name and
@@ -232,13 +234,13 @@ def accepted_block(pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
         pairs.join(attrs, "retailerId", "inner")
         .withColumn("__tag", F.explode(tags))
         .select(
-            K, F.col("__tag.k").alias("__kind"), F.col("__tag.l").alias("__label"),
+            *keys, F.col("__tag.k").alias("__kind"), F.col("__tag.l").alias("__label"),
             *[F.when(F.col("__tag.k") == F.lit(_PAIR), F.col(c)).alias(c)
               for c in ("retailerId", "mallId", "retailerCategoryId")],
             "scans", "amount",
         )
     )
-    summed = tagged.groupBy(K, "__kind", "__label", "retailerId", "mallId", "retailerCategoryId").agg(
+    summed = tagged.groupBy(*keys, "__kind", "__label", "retailerId", "mallId", "retailerCategoryId").agg(
         F.sum("scans").alias("scans"), F.sum("amount").alias("amount")
     )
     is_pair = kind == F.lit(_PAIR)
@@ -250,7 +252,7 @@ def accepted_block(pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
         return F.slice(F.sort_array(ranked), 1, 3)
 
     total = F.sum(F.when(is_pair, F.col("amount")))
-    block = summed.groupBy(K).agg(
+    block = summed.groupBy(*keys).agg(
         F.size(F.collect_set(F.when(is_pair, F.col("mallId")))).cast("bigint").alias("numberMalls"),
         F.size(F.collect_set(F.when(is_pair, F.col("retailerCategoryId")))).cast("bigint").alias("totalCategories"),
         F.size(F.collect_set(F.when(is_pair, F.col("retailerId")))).cast("bigint").alias("totalRetailers"),
@@ -260,22 +262,26 @@ def accepted_block(pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
         top(_RETAILER).alias("__rets"),
     )
     return block.select(
-        K, *SPEND_COLUMNS,
+        *keys, *SPEND_COLUMNS,
         *[F.get("__cats", i)["l"].alias(n) for i, n in enumerate(CATEGORY_PREFERENCE_COLUMNS)],
         *[F.get("__rets", i)["l"].alias(n) for i, n in enumerate(RETAILER_PREFERENCE_COLUMNS)],
     )
 
 
-def features_from_aggregates(days: DataFrame, pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
+def features_from_aggregates(
+    days: DataFrame, pairs: DataFrame, retailer_dim: DataFrame, keys: Sequence[str] = (K,)
+) -> DataFrame:
     """The scan features of every customer in ``days``, from the two shared aggregates.
 
     ``days`` has the columns of ``scan_days`` and ``pairs`` those of
     ``accepted_pairs``; an incremental job that maintains the aggregates
-    itself rebuilds the features of changed customers with this.
+    itself rebuilds the features of changed customers with this.  With extra
+    ``keys`` (the customer first) every feature is computed per key
+    combination, such as per customer and snapshot date.
     """
-    outcomes = visit_summary(days)
-    accepted = accepted_block(pairs, retailer_dim)
-    with_spend = _zero_filled_spend(outcomes, accepted)
+    outcomes = visit_summary(days, keys)
+    accepted = accepted_block(pairs, retailer_dim, keys)
+    with_spend = _zero_filled_spend(outcomes, accepted, keys)
     risk_inputs = with_spend.withColumns(
         {
             "refuteSuccessRate": rounded_ratio(F.col("refuteSuccess"), F.col("scanCount")),
@@ -289,7 +295,7 @@ def features_from_aggregates(days: DataFrame, pairs: DataFrame, retailer_dim: Da
             & (F.col("userVisitCount") <= RISKY_MAX_VISIT_DAYS)
         ),
     )
-    return with_risk.select(*SCAN_FEATURE_COLUMNS)
+    return with_risk.select(*[k for k in keys if k != K], *SCAN_FEATURE_COLUMNS)
 
 
 def risky_customers(clean: DataFrame) -> DataFrame:
