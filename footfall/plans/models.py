@@ -66,12 +66,12 @@ def _split(id_col: str = "id") -> Column:
     return F.when(bucket < F.lit(int(HOLDOUT_SHARE * 1000)), F.lit("holdout")).otherwise(F.lit("train"))
 
 
-def _prior_history(daily: DataFrame, key: str, prefix: str, overall: Column) -> DataFrame:
+def _prior_history(daily: DataFrame, key: str, prefix: str, prior: Column) -> DataFrame:
     """Per (key, day): decided and rejected scans of the key on earlier days, and a smoothed share."""
     w = Window.partitionBy(key).orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
     decided = F.coalesce(F.sum("decided").over(w), F.lit(0))
     rejected = F.coalesce(F.sum("rejected").over(w), F.lit(0))
-    share = (rejected + overall * F.lit(HISTORY_PRIOR_WEIGHT)) / (decided + F.lit(HISTORY_PRIOR_WEIGHT))
+    share = (rejected + prior * F.lit(HISTORY_PRIOR_WEIGHT)) / (decided + F.lit(HISTORY_PRIOR_WEIGHT))
     out = daily.select(
         key, "Date",
         F.log1p(decided).alias(f"{prefix}PriorScans"),
@@ -89,15 +89,15 @@ def rejection_examples(clean: DataFrame) -> DataFrame:
     """
     scans = clean.dropDuplicates(["id"])
     decided = is_accepted() | _is_rejected()
-    overall = F.lit(HISTORY_PRIOR_SHARE)
+    prior = F.lit(HISTORY_PRIOR_SHARE)
     per_day = {
         key: scans.groupBy(key, "Date").agg(
             F.count_if(decided).alias("decided"), F.count_if(_is_rejected()).alias("rejected")
         )
         for key in (K, "retailerId")
     }
-    customer = _prior_history(per_day[K], K, "customer", overall)
-    retailer = _prior_history(per_day["retailerId"], "retailerId", "retailer", overall).drop(
+    customer = _prior_history(per_day[K], K, "customer", prior)
+    retailer = _prior_history(per_day["retailerId"], "retailerId", "retailer", prior).drop(
         "retailerDaysActive"
     )
     bill = F.trim(F.col("billTotal"))
