@@ -8,6 +8,7 @@ from footfall.plans.activity import PROFILE_COLUMNS, customer_activity
 from footfall.plans.retailers import retailer_dimension
 from footfall.plans.scan_features import SCAN_FEATURE_COLUMNS, scan_features
 from footfall.plans.scans import clean_scans
+from footfall.schemas import CORE_TABLES, SOURCE_SCHEMAS
 from tests.golden_case import AS_OF, END_DATE, EXPECTED_ACTIVITY, EXPECTED_CUSTOMERS, golden_tables
 
 
@@ -56,3 +57,14 @@ def test_scan_block_keeps_customers_without_profile(tables):
     rows = {r["customerId"]: r for r in block.collect()}
     assert sorted(rows) == [1, 2, 3, 9]
     assert rows[9]["directSuccess"] == 1 and rows[9]["totalScanAmount"] == 7.0
+
+
+def test_empty_inputs_give_the_full_schema_and_no_rows(spark, activity):
+    df, _ = activity
+    empty = {n: spark.createDataFrame([], SOURCE_SCHEMAS[n]) for n in CORE_TABLES}
+    out = customer_activity(empty, end_date=END_DATE, as_of=AS_OF)
+    optional = {"rewardUnlockCount", "rewardUsedCount", "rewardExpired", "swheelUsed", "delightTransfer",
+                "newsFeedInteraction"}
+    want = [(f.name, f.dataType) for f in df.schema.fields if f.name not in optional]
+    assert [(f.name, f.dataType) for f in out.schema.fields] == want
+    assert out.count() == 0
