@@ -144,12 +144,13 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
 def check_schema(table: str, actual: T.StructType, declared: T.StructType | None = None) -> None:
     """Raise ``SchemaMismatchError`` unless ``actual`` has the declared names and types.
 
-    Nullability is not compared: Parquet and JDBC readers report every column as
-    nullable, and the declarations say nothing stronger.
+    Column order and nullability are not compared: readers select columns by
+    name, and Parquet and JDBC readers report every column as nullable while
+    the declarations say nothing stronger.
     """
     declared = declared if declared is not None else SOURCE_SCHEMAS[table]
     want, got = _shape(declared), _shape(actual)
-    if want == got:
+    if sorted(want) == sorted(got):
         return
     missing = [c for c in want if c not in got]
     extra = [c for c in got if c not in want]
