@@ -87,8 +87,10 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     follows = cut(order.withColumn("next_rank", turn).join(after, "next_rank").select("doc_id", "n_chars", "next_id"))
 
     third = F.floor(F.col("n_chars") / 3).cast("int")
-    heads = docs.withColumnRenamed("doc_id", "next_id").join(follows, "next_id").select(
-        "doc_id", "n_chars", F.substring(F.col("text"), F.lit(1), third).alias("head")
+    # Both joins read the texts shuffled by doc_id, so Spark shuffles them once.
+    wanted = follows.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("for_id"), "n_chars")
+    heads = docs.join(wanted, "doc_id").select(
+        F.col("for_id").alias("doc_id"), "n_chars", F.substring(F.col("text"), F.lit(1), third).alias("head")
     )
     kept = F.substring(F.col("text"), F.lit(1), F.col("n_chars").cast("int") - third)
     edited = docs.join(heads, "doc_id").select("doc_id", "text", F.concat(kept, "head").alias("edited"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.llm import fingerprints, mixing, sharding
+from footfall.llm import fingerprints, mixing, near_duplicates, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A shard and slot for each document, with equal texts kept together."""
     return sharding.shard_documents(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their two-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=2)
