@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.llm import fingerprints, mixing, near_duplicates, sharding
+from footfall.llm import fingerprints, mixing, near_duplicates, phrases, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +30,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their two-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=2)
+
+
+def phrase_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of earlier documents, and a digest of the others."""
+    found = phrases.without_repeated_passages(_table(spark, tables_dir, "documents"))
+    spaces = r"[\x20\x09-\x0D]+"
+    words = F.regexp_replace(F.regexp_replace("kept", f"^{spaces}|{spaces}$", ""), spaces, " ")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
