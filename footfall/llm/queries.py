@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import fingerprints, mixing, near_duplicates, phrases, sharding
+from footfall.llm import fingerprints, mixing, near_duplicates, packing, phrases, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +38,11 @@ def phrase_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     spaces = r"[\x20\x09-\x0D]+"
     words = F.regexp_replace(F.regexp_replace("kept", f"^{spaces}|{spaces}$", ""), spaces, " ")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = packing.pack(_table(spark, tables_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
