@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the session's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, named by ``spark.checkpoint.dir``.
 
-    The folder is the one named by ``spark.checkpoint.dir``.  A local session
-    without one gets a temporary folder; a cluster session without one fails,
-    as executors could not see each other's files.  Spark removes the files
-    once nothing refers to them when
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    A local session without one gets a temporary folder; a cluster session
+    without one fails, as executors could not see each other's files.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         named = context.getConf().get("spark.checkpoint.dir")
-        if not named and not context.master.split("[")[0] == "local":
+        if not named and context.master.split("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="footfall-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the session's checkpoint folder.
+
+    Spark removes the files once nothing refers to them when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import fingerprints, mixing, near_duplicates, packing, phrases, sharding
+from footfall.llm import fingerprints, language, mixing, near_duplicates, packing, phrases, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return language.identify(_table(spark, tables_dir, "documents"), held_out=held_out)
