@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import fingerprints, language, mixing, near_duplicates, packing, phrases, sharding
+from footfall.llm import fingerprints, language, mixing, near_duplicates, neighbours, packing, phrases, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return language.identify(_table(spark, tables_dir, "documents"), held_out=held_out)
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest_neighbours(vectors, F.col("id") % 50 == 0)
