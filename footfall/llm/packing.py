@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from footfall.llm.words import slices, texts
 # Lots of the common order of packets, equal in tokens.
 TIME_LOTS = 4096
 # Words whose ids a worker remembers before it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -41,29 +42,36 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
-        self.known: dict[str, np.ndarray] = {}
-
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(1 << 20, np.uint32), np.zeros(KNOWN_WORDS + 1, np.int64)
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The number of each word among those whose ids are held."""
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            self.known = {}
+            self.ends = np.zeros(max(KNOWN_WORDS, len(words)) + 1, np.int64)
         new = [x for x in words if x not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, words
-        for word, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(made.ids, np.uint32)
-        return [self.known[x] for x in words]
+        made = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        first = len(self.known)
+        self.known.update(zip(new, range(first, first + len(new))))
+        ends = self.ends[first] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))
+        self.ends[first + 1 : first + 1 + len(new)] = ends
+        if len(new) and ends[-1] > len(self.ids):
+            self.ids = np.concatenate((self.ids, np.zeros(ends[-1], np.uint32)))
+        if len(new):
+            self.ids[self.ends[first] : ends[-1]] = np.fromiter(chain.from_iterable(made), np.uint32)
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the number of ids of each."""
         split = pc.ascii_split_whitespace(pc.fill_null(column, ""))
         coded = split.flatten().dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist()) + [np.array([end_id], np.uint32)]
-        word = np.insert(coded.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy()), len(ids) - 1)
-        size = np.array([len(x) for x in ids])
-        begin = np.cumsum(size) - size
-        lengths = size[word]
-        at = np.cumsum(lengths)
-        gathered = np.concatenate(ids)[np.repeat(begin[word] - (at - lengths), lengths) + np.arange(lengths.sum())]
-        closing = at[word == len(ids) - 1]
-        return gathered, np.diff(closing, prepend=0)
+        word = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        lengths = self.ends[word + 1] - self.ends[word]
+        after = np.concatenate(([0], np.cumsum(lengths)))
+        ids = self.ids[np.repeat(self.ends[word] - after[:-1], lengths) + np.arange(after[-1])]
+        closing = after[np.cumsum(pc.list_value_length(split).to_numpy())]
+        return np.insert(ids, closing, end_id), np.diff(closing, prepend=0) + 1
 
 
 def _tokenized(name: str, folder: str | None, end_id: int):
@@ -88,7 +96,7 @@ def _tokenized(name: str, folder: str | None, end_id: int):
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per piece, with its ids as little-endian 32-bit numbers."""
-    for batch in batches:
+    for batch in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
         pieces = batch.column("pieces")
         document = np.repeat(np.arange(len(batch)), pc.list_value_length(pieces).to_numpy())
         flat = pieces.flatten()

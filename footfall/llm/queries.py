@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import fingerprints, language, mixing, near_duplicates, neighbours, packing, phrases, sharding
+from footfall.llm import extraction, fingerprints, language, mixing, near_duplicates, neighbours, packing, phrases, sharding
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,9 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest_neighbours(vectors, F.col("id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    found = extraction.extract(_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
