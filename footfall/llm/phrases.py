@@ -20,53 +20,12 @@ from pyspark.sql import functions as F
 
 from footfall.llm import words as w
 from footfall.llm.lineage import cut
+from footfall.llm.stretches import anchored, asked_of, stretches
 
 # Words in an anchor.
 ANCHOR = 8
 
 
-def _running_minimum(x: np.ndarray, span: int) -> np.ndarray:
-    """The smallest of each ``span`` neighbours."""
-    done = 1
-    while done < span:
-        step = min(done, span - done)
-        x = np.minimum(x[:-step], x[step:])
-        done += step
-    return x
-
-
-def _stretches(found: w.Words, totals: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: text number, first word, end, anchor and hash of all their words."""
-    n, none = len(found.hashes), np.zeros(0, np.int64)
-    if n < size:
-        return none, none, none, none, none
-    at = np.arange(n - ANCHOR + 1)
-    least = _running_minimum(w.stretch_hash(totals, at, at + ANCHOR), size - ANCHOR + 1)
-    text = np.searchsorted(found.first, np.arange(len(least)), "right") - 1
-    window = np.flatnonzero(np.arange(len(least)) + size <= found.first[text + 1])
-    if not len(window):
-        return none, none, none, none, none
-    new = np.concatenate(([True], (np.diff(window) > 1) | (np.diff(text[window]) > 0) | (least[window][1:] != least[window][:-1])))
-    starts = window[new]
-    ends = np.concatenate((window[np.flatnonzero(new)[1:] - 1], window[-1:])) + size
-    anchors = least[starts]
-    return text[starts], starts, ends, anchors, w.mixed(w.stretch_hash(totals, starts, ends) ^ anchors)
-
-
-def _anchored(size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = w.texts(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy()
-            for lo, hi in w.slices(bounds):
-                found = w.words(data, bounds[lo : hi + 1])
-                text, _, _, anchors, stretches = _stretches(found, w.running_hash(found.hashes), size)
-                columns = [anchors.view(np.int64), stretches.view(np.int64), ids[lo + text]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["anchor", "stretch", "doc_id"])
-
-    return run
-
-
 def _symbols(hashes: np.ndarray) -> np.ndarray:
     """Each word as one of 2^20 characters above the 16-bit range."""
     return ((hashes >> np.uint64(44)) + np.uint64(0x10000)).astype("<u4")
@@ -82,16 +41,16 @@ def _spelled(size: int):
             for lo, hi in w.slices(bounds):
                 found = w.words(data, bounds[lo : hi + 1])
                 totals = w.running_hash(found.hashes)
-                text, starts, ends, _, stretches = _stretches(found, totals, size)
+                text, starts, ends, _, named = stretches(found, totals, size, ANCHOR)
                 cuts = np.searchsorted(text, np.arange(hi - lo + 1))
                 rows: dict[str, list] = {"stretch": [], "owner": [], "symbols": [], "windows": []}
                 for i in range(hi - lo):
-                    names = stretches[cuts[i] : cuts[i + 1]].view(np.int64)
+                    names = named[cuts[i] : cuts[i + 1]].view(np.int64)
                     ask = wanted[lo + i].values.to_numpy()
                     several = dict(zip(ask.tolist(), varied[lo + i].values.to_pylist()))
                     known, first = np.unique(names, return_index=True)
                     for j in first[np.isin(known, ask)] + cuts[i]:
-                        a, b, name = starts[j], ends[j], int(stretches[j : j + 1].view(np.int64)[0])
+                        a, b, name = starts[j], ends[j], int(named[j : j + 1].view(np.int64)[0])
                         at = np.arange(a, b - size + 1)
                         rows["stretch"].append(name)
                         rows["owner"].append(batch.column("doc_id")[lo + i].as_py())
@@ -124,17 +83,10 @@ def _passages(size: int):
     return run
 
 
-def _recurring(docs: DataFrame, stretches: DataFrame, size: int) -> DataFrame:
+def _recurring(docs: DataFrame, found: DataFrame, size: int) -> DataFrame:
     """Passages whose windows several documents have: ``stretch``, ``passage`` and ``owner``."""
-    anchors = stretches.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("stretch") != F.max("stretch")).alias("varied")
-    )
-    shared = anchors.where("first < last").select("anchor", "varied")
-    named = stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("doc_id")).join(shared, "anchor")
-    asked = named.groupBy("doc_id").agg(F.collect_list(F.struct("stretch", "varied")).alias("s"))
-    asked = asked.select("doc_id", F.col("s.stretch").alias("stretches"), F.col("s.varied").alias("varied"))
     spelled = cut(
-        docs.join(asked, "doc_id").mapInArrow(_spelled(size), "stretch long, owner long, symbols binary, windows array<long>")
+        docs.join(asked_of(found), "doc_id").mapInArrow(_spelled(size), "stretch long, owner long, symbols binary, windows array<long>")
     )
     # Stretches that differ between documents share some windows at most: find the owner of each window.
     windows = spelled.where("windows IS NOT NULL").select("stretch", "owner", F.posexplode("windows").alias("at", "window"))
@@ -228,11 +180,11 @@ def without_repeated_passages(docs: DataFrame, *, size: int = 50) -> DataFrame:
     documents have goes to each shard once.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    stretches = cut(docs.mapInArrow(_anchored(size), "anchor long, stretch long, doc_id long"))
-    recurring = cut(_recurring(docs, stretches, size))
+    found = cut(docs.mapInArrow(anchored(w.words, size, ANCHOR), "anchor long, stretch long, doc_id long"))
+    recurring = cut(_recurring(docs, found, size))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
-    places = stretches.select("stretch", shard).distinct()
+    places = found.select("stretch", shard).distinct()
     passages = recurring.join(places, "stretch").groupBy("shard", "passage").agg(F.min("owner").alias("doc_id"))
     passages = passages.select("shard", F.lit(False).alias("is_text"), "doc_id", F.lit(None).cast("string").alias("text"), "passage")
     rows = docs.select(shard, F.lit(True).alias("is_text"), "doc_id", "text", F.lit(None).cast("binary").alias("passage"))

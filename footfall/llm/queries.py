@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import extraction, fingerprints, language, mixing, near_duplicates, neighbours, packing, phrases, sharding
+from footfall.llm import extraction, fingerprints, language, mixing, near_duplicates, neighbours, packing, phrases, sharding, suffixes
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     found = extraction.extract(_table(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def string_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document stand in strings of earlier documents, and a digest of the others."""
+    found = suffixes.without_repeated_strings(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,9 +18,9 @@ _BASE = 0x9E3779B97F4A7C55
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
-_BYTES = np.random.default_rng(20_111).integers(1, 1 << 63, 256, dtype=np.uint64)
-_FOLDED = _BYTES.copy()
-_FOLDED[65:91] = _BYTES[97:123]
+BYTES = np.random.default_rng(20_111).integers(1, 1 << 63, 256, dtype=np.uint64)
+_FOLDED = BYTES.copy()
+_FOLDED[65:91] = BYTES[97:123]
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 # Texts are taken together until they have this many bytes; a longer text stands alone.
@@ -108,5 +108,5 @@ def words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False) -> Word
     opens[inner] = word[inner]
     closes[inner - 1] = word[inner - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    totals = running_hash((_FOLDED if fold_case else _BYTES)[data])
+    totals = running_hash((_FOLDED if fold_case else BYTES)[data])
     return Words(stretch_hash(totals, starts, ends), starts + base, ends + base, np.searchsorted(starts, bounds))
