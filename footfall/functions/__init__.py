@@ -5,10 +5,8 @@ from footfall.functions.columns import (
     MONTH_NAMES,
     WEEKDAY_NAMES,
     amount_is_unreadable,
-    array_to_columns,
     calendar_columns,
     clean_amount,
-    concat_label,
     cutoff_predicate,
     days_since,
     default_key,
@@ -28,10 +26,8 @@ __all__ = [
     "MONTH_NAMES",
     "WEEKDAY_NAMES",
     "amount_is_unreadable",
-    "array_to_columns",
     "calendar_columns",
     "clean_amount",
-    "concat_label",
     "cutoff_predicate",
     "days_since",
     "default_key",

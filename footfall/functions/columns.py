@@ -9,7 +9,6 @@ message naming the column and value; when False it is treated as blank.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +25,9 @@ WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 
 # Exact money arithmetic: amounts are summed as decimals of this type so a
 # total does not depend on how rows are split across tasks.
-MONEY_TYPE = "decimal(18,4)"
+MONEY_TYPE = "decimal(28,4)"
+# Amounts of this size and more can't be summed exactly and count as unreadable.
+MONEY_LIMIT = 1e23
 
 
 def _fail(message: str, value: Column) -> Column:
@@ -71,11 +72,11 @@ def default_key(text: Column, sentinel: int, *, strict: bool = True, name: str =
 def clean_amount(text: Column, *, strict: bool = True, name: str = "billTotal") -> Column:
     """Read an amount stored as text as a double; ``''`` and NULL become 0.
 
-    Unreadable or non-finite text fails the job when ``strict``; otherwise it
+    Unreadable, non-finite or absurdly large amounts (``MONEY_LIMIT``) fail the job when ``strict``; otherwise it
     counts as 0.
     """
     value = text.try_cast("double")
-    ok = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    ok = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(MONEY_LIMIT))
     if strict:
         value = F.when(~ok, _fail(f"non-numeric {name}: ", text)).otherwise(value)
     else:
@@ -84,14 +85,18 @@ def clean_amount(text: Column, *, strict: bool = True, name: str = "billTotal")
 
 
 def money(text: Column) -> Column:
-    """An amount text as an exact decimal for summing; blank or unreadable is 0."""
-    return F.coalesce(text.try_cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE))
+    """An amount text as an exact decimal for summing; blank or unreadable is 0.
+
+    Text that reads as a number but not as a decimal, such as ``12.5d``, counts as that number.
+    """
+    number = text.try_cast("double").try_cast(MONEY_TYPE)
+    return F.coalesce(text.try_cast(MONEY_TYPE), number, F.lit(0).cast(MONEY_TYPE))
 
 
 def amount_is_unreadable(text: Column) -> Column:
     """True for non-blank amount text that is not a finite number."""
     value = text.try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(MONEY_LIMIT))
     return ~_blank(text) & ~finite
 
 
@@ -160,10 +165,6 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
-def concat_label(a: Column, sep: str, b: Column) -> Column:
-    return F.concat(a.cast("string"), F.lit(sep), b.cast("string"))
-
-
 def days_since(ts: Column, as_of: dt.date) -> Column:
     """Whole calendar days from the date of ``ts`` to ``as_of``; negative when later."""
     return F.datediff(F.lit(as_of), F.to_date(ts))
@@ -188,11 +189,6 @@ def threshold_flag(predicate: Column) -> Column:
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
 
 
-def array_to_columns(arr: Column, names: Sequence[str]) -> list[Column]:
-    """Spread the first ``len(names)`` elements of ``arr`` into columns, NULL-padded."""
-    return [F.get(arr, i).alias(n) for i, n in enumerate(names)]
-
-
 def nullify_non_finite(x: Column) -> Column:
     """Positive and negative infinity and NaN become NULL."""
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)

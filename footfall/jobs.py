@@ -10,6 +10,7 @@ as written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,16 +62,18 @@ def customer_activity(
     end_date: dt.date = DEFAULT_END_DATE,
     as_of: dt.date = DEFAULT_AS_OF,
     strict: bool = True,
+    optional_logs: Sequence[str] = (),
     target: TableTarget | None = None,
 ) -> DataFrame:
     """Build the activity table and replace ``customerActivity`` with it.
 
-    Optional logs (rewards, spin wheel, transfers, news feed) join in when the
-    landing carries them.
+    The table has a fixed set of columns.  Name tables of ``OPTIONAL_TABLES``
+    (rewards, spin wheel, transfers, news feed) in ``optional_logs`` to add the
+    columns of their features.
     """
     src = _src(spark, tables_dir)
     tables = {n: src[n] for n in CORE_TABLES}
-    tables.update({n: src.get(n) for n in OPTIONAL_TABLES})
+    tables.update({n: src[n] if n in optional_logs else None for n in OPTIONAL_TABLES})
     result = A.customer_activity(tables, end_date=end_date, as_of=as_of, strict=strict)
     return _publish(spark, result, target, "customerActivity")
 
@@ -188,6 +191,21 @@ def coupon_features(spark: SparkSession, tables_dir: str, *, end_date: dt.date =
     return E.coupon_features(src["coupon_transactions"], src["coupon"], end_date=end_date, as_of=as_of)
 
 
+def reward_features(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    src = _src(spark, tables_dir)
+    return E.reward_features(src["reward_transactions"], src["rewards"], end_date=end_date, as_of=as_of)
+
+
+def transfer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.transfer_features(E.logged_as(_src(spark, tables_dir)["engagement_log"], "transfer_delights"))
+
+
+def news_feed_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = E.logged_as(_src(spark, tables_dir)["engagement_log"], "news_feed_activity")
+    return E.news_feed_features(feed.withColumnRenamed("customerId", "userId"))
+
+
 def scratch_card_features(spark: SparkSession, tables_dir: str, *,
                           end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
     return E.scratch_card_features(_src(spark, tables_dir)["scratch_card_transactions"], end_date=end_date)
@@ -342,7 +360,7 @@ def scan_outcome_snapshots(
     clean, _ = _clean(_src(spark, tables_dir), max(dates))
     result = H.scan_outcome_snapshots(clean, dates)
     target = target or default_target(spark, "scanOutcomeSnapshots")
-    replace_partitions(result, target, ["snapshotDate"])
+    replace_partitions(result, target, "snapshotDate", dates)
     written = target.read(spark)
     return written.where(F.col("snapshotDate").isin(*dates)).select(
         F.col("snapshotDate").cast("date").alias("snapshotDate"),
@@ -410,26 +428,33 @@ def approx_top_retailers(spark: SparkSession, tables_dir: str, *,
 # -- streams -------------------------------------------------------------------------------------
 #
 # Each streaming job reads its log as a stream of arriving Parquet files: by
-# default the table's file in the landing folder, or every file of
+# default the table's file or files in the landing folder, or every file of
 # ``source_folder`` when one is given (the folder new files land in).  The job
 # runs the stream until the available input is processed and returns the table
 # it maintains; run it again after more files arrive and it resumes from its
 # checkpoint.  ``start_keyed`` and friends in ``footfall.streaming.scans`` run
 # the same plans continuously with any trigger.
 
-def _stream_source(tables_dir: str, name: str, source_folder: str | None) -> tuple[str, str | None]:
+def _stream_source(spark: SparkSession, tables_dir: str, name: str, source_folder: str | None) -> tuple[str, str]:
+    """The path to stream, and a name of its state.
+
+    A landed table is one file or a folder of part files; the pattern matches
+    both.  Landed files may be replaced, which a stream wouldn't notice, so their
+    sizes and times are part of the name: a changed landing starts afresh.
+    """
     if source_folder:
-        return source_folder, None
-    return tables_dir, f"{name}.parquet"
+        return source_folder, source_folder
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{tables_dir}/{name}.parquet")
+    state = files.select(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    return f"{tables_dir}/[{name[0]}]{name[1:]}.parquet", f"{tables_dir}/{name}.parquet|{state}"
 
 
 def _clean_stream(spark: SparkSession, tables_dir: str, end_date: dt.date, source_folder: str | None,
                   max_files_per_trigger: int | None) -> tuple[DataFrame, DataFrame, str]:
-    folder, glob = _stream_source(tables_dir, "customer_scans", source_folder)
-    scans = ST.read_stream(spark, folder, "customer_scans", file_glob=glob,
-                           max_files_per_trigger=max_files_per_trigger)
+    path, state = _stream_source(spark, tables_dir, "customer_scans", source_folder)
+    scans = ST.read_stream(spark, path, "customer_scans", max_files_per_trigger=max_files_per_trigger)
     dim = _dim(_src(spark, tables_dir))
-    return ST.clean_scan_stream(scans, dim, end_date=end_date), dim, f"{folder}/{glob or ''}"
+    return ST.clean_scan_stream(scans, dim, end_date=end_date), dim, state
 
 
 # Bumped whenever a stream's state layout changes, so no stream resumes from state it cannot read.
@@ -492,11 +517,10 @@ def streaming_clean_scan_upsert(spark: SparkSession, tables_dir: str, *, end_dat
 def streaming_click_counts(spark: SparkSession, tables_dir: str, *, source_folder: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Push-notification clicks per customer, kept current as clicks arrive."""
-    folder, glob = _stream_source(tables_dir, "notification_click", source_folder)
-    clicks = ST.read_stream(spark, folder, "notification_click", file_glob=glob,
-                            max_files_per_trigger=max_files_per_trigger)
+    path, state = _stream_source(spark, tables_dir, "notification_click", source_folder)
+    clicks = ST.read_stream(spark, path, "notification_click", max_files_per_trigger=max_files_per_trigger)
     updates = ST.click_count_stream(clicks)
-    paths = _paths(spark, "click_counts", updates, f"{folder}/{glob or ''}")
+    paths = _paths(spark, "click_counts", updates, state)
     ST.run_to_end(lambda: ST.start_keyed(updates, paths, "clicks"))
     return ST.keyed_table(spark, paths, "clicks", updates.schema, (SF.K,))
 

@@ -7,17 +7,11 @@ from footfall.operators.core import (
     broadcast_if_small,
     code_counts,
     count_or_null,
-    distinct_days,
     exact_median_by,
-    filter_codes,
     filter_cutoff,
-    filter_expired,
-    filter_repeat,
     has_at_most,
     materialize,
-    split_on_null,
     top_k_labels,
-    with_previous,
 )
 
 __all__ = [
@@ -27,15 +21,9 @@ __all__ = [
     "broadcast_if_small",
     "code_counts",
     "count_or_null",
-    "distinct_days",
     "exact_median_by",
-    "filter_codes",
     "filter_cutoff",
-    "filter_expired",
-    "filter_repeat",
     "has_at_most",
     "materialize",
-    "split_on_null",
     "top_k_labels",
-    "with_previous",
 ]

@@ -7,10 +7,10 @@ event log; the loyalty app's values are only the defaults used by the plans.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import cutoff_predicate
@@ -28,26 +28,6 @@ def filter_cutoff(df: DataFrame, ts_col: str, end_date: dt.date) -> DataFrame:
     return df.where(cutoff_predicate(F.col(ts_col), end_date))
 
 
-def filter_codes(df: DataFrame, col: str, codes: Iterable[int]) -> DataFrame:
-    """Rows whose code is in ``codes``; NULL codes are dropped."""
-    return df.where(F.col(col).isin(*codes))
-
-
-def split_on_null(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
-    """(rows where ``col`` is set, rows where it is NULL)."""
-    return df.where(F.col(col).isNotNull()), df.where(F.col(col).isNull())
-
-
-def filter_expired(df: DataFrame, end_col: str, as_of: dt.date) -> DataFrame:
-    """Rows whose offer ended on or before ``as_of``; a NULL end never expires."""
-    return df.where(F.col(end_col) <= F.lit(as_of))
-
-
-def filter_repeat(block: DataFrame, key: str, visits_col: str, more_than: int = 2) -> DataFrame:
-    """Keys of ``block`` with more than ``more_than`` visit days."""
-    return block.where(F.col(visits_col) > more_than).select(key, visits_col)
-
-
 # -- aggregate expressions ----------------------------------------------------
 
 def code_counts(col: str, names: Mapping[int, str]) -> list[Column]:
@@ -176,17 +156,6 @@ def top_k_labels(
     )
 
 
-def with_previous(df: DataFrame, key: str, order_col: str, prev_col: str) -> DataFrame:
-    """Add the previous row's ``order_col`` within each key (NULL on the first row)."""
-    w = Window.partitionBy(key).orderBy(order_col)
-    return df.withColumn(prev_col, F.lag(order_col).over(w))
-
-
-def distinct_days(df: DataFrame, key: str, day_col: str) -> DataFrame:
-    """One row per key and day: bounds later per-key windows by the calendar."""
-    return df.select(key, day_col).distinct()
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for plans read more than once.
 
@@ -206,8 +175,8 @@ def exact_median_by(df: DataFrame, key: str, value: str, *, accuracy: int = 100_
     brackets the middle ranks of each group between two values whose ranks are
     off by at most ``3 n / accuracy``; one aggregation then counts the values
     below the bracket and collects only those inside it (about ``6 n /
-    accuracy`` per group, plus ties), and the middle values are picked from
-    that sorted band.  Should a bracket ever miss, the job fails rather than
+    accuracy`` per group), and the middle values are picked from that sorted
+    band.  Equal values travel as one value and its count.  Should a bracket ever miss, the job fails rather than
     return a wrong value.  Columns: ``key``, ``median``.
     """
     v = F.col(value)
@@ -218,16 +187,27 @@ def exact_median_by(df: DataFrame, key: str, value: str, *, accuracy: int = 100_
         key, F.col("__q")[0].alias("__lo"), F.col("__q")[1].alias("__hi")
     )
     x, lo, hi = F.col("__v"), F.col("__lo"), F.col("__hi")
-    banded = rows.join(bounds, key, "inner").groupBy(key).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.count_if(x < lo).alias("__below"),
-        F.sort_array(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias("__band"),
+    counted = rows.groupBy(key, "__v").agg(F.count(F.lit(1)).alias("__times"))
+    times, inside = F.col("__times"), (x >= lo) & (x <= hi)
+    banded = counted.join(broadcast_if_small(bounds), key, "inner").groupBy(key).agg(
+        F.sum(times).alias("__n"),
+        F.sum(F.when(x < lo, times).otherwise(F.lit(0))).alias("__below"),
+        F.sum(F.when(inside, times).otherwise(F.lit(0))).alias("__inside"),
+        F.sort_array(F.collect_list(F.when(inside, F.struct(x.alias("v"), times.alias("n"))))).alias("__band"),
     )
     n, below, band = F.col("__n"), F.col("__below"), F.col("__band")
     first = F.floor((n + 1) / 2) - below - 1
     second = F.floor(n / 2) - below
-    a, b = F.get(band, first.cast("int")), F.get(band, second.cast("int"))
-    missed = (first < 0) | (second >= F.size(band))
+
+    def at(rank):
+        """The value at ``rank`` of the band, walking over the counts of its sorted values."""
+        start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast("double").alias("v"))
+        return F.aggregate(band, start, lambda s, p: F.struct(
+            (s["seen"] + p["n"]).alias("seen"), F.when((s["seen"] <= rank) & (rank < s["seen"] + p["n"]), p["v"]).otherwise(s["v"]).alias("v")
+        ))["v"]
+
+    a, b = at(first), at(second)
+    missed = (first < 0) | (second >= F.col("__inside"))
     median = F.when(
         missed, F.raise_error(F.concat(F.lit("median bracket missed for key "), F.col(key).cast("string")))
     ).otherwise(a + (b - a) * F.lit(0.5))

@@ -175,6 +175,11 @@ def notification_features(clicks: DataFrame) -> DataFrame:
     return _count_by_user(clicks, "userId", "notificationClicked", None)
 
 
+def logged_as(engagement_log: DataFrame, source: str) -> DataFrame:
+    """The rows that the combined engagement log has from the log ``source``."""
+    return engagement_log.where(F.col("source") == F.lit(source))
+
+
 def transfer_features(transfers: DataFrame) -> DataFrame:
     """Delight transfers per customer over the whole log."""
     return _count_by_user(transfers, K, "delightTransfer", "id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import round_half_even
 from footfall.operators.core import bounded_distinct_count
-from footfall.plans.scan_features import OUTCOME_COLUMNS, repeat_customers, scan_days
+from footfall.plans.scan_features import OUTCOME_COLUMNS, scan_days
 from footfall.plans.scans import is_accepted
 from footfall.settings import CUSTOMER_KEY, DAYS_PER_MONTH
 
@@ -33,7 +33,9 @@ def visit_gaps(clean: DataFrame) -> DataFrame:
 
 def customer_daily_scans(clean: DataFrame) -> DataFrame:
     """Kept and accepted scans per customer and visit day."""
-    return scan_days(clean).select(K, "Date", "scans", "acceptedScans")
+    return clean.where(F.col(K).isNotNull()).groupBy(K, "Date").agg(
+        F.count(F.lit(1)).alias("scans"), F.count_if(is_accepted()).alias("acceptedScans")
+    )
 
 
 def activation_latency(clean: DataFrame, users: DataFrame) -> DataFrame:
@@ -49,17 +51,23 @@ def _accepted_days(clean: DataFrame) -> DataFrame:
     return clean.where(is_accepted()).groupBy(K, "Date").agg(F.count(F.lit(1)).alias("__rows"))
 
 
-def mean_revisit_interval(clean: DataFrame) -> DataFrame:
+def mean_revisit_interval(clean: DataFrame, more_than: int = 2) -> DataFrame:
     """For repeat customers with an accepted scan: rounded mean gap between accepted visit days.
 
     Repeat status uses all kept scans; the gaps only accepted ones.  NULL with
     fewer than two accepted days.
     """
-    days = _accepted_days(clean)
-    w = Window.partitionBy(K).orderBy("Date")
-    gaps = days.withColumn("__gap", F.datediff(F.col("Date"), F.lag("Date").over(w)))
-    mean_gap = gaps.groupBy(K).agg(round_half_even(F.avg("__gap")).alias("revisitInterval"))
-    return repeat_customers(clean).select(K).join(mean_gap, K, "inner")
+    accepted = F.when(F.col("acceptedScans") > 0, F.col("Date"))
+    earlier = Window.partitionBy(K).orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = customer_daily_scans(clean).select(
+        K, accepted.alias("__accepted"), F.datediff(accepted, F.max(accepted).over(earlier)).alias("__gap")
+    )
+    per_customer = gaps.groupBy(K).agg(
+        round_half_even(F.avg("__gap")).alias("revisitInterval"),
+        F.count(F.lit(1)).alias("__days"),
+        F.count("__accepted").alias("__accepted_days"),
+    )
+    return per_customer.where((F.col("__days") > more_than) & (F.col("__accepted_days") > 0)).select(K, "revisitInterval")
 
 
 # Zero-gap rows generated per task-sized chunk by scan_gap_series.

@@ -130,19 +130,6 @@ def shopping_interval(clean: DataFrame) -> DataFrame:
     return visit_summary(scan_days(clean)).select(K, "shoppingInterval")
 
 
-def _spend(pairs: DataFrame, retailer_dim: DataFrame) -> DataFrame:
-    attrs = _retailer_attributes(retailer_dim).select("retailerId", "retailerCategoryId")
-    joined = pairs.join(attrs, "retailerId", "left")
-    total = F.sum("amount")
-    return joined.groupBy(K).agg(
-        bounded_distinct_count("mallId").alias("numberMalls"),
-        bounded_distinct_count("retailerCategoryId").alias("totalCategories"),
-        bounded_distinct_count("retailerId").alias("totalRetailers"),
-        total.cast("double").alias("totalScanAmount"),
-        (total.cast("double") / F.sum("scans")).alias("averageScanAmount"),
-    )
-
-
 def _zero_filled_spend(base: DataFrame, spend: DataFrame, keys: Sequence[str] = (K,)) -> DataFrame:
     out = base.join(spend, list(keys), "left")
     return out.withColumns(
@@ -163,16 +150,35 @@ def scan_spend(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     and retailer keys (sentinels included).  Amounts are summed as exact
     decimals, so the totals do not depend on partitioning.
     """
-    base = visit_summary(scan_days(clean)).select(K)
-    spend = _spend(accepted_pairs(clean), retailer_dim)
-    return _zero_filled_spend(base, spend).select(K, *SPEND_COLUMNS)
+    accepted = is_accepted()
+    pairs = clean.where(F.col(K).isNotNull()).groupBy(K, "retailerId", "mallId").agg(
+        F.count_if(accepted).alias("scans"), F.sum(F.when(accepted, money(F.col("billTotal")))).alias("amount")
+    )
+    attrs = _retailer_attributes(retailer_dim).select("retailerId", "retailerCategoryId")
+    joined = pairs.join(attrs, "retailerId", "left")
+    total = F.coalesce(F.sum("amount").cast("double"), F.lit(0.0))
+
+    def breadth(key: str):
+        return bounded_distinct_count(F.when(F.col("scans") > 0, F.col(key)))
+
+    return joined.groupBy(K).agg(
+        breadth("mallId").alias("numberMalls"),
+        breadth("retailerCategoryId").alias("totalCategories"),
+        breadth("retailerId").alias("totalRetailers"),
+        total.alias("totalScanAmount"),
+        F.coalesce(F.try_divide(total, F.sum("scans")), F.lit(0.0)).alias("averageScanAmount"),
+    )
 
 
-def scan_risk(outcomes: DataFrame) -> DataFrame:
-    """Rounded refute ratios over distinct scans, and the risk flag built on the rounded value."""
+def scan_risk(outcomes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rounded refute ratios over distinct scans, and the risk flag built on the rounded value.
+
+    ``keep`` names columns of ``outcomes`` to take along.
+    """
     reject = rounded_ratio(F.col("refuteReject"), F.col("scanCount"))
     return outcomes.select(
         K,
+        *keep,
         rounded_ratio(F.col("refuteSuccess"), F.col("scanCount")).alias("refuteSuccessRate"),
         reject.alias("refuteRejectPercent"),
         threshold_flag(
@@ -300,13 +306,8 @@ def features_from_aggregates(
 
 def risky_customers(clean: DataFrame) -> DataFrame:
     """Customers flagged risky, with the counts behind the flag."""
-    outcomes = scan_outcomes(clean)
-    risk = scan_risk(outcomes)
-    return (
-        outcomes.join(risk, K, "inner")
-        .where(F.col("isRisky") == 1)
-        .select(K, "scanCount", "userVisitCount", "refuteReject", "refuteRejectPercent")
-    )
+    counts = (K, "scanCount", "userVisitCount", "refuteReject")
+    return scan_risk(scan_outcomes(clean), keep=counts[1:]).where(F.col("isRisky") == 1).select(*counts, "refuteRejectPercent")
 
 
 def repeat_customers(clean: DataFrame, more_than: int = 2) -> DataFrame:

@@ -78,6 +78,18 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
         ("createdAt", _TS),
     ),
     "spin_wheel_transactions": _struct(("id", _L), ("customerId", _L), ("createdAt", _TS)),
+    # Six logs in one, each row with its time and the name of its log.
+    "engagement_log": _struct(
+        ("id", _L),
+        ("source", _S),
+        ("createdAt", _TS),
+        ("customerId", _L),
+        ("isAwarded", _I),
+        ("type", _I),
+        ("debitType", _I),
+        ("value", _L),
+        ("creditType", _I),
+    ),
     "transfer_delights": _struct(("id", _L), ("customerId", _L)),
     "news_feed_activity": _struct(("id", _L), ("userId", _L)),
 }
@@ -155,8 +167,3 @@ def check_schema(table: str, actual: T.StructType, declared: T.StructType | None
     missing = [c for c in want if c not in got]
     extra = [c for c in got if c not in want]
     raise SchemaMismatchError(table, f"missing or retyped {missing}, unexpected {extra}")
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, e.g. ``id BIGINT, name STRING``."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Session setting that names the folder job outputs go to; Spark's warehouse
 # folder is used when it is unset.
@@ -66,12 +67,23 @@ def replace_table(df: DataFrame, target: TableTarget) -> None:
     df.write.mode("overwrite").format(target.fmt).save(target.path)
 
 
-def replace_partitions(df: DataFrame, target: TableTarget, partition_by: Sequence[str]) -> None:
-    """Rewrite only the partitions of ``target`` that ``df`` has rows for."""
+def replace_partitions(df: DataFrame, target: TableTarget, partition_by: str, values: Sequence[object]) -> None:
+    """Rewrite the partitions ``values`` of ``target`` and no others.
+
+    A partition that ``df`` has no rows for is left empty: Spark's dynamic
+    overwrite would keep its old rows, so an empty result is written over it.
+    """
+    seen = Observation()
+    counts = [F.count_if(F.col(partition_by) == F.lit(v)).alias(f"n{i}") for i, v in enumerate(values)]
     (
-        df.write.mode("overwrite")
+        df.observe(seen, *counts)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
+        .partitionBy(partition_by)
         .format(target.fmt)
         .save(target.path)
     )
+    nothing = df.where(F.lit(False)).drop(partition_by)
+    for i, value in enumerate(values):
+        if not seen.get[f"n{i}"]:
+            nothing.write.mode("overwrite").format(target.fmt).save(f"{target.path}/{partition_by}={value}")
