@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,65 +24,76 @@ from pyspark.sql import functions as F
 
 from footfall.llm.lineage import cut
 from footfall.llm.ranks import hash_lot, running_total
-from footfall.llm.words import slices, texts
+from footfall.llm.words import slices, texts, words
 
 # Lots of the common order of packets, equal in tokens.
 TIME_LOTS = 4096
 # Words whose ids a worker remembers before it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 2_000_000
+ENCODED_AT_ONCE = 10_000
 
 
 class WordTokenizer:
     """A tokenizer whose pieces never cross white space, run once per different word.
 
     ``name`` is a file of the tokenizers library in ``folder``, by default the one
-    that the environment variable TOKENIZER_DIR names on the worker.
+    that the environment variable TOKENIZER_DIR names on the worker.  The ids of
+    words are kept under the words' 64-bit hashes.
     """
 
     def __init__(self, name: str, folder: str | None) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(1 << 20, np.uint32), np.zeros(KNOWN_WORDS + 1, np.int64)
-
-    def _places(self, words: list[str]) -> np.ndarray:
-        """The number of each word among those whose ids are held."""
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {}
-            self.ends = np.zeros(max(KNOWN_WORDS, len(words)) + 1, np.int64)
-        new = [x for x in words if x not in self.known]
-        made = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        first = len(self.known)
-        self.known.update(zip(new, range(first, first + len(new))))
-        ends = self.ends[first] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))
-        self.ends[first + 1 : first + 1 + len(new)] = ends
-        if len(new) and ends[-1] > len(self.ids):
-            self.ids = np.concatenate((self.ids, np.zeros(ends[-1], np.uint32)))
-        if len(new):
-            self.ids[self.ends[first] : ends[-1]] = np.fromiter(chain.from_iterable(made), np.uint32)
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-
-    def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Keep the ids of new words; ``hashes`` are sorted."""
+        made = []
+        for i in range(0, len(words), ENCODED_AT_ONCE):
+            made += [x.ids for x in self.tokenizer.encode_batch_fast(words[i : i + ENCODED_AT_ONCE], add_special_tokens=False)]
+        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))
+        at = np.searchsorted(self.hashes, hashes)
+        self.places = np.insert(self.places, at, np.arange(len(hashes)) + len(self.ends) - 1)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ends = np.concatenate((self.ends, ends))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(made), np.uint32)))
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``end_id``, and the number of ids of each."""
-        split = pc.ascii_split_whitespace(pc.fill_null(column, ""))
-        coded = split.flatten().dictionary_encode()
-        word = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        found = words(data, bounds)
+        hashes, first, of = np.unique(found.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(hashes) > KNOWN_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True, kind="sort")) if len(self.hashes) else np.arange(len(hashes))
+        spans = zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist())
+        self._learn(hashes[new], [data[a:b].tobytes().decode() for a, b in spans])
+        word = self.places[np.searchsorted(self.hashes, hashes)][of]
         lengths = self.ends[word + 1] - self.ends[word]
         after = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.repeat(self.ends[word] - after[:-1], lengths) + np.arange(after[-1])]
-        closing = after[np.cumsum(pc.list_value_length(split).to_numpy())]
+        closing = after[found.first[1:]]
         return np.insert(ids, closing, end_id), np.diff(closing, prepend=0) + 1
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(name: str, folder: str | None) -> WordTokenizer:
+    """The tokenizer of this worker: later tasks know the words of earlier ones."""
+    return WordTokenizer(name, folder)
+
+
 def _tokenized(name: str, folder: str | None, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(name, folder)
+        tokenizer = _tokenizer(name, folder)
+        kind = np.dtype("<u2" if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         for batch in batches:
-            _, bounds = texts(batch.column("text"))
+            data, bounds = texts(batch.column("text"))
             for lo, hi in slices(bounds):
-                ids, counts = tokenizer.encode(batch.column("text").slice(lo, hi - lo), end_id)
-                kind = np.dtype("<u2" if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+                ids, counts = tokenizer.encode(data, bounds[lo : hi + 1], end_id)
                 ends = np.concatenate(([0], np.cumsum(counts))) * kind.itemsize
                 stored = pa.LargeBinaryArray.from_buffers(
                     pa.large_binary(), hi - lo, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids.astype(kind))]
