@@ -25,7 +25,7 @@ STANDALONE = frozenset(
         "customer_profile", "device_features", "device_mix", "duplicate_scans", "game_features",
         "gem_features", "notification_features", "orphan_activity", "referral_features",
         "retailer_category_ids", "scan_win_features", "scratch_card_features", "source_snapshot",
-        "top_referrers",
+        "news_feed_features", "reward_features", "top_referrers", "transfer_features",
     }
 )
 

@@ -10,6 +10,7 @@ TABLES = (
     "categories", "retailers", "coupon", "customer_user", "customer_scans", "customer_fcm",
     "coupon_transactions", "scratch_card_transactions", "scan_win_transactions", "notification_click",
     "customer_gem_transactions", "customer_points_transactions",
+    "rewards", "reward_transactions", "spin_wheel_transactions", "engagement_log",
 )
 
 
