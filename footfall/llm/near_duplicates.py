@@ -27,6 +27,8 @@ COORDINATES = 128
 # A pair of similarity 0.8 shares no band of 4 coordinates with a chance of (1 - 0.8^4)^32 = 5e-8.
 BAND = 4
 _VALUE_BITS = np.uint64(34)
+# Bits that tell whether an even or odd number of a set's shingles falls on them.
+PARITIES = 1024
 
 
 def shingle_sets(found: w.Words, size: int) -> list[np.ndarray]:
@@ -74,6 +76,14 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def parities(sets: list[np.ndarray]) -> np.ndarray:
+    """``PARITIES`` bits per set, as rows of 64-bit numbers; two sets differ in at least as many shingles as bits."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    spot = (w.mixed(np.concatenate(sets)) & np.uint64(PARITIES - 1)).astype(np.int64)
+    odd = np.bincount(owner * PARITIES + spot, minlength=len(sets) * PARITIES) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(len(sets), -1)
+
+
 def _sketched(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,8 +103,9 @@ def _sketched(size: int):
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                         pa.array(bands, pa.list_(pa.int64())),
+                        pa.array(list(parities(sets)), pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "set_key", "bands"],
+                    names=["doc_id", "n_shingles", "set_key", "bands", "odd"],
                 )
 
     return run
@@ -149,13 +160,14 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
     Texts without words, and NULL, link with nothing.  Equal sets are one node.
     In each bucket of a band every member is first compared with the smallest
     one.  Members that are still in different groups are then compared with each
-    other, so no bucket emits all its pairs, and none is capped.  ``doc_id`` must
-    not repeat; rows without one are left out.
+    other, so no bucket emits all its pairs, and none is capped.  Before that,
+    pairs go whose parity bits prove that too many shingles differ.  ``doc_id``
+    must not repeat; rows without one are left out.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    made = cut(docs.mapInArrow(_sketched(size), "doc_id long, n_shingles long, set_key binary, bands array<long>"))
+    made = cut(docs.mapInArrow(_sketched(size), "doc_id long, n_shingles long, set_key binary, bands array<long>, odd array<long>"))
     classes = made.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    known = cut(made.join(classes, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "bands"))
+    known = cut(made.join(classes, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "bands", "odd"))
     nodes = known.where("doc_id = node AND n_shingles > 0")
     spots = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = spots.groupBy("band").agg(F.min(F.struct("node", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -164,17 +176,25 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
     def close(n: str, m: str):
         return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
+    def alike(n: str, m: str, odd: str, other: str):
+        apart = sum(F.bit_count(F.col(odd)[i].bitwiseXOR(F.col(other)[i])) for i in range(PARITIES // 64))
+        return apart * (100 + percent) <= (F.col(n) + F.col(m)) * (100 - percent)
+
     stars = spots.where((F.col("node") != F.col("hub.node")) & close("n", "hub.n"))
-    tried = cut(stars.select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
+    tried = stars.select(F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n"), F.col("n").alias("m")).distinct()
+    odd = nodes.select("node", "odd")
+    tried = tried.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b").where(alike("n", "m", "odd_a", "odd_b"))
+    tried = cut(tried.select("a", "b"))
     links = _confirmed(docs, tried, size, percent)
     groups = components(links)
 
     grouped = spots.where("members > 2").join(groups.withColumnRenamed("id", "node"), "node", "left")
     grouped = grouped.select("band", "node", "n", F.coalesce("component", "node").alias("component"))
     apart = grouped.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("band")
-    grouped = cut(grouped.join(apart, "band"))
-    other = grouped.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    crossed = grouped.join(other, "band").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & close("n", "m"))
+    grouped = cut(grouped.join(apart, "band").join(odd, "node"))
+    other = grouped.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"), F.col("odd").alias("odd_b"))
+    new = (F.col("node") < F.col("b")) & (F.col("component") != F.col("other"))
+    crossed = grouped.join(other, "band").where(new & close("n", "m") & alike("n", "m", "odd", "odd_b"))
     untried = cut(crossed.select(F.col("node").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti"))
     if not untried.isEmpty():
         groups = components(links.unionByName(_confirmed(docs, untried, size, percent)))

@@ -96,6 +96,18 @@ def test_near_duplicates_match_brute_force(docs, texts, size):
     }
 
 
+def test_parity_bits_never_overstate_how_many_shingles_differ():
+    draw = np.random.default_rng(5)
+    pool = draw.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    sets = [np.unique(draw.choice(pool, n)) for n in (1, 3, 200, 210, 4000, 9000)] + [np.zeros(0, np.uint64)]
+    bits = near_duplicates.parities(sets)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            apart = int(np.bitwise_count((bits[i] ^ bits[j]).view(np.uint64)).sum())
+            assert apart <= len(np.setxor1d(a, b))
+            assert i != j or apart == 0
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     from tokenizers import Tokenizer
     import os
