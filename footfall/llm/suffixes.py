@@ -1,7 +1,9 @@
 """Removing byte strings that earlier documents have, with sorted suffixes.
 
-Stretches of text around shared anchors are dealt into shards by anchor, so equal
-strings meet in one shard.  A shard sorts all suffixes of its stretches by
+Texts are taken together in compressed blocks.  Each block tells the shards which
+anchors it has, in packed arrays, and learns which of them other texts have too.
+Only the stretches around those are sent, by anchor, so equal strings meet in one
+shard.  A shard sorts the suffixes of stretches that differ around an anchor by
 induction: suffixes that start a rise are sorted first, and every other suffix
 takes its place from the one that follows it in the text.  The queues of suffixes
 that wait for their first byte's turn spill to disk.  Neighbours in that order
@@ -15,17 +17,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import words as w
 from footfall.llm.lineage import cut
-from footfall.llm.stretches import anchored, asked_of, stretches
+from footfall.llm.stretches import stretches
 
 # Bytes in an anchor.
 ANCHOR = 24
 # Waiting suffixes that a queue holds in memory; beyond them it writes to disk.
 IN_MEMORY = 1 << 20
+# Bits of an anchor's hash that are compared within a shard.  Two anchors that agree
+# by chance only send stretches in vain.
+KEY_BITS = 40
+# Symbols whose suffixes are sorted together; all stretches around one anchor stay together.
+SORTED_SYMBOLS = 1 << 21
+# A string of a stretch, from its first to behind its last byte, and the first document with it.
+RUN = np.dtype([("stretch", "<i4"), ("begin", "<i4"), ("end", "<i4"), ("owner", "<i8")])
 
 
 class Queue:
@@ -130,100 +140,222 @@ def _bytes(data: np.ndarray, bounds: np.ndarray) -> w.Words:
     return w.Words(w.BYTES[data[bounds[0] : bounds[-1]]], at, at + 1, bounds - bounds[0])
 
 
-def _told(size: int):
-    """The bytes of the stretches that are asked of each text."""
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of several spans, one span after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _joined(column: pa.ChunkedArray, kind: np.dtype | type | str) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays that the rows of a binary column hold, as one, and the number of items of each."""
+    parts = [np.frombuffer(x.as_buffer(), kind) for x in column]
+    return np.concatenate(parts), np.array([len(p) for p in parts])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take texts together in compressed blocks."""
+    for batch in batches:
+        data, bounds = w.texts(batch.column("text"))
+        ids = batch.column("doc_id").to_numpy()
+        for lo, hi in w.slices(bounds):
+            row = [
+                ids[lo:hi].astype(np.int64).tobytes(),
+                (bounds[lo : hi + 1] - bounds[lo]).tobytes(),
+                zstandard.compress(data[bounds[lo] : bounds[hi]].tobytes()),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in row], names=["ids", "bounds", "data"])
+
+
+class Block:
+    """The texts of a block, and their stretches with the shard and key of each anchor."""
+
+    def __init__(self, row: dict, size: int, shards: int) -> None:
+        self.ids, self.bounds = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["bounds"], np.int64)
+        self.data = np.frombuffer(zstandard.decompress(row["data"]), np.uint8)
+        found = _bytes(self.data, self.bounds)
+        self.text, self.starts, self.ends, anchors, self.names = stretches(found, w.running_hash(found.hashes), size, ANCHOR)
+        spread, bits = w.mixed(anchors.view(np.uint64)), np.uint64(KEY_BITS)
+        self.places = (spread >> bits) % np.uint64(shards) << bits | spread & np.uint64((1 << KEY_BITS) - 1)
+
+
+def _by_shard(places: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The shards of sorted places, and where the places of each lie."""
+    shards = (places >> np.uint64(KEY_BITS)).astype(np.int64)
+    edges = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield int(shards[a]), slice(a, b)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+def _asked(size: int, shards: int):
+    """For each block and shard: the keys of the anchors, and whether several texts of the block have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = w.texts(batch.column("text"))
-            for lo, hi in w.slices(bounds):
-                found = _bytes(data, bounds[lo : hi + 1])
-                text, starts, ends, anchors, names = stretches(found, w.running_hash(found.hashes), size, ANCHOR)
-                cuts = np.searchsorted(text, np.arange(hi - lo + 1))
-                picked = []
-                for i in range(hi - lo):
-                    known, first = np.unique(names[cuts[i] : cuts[i + 1]].view(np.int64), return_index=True)
-                    picked.append(first[np.isin(known, batch.column("stretches")[lo + i].values.to_numpy())] + cuts[i])
-                at = np.concatenate(picked)
-                whole = data[bounds[lo] : bounds[hi]]
-                columns = [
-                    pa.array(anchors[at].view(np.int64)),
-                    pa.array(names[at].view(np.int64)),
-                    pa.array(batch.column("doc_id").to_numpy()[lo + text[at]]),
-                    pa.array([whole[a:b].tobytes() for a, b in zip(starts[at], ends[at])], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "stretch", "owner", "content"])
+        for row in _rows(batches):
+            block = Block(row, size, shards)
+            places, first, of = np.unique(block.places, return_index=True, return_inverse=True)
+            several = np.zeros(len(places), bool)
+            several[of[block.text != block.text[first][of]]] = True
+            keys = places.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
+            out = [(shard, row["block"], keys[at].tobytes(), np.packbits(several[at]).tobytes()) for shard, at in _by_shard(places)]
+            if out:
+                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["shard", "block", "keys", "several"])
 
     return run
 
 
+def _shared(asked: pa.Table) -> pa.Table:
+    """Which anchors of a shard several texts have, for each block in the order it asked."""
+    packed, sizes = _joined(asked.column("keys"), np.uint8)
+    sizes //= KEY_BITS // 8
+    keys = np.zeros((sizes.sum(), 8), np.uint8)
+    keys[:, : KEY_BITS // 8] = packed.reshape(-1, KEY_BITS // 8)
+    _, of, count = np.unique(keys.view("<u8").ravel(), return_inverse=True, return_counts=True)
+    shared = count > 1
+    flags = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=n) for x, n in zip(asked.column("several"), sizes)]
+    shared[of[np.concatenate(flags).astype(bool)]] = True
+    answers = [np.packbits(part).tobytes() for part in np.split(shared[of], np.cumsum(sizes)[:-1])]
+    return pa.table({"shard": asked.column("shard"), "block": asked.column("block"), "shared": pa.array(answers, pa.binary())})
+
+
+def _told(size: int, shards: int):
+    """For each block and shard: the different stretches around shared anchors, each with its first document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = Block(row, size, shards)
+            places, of = np.unique(block.places, return_inverse=True)
+            answers = zip(row["answers"], _by_shard(places))
+            flags = [np.unpackbits(np.frombuffer(x, np.uint8), count=at.stop - at.start) for x, (_, at) in answers]
+            at = np.flatnonzero(np.concatenate(flags)[of])
+            if not len(at):
+                continue
+            _, first, of = np.unique(block.names[at], return_index=True, return_inverse=True)
+            ids = block.ids[block.text[at]]
+            owner = np.full(len(first), np.iinfo(np.int64).max)
+            np.minimum.at(owner, of, ids)
+            several = np.zeros(len(first), bool)
+            several[of[ids != owner[of]]] = True
+            order = np.argsort(block.places[at[first]], kind="stable")
+            at, owner, several = at[first][order], owner[order], several[order]
+            lengths = block.ends[at] - block.starts[at]
+            out = []
+            for shard, part in _by_shard(block.places[at]):
+                content = block.data[_spans(block.starts[at[part]], lengths[part])]
+                arrays = at[part].astype("<i4"), block.places[at[part]], owner[part], several[part], lengths[part].astype("<i4")
+                out.append((shard, row["block"], *(a.tobytes() for a in arrays), zstandard.compress(content.tobytes())))
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
+            names = ["shard", "block", "stretch", "place", "owner", "several", "length", "content"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+
+    return run
+
+
+def _owners(content: np.ndarray, lengths: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
+    """The owner of each string of ``size`` bytes in some stretches, as runs of strings with one owner."""
+    begins = np.cumsum(lengths + 1) - lengths - 1
+    text = np.zeros(len(content) + len(lengths), np.int16)
+    text[_spans(begins, lengths)] = content.astype(np.int16) + 1
+    stretch = np.repeat(np.arange(len(lengths)), lengths + 1)
+    order = sorted_suffixes(text, size)
+    order = order[order + size <= (begins + lengths)[stretch[order]]]
+    hashes = w.stretch_hash(w.running_hash(text.astype(np.uint64) + np.uint64(1)), order, order + size)
+    first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
+    least = np.minimum.reduceat(owners[stretch[order]], first)
+    owner = np.zeros(len(text), np.int64)
+    owner[order] = np.repeat(least, np.diff(np.append(first, len(order))))
+    window = np.sort(order)
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(window) > 1) | (np.diff(owner[window]) != 0))))
+    starts, ends = window[new], window[np.append(new[1:], len(window)) - 1] + size
+    runs = np.empty(len(starts), RUN)
+    runs["stretch"], runs["owner"] = stretch[starts], owner[starts]
+    runs["begin"], runs["end"] = starts - begins[runs["stretch"]], ends - begins[runs["stretch"]]
+    return runs
+
+
 def _owned(size: int):
     """For the stretches of a shard: which document owns each of their strings of ``size`` bytes."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if len(b)]
-        if not rows:
-            return
-        names = np.concatenate([b.column("stretch").to_numpy() for b in rows])
-        owners = np.concatenate([b.column("owner").to_numpy() for b in rows])
-        contents = [x.as_buffer() for b in rows for x in b.column("content")]
-        lengths = np.array([len(x) for x in contents])
-        begins = np.cumsum(lengths + 1) - lengths - 1
-        text = np.zeros(lengths.sum() + len(lengths), np.int16)
-        inside = np.ones(len(text), bool)
-        inside[begins + lengths] = False
-        text[inside] = np.frombuffer(b"".join(contents), np.uint8).astype(np.int16) + 1
-        stretch = np.repeat(np.arange(len(names)), lengths + 1)
-        order = sorted_suffixes(text, size)
-        order = order[order + size <= (begins + lengths)[stretch[order]]]
-        hashes = w.stretch_hash(w.running_hash(text.astype(np.uint64) + np.uint64(1)), order, order + size)
-        first = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1])))
-        least = np.minimum.reduceat(owners[stretch[order]], first)
-        owner = np.zeros(len(text), np.int64)
-        owner[order] = np.repeat(least, np.diff(np.append(first, len(order))))
-        window = np.sort(order)
-        runs = np.flatnonzero(np.concatenate(([True], (np.diff(window) > 1) | (np.diff(owner[window]) != 0))))
-        starts, ends = window[runs], window[np.append(runs[1:], len(window)) - 1] + size
-        at = stretch[starts]
-        for i in range(0, len(at), 100_000):
-            part = slice(i, i + 100_000)
-            columns = [names[at[part]], starts[part] - begins[at[part]], ends[part] - begins[at[part]], owner[starts[part]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["stretch", "begin", "end", "owner"])
+    def run(told: pa.Table) -> pa.Table:
+        (stretch, counts), (place, _), (owner, _), (several, _), (length, _) = (
+            _joined(told.column(c), k) for c, k in (("stretch", "<i4"), ("place", "<u8"), ("owner", "<i8"), ("several", bool), ("length", "<i4"))
+        )
+        length = length.astype(np.int64)
+        contents = [np.frombuffer(zstandard.decompress(x.as_py()), np.uint8) for x in told.column("content")]
+        names = []
+        for content, part in zip(contents, np.split(length, np.cumsum(counts)[:-1])):
+            ends = np.cumsum(part)
+            names.append(w.stretch_hash(w.running_hash(w.BYTES[content]), ends - part, ends))
+        content, starts = np.concatenate(contents), np.cumsum(length) - length
+        # Equal stretches are sorted once, and those that are the same wherever their anchor occurs not at all.
+        _, first, of = np.unique(np.concatenate(names), return_index=True, return_inverse=True)
+        least = np.full(len(first), np.iinfo(np.int64).max)
+        np.minimum.at(least, of, owner)
+        order = np.argsort(place[first], kind="stable")
+        _, anchor, members = np.unique(place[first][order], return_index=True, return_counts=True)
+        alone = order[np.repeat(members == 1, members)]
+        whole = np.zeros(len(alone), RUN)
+        whole["stretch"], whole["end"], whole["owner"] = alone, length[first[alone]], least[alone]
+        runs = [whole]
+        anchor, members = anchor[members > 1], members[members > 1]
+        varied = order[_spans(anchor, members)]
+        before = np.cumsum(length[first[varied]]) - length[first[varied]]
+        portion = np.repeat(before[np.cumsum(members) - members] // SORTED_SYMBOLS, members)
+        for part in np.split(varied, np.flatnonzero(np.diff(portion)) + 1) if len(varied) else ():
+            at = first[part]
+            found = _owners(content[_spans(starts[at], length[at])], length[at], least[part], size)
+            found["stretch"] = part[found["stretch"]]
+            runs.append(found)
+        runs = np.concatenate(runs)
+        runs = runs[np.argsort(runs["stretch"], kind="stable")]
+        begin, end = (np.searchsorted(runs["stretch"], of, side) for side in ("left", "right"))
+        member = np.repeat(np.arange(len(of)), end - begin)
+        runs = runs[_spans(begin, end - begin)]
+        runs["stretch"] = stretch[member]
+        useful = (runs["owner"] < owner[member]) | several[member]
+        block = np.repeat(np.arange(len(counts)), counts)[member[useful]]
+        parts = np.split(runs[useful], np.searchsorted(block, np.arange(1, len(counts))))
+        return pa.table({"block": told.column("block"), "runs": pa.array([p.tobytes() for p in parts], pa.binary())})
 
     return run
 
 
-def _applied(size: int):
-    """Cut the owned runs out of each text."""
+def _applied(size: int, shards: int):
+    """Cut the strings that earlier documents own out of the texts of each block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = w.texts(batch.column("text"))
-            ids, runs = batch.column("doc_id"), batch.column("runs")
-            for lo, hi in w.slices(bounds):
-                found = _bytes(data, bounds[lo : hi + 1])
-                text, starts, _, _, names = stretches(found, w.running_hash(found.hashes), size, ANCHOR)
-                cuts, names = np.searchsorted(text, np.arange(hi - lo + 1)), names.view(np.int64)
-                rows = []
-                for i in range(hi - lo):
-                    whole = data[bounds[lo + i] : bounds[lo + i + 1]]
-                    change = np.zeros(len(whole) + 1, np.int32)
-                    if runs[lo + i].is_valid:
-                        known = runs[lo + i].values
-                        stretch, begin, end = (known.field(c).to_numpy() for c in ("stretch", "begin", "end"))
-                        order = np.argsort(stretch, kind="stable")
-                        here = names[cuts[i] : cuts[i + 1]]
-                        a, b = (np.searchsorted(stretch[order], here, side) for side in ("left", "right"))
-                        at = np.repeat(starts[cuts[i] : cuts[i + 1]] - found.first[i], b - a)
-                        of = order[np.repeat(a - (np.cumsum(b - a) - (b - a)), b - a) + np.arange((b - a).sum())]
-                        np.add.at(change, at + begin[of], 1)
-                        np.add.at(change, at + end[of], -1)
-                    gone = np.cumsum(change[:-1]) > 0
-                    spans = int((gone & ~np.concatenate(([False], gone[:-1]))).sum())
-                    rows.append((len(whole), int(gone.sum()), spans, whole[~gone].tobytes()))
-                sizes, removed, spans, kept = zip(*rows)
-                columns = [ids.slice(lo, hi - lo), *(pa.array(c, pa.int64()) for c in (sizes, removed, spans)), pa.array(kept, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        for row in _rows(batches):
+            block = Block(row, size, shards)
+            runs = np.frombuffer(b"".join(row["runs"] or ()), RUN)
+            names = block.names[runs["stretch"]]
+            order = np.argsort(names, kind="stable")
+            begin, end = (np.searchsorted(names[order], block.names, side) for side in ("left", "right"))
+            at = np.repeat(np.arange(len(begin)), end - begin)
+            runs = runs[order[_spans(begin, end - begin)]]
+            earlier = runs["owner"] < block.ids[block.text[at]]
+            at, runs = at[earlier], runs[earlier]
+            change = np.zeros(len(block.data) + 1, np.int64)
+            np.add.at(change, block.starts[at] + runs["begin"], 1)
+            np.add.at(change, block.starts[at] + runs["end"], -1)
+            gone = np.cumsum(change[:-1]) > 0
+            opens = gone.copy()
+            opens[1:] &= ~gone[:-1]
+            heads = block.bounds[:-1][np.diff(block.bounds) > 0]
+            opens[heads] = gone[heads]
+            removed, spans = (np.concatenate(([0], np.cumsum(x)))[block.bounds] for x in (gone, opens))
+            kept = pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(block.ids), [None, pa.py_buffer(block.bounds - removed), pa.py_buffer(block.data[~gone])]
+            )
+            columns = [block.ids, np.diff(block.bounds), np.diff(removed), np.diff(spans)]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in columns), kept.cast(pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+            )
 
     return run
 
@@ -236,15 +368,24 @@ def without_repeated_strings(docs: DataFrame, *, size: int = 50) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the other bytes, which needn't be whole characters.
 
-    NULL counts as empty; ``doc_id`` must not repeat, and rows without one are
-    left out.  Stretches that are the same in all documents are told once.
+    NULL counts as empty; rows without a ``doc_id`` are left out.  Rows that share
+    one are told apart, but neither comes before the other.  A block sends each
+    anchor and each stretch once, however many of its texts have it.  There are as
+    many shards as ``spark.sql.shuffle.partitions`` says.
     """
-    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    found = cut(docs.mapInArrow(anchored(_bytes, size, ANCHOR), "anchor long, stretch long, doc_id long"))
-    told = docs.join(asked_of(found), "doc_id").mapInArrow(_told(size), "anchor long, stretch long, owner long, content binary")
-    owned = told.repartition("anchor").mapInArrow(_owned(size), "stretch long, begin long, end long, owner long")
-    runs = found.select("stretch", "doc_id").distinct().join(owned, "stretch").where("owner < doc_id")
-    runs = runs.groupBy("doc_id").agg(F.collect_list(F.struct("stretch", "begin", "end")).alias("runs"))
-    return docs.join(runs, "doc_id", "left").mapInArrow(
-        _applied(size), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    blocks = docs.mapInArrow(_blocks, "ids binary, bounds binary, data binary")
+    blocks = cut(blocks.withColumn("block", F.monotonically_increasing_id()))
+    asked = blocks.mapInArrow(_asked(size, shards), "shard int, block long, keys binary, several binary")
+    answers = asked.groupBy("shard").applyInArrow(_shared, "shard int, block long, shared binary")
+    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "shared"))).getField("shared").alias("answers"))
+    told = blocks.join(answers, "block").mapInArrow(
+        _told(size, shards),
+        "shard int, block long, stretch binary, place binary, owner binary, several binary, length binary, content binary",
+    )
+    runs = told.groupBy("shard").applyInArrow(_owned(size), "block long, runs binary")
+    runs = runs.groupBy("block").agg(F.collect_list("runs").alias("runs"))
+    return blocks.join(runs, "block", "left").mapInArrow(
+        _applied(size, shards), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
