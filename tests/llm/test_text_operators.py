@@ -71,6 +71,13 @@ def test_repeated_strings_match_brute_force(docs, texts, size):
         assert r["n_spans"] == sum(g and not before for g, before in zip(mine, [False, *mine]))
 
 
+def test_rows_with_one_id_keep_strings_that_they_share(spark):
+    text = "".join(random.Random(7).choices("abcdefgh ", k=200))
+    rows = [(1, text), (1, text), (2, text)]
+    got = suffixes.without_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 0), (1, 0), (2, 200)]
+
+
 @pytest.mark.parametrize("symbols", [2, 30, 257])
 def test_suffixes_are_sorted_when_queues_spill(monkeypatch, symbols):
     monkeypatch.setattr(suffixes, "IN_MEMORY", 16)
