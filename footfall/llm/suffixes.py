@@ -8,6 +8,9 @@ induction: suffixes that start a rise are sorted first, and every other suffix
 takes its place from the one that follows it in the text.  The queues of suffixes
 that wait for their first byte's turn spill to disk.  Neighbours in that order
 that agree in ``size`` bytes are one string, owned by the first document with it.
+
+A phrase that many texts have in different surroundings would bring all of them to
+one shard.  Strings around such an anchor go to shards by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ KEY_BITS = 40
 SORTED_SYMBOLS = 1 << 21
 # A string of a stretch, from its first to behind its last byte, and the first document with it.
 RUN = np.dtype([("stretch", "<i4"), ("begin", "<i4"), ("end", "<i4"), ("owner", "<i8")])
+# Where a block first has a string that was sent alone, and the first document with it.
+STRING = np.dtype([("at", "<i4"), ("owner", "<i8")])
 
 
 class Queue:
@@ -173,10 +178,41 @@ class Block:
         self.ids, self.bounds = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["bounds"], np.int64)
         self.data = np.frombuffer(zstandard.decompress(row["data"]), np.uint8)
         found = _bytes(self.data, self.bounds)
-        self.text, self.starts, self.ends, anchors, self.names = stretches(found, w.running_hash(found.hashes), size, ANCHOR)
+        self.size, self.totals = size, w.running_hash(found.hashes)
+        self.text, self.starts, self.ends, anchors, self.names = stretches(found, self.totals, size, ANCHOR)
         spread, bits = w.mixed(anchors.view(np.uint64)), np.uint64(KEY_BITS)
         self.places = (spread >> bits) % np.uint64(shards) << bits | spread & np.uint64((1 << KEY_BITS) - 1)
 
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """The hash of the string that begins at each of ``starts``."""
+        return w.stretch_hash(self.totals, starts, starts + self.size)
+
+    def strings(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each string of the stretches ``at`` begins, and the document that it is in."""
+        counts = self.ends[at] - self.starts[at] - self.size + 1
+        return _spans(self.starts[at], counts), np.repeat(self.ids[self.text[at]], counts)
+
+    def repeats(self, told: np.ndarray) -> np.ndarray:
+        """Where strings begin that an earlier document owns, given the owners of some (``STRING``)."""
+        # Equal strings have equal anchors, so only stretches around the same ones are searched.
+        places = self.places[np.searchsorted(self.starts, told["at"], "right") - 1]
+        starts, ids = self.strings(np.flatnonzero(np.isin(self.places, places)))
+        names = self.hashes(told["at"].astype(np.int64))
+        order = np.argsort(names)
+        hashes = self.hashes(starts)
+        spot = order[np.minimum(np.searchsorted(names[order], hashes), len(order) - 1)]
+        return starts[(names[spot] == hashes) & (told["owner"][spot] < ids)]
+
+
+def _first_documents(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each different name: where it stands first, the smallest of its ``ids``, and whether it has others."""
+    _, first, of = np.unique(names, return_index=True, return_inverse=True)
+    owner = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(owner, of, ids)
+    several = np.zeros(len(first), bool)
+    several[of[ids != owner[of]]] = True
+    return first, owner, several
+
 
 def _by_shard(places: np.ndarray) -> Iterator[tuple[int, slice]]:
     """The shards of sorted places, and where the places of each lie."""
@@ -193,7 +229,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _asked(size: int, shards: int):
-    """For each block and shard: the keys of the anchors, and whether several texts of the block have them."""
+    """For each block and shard: the keys of the anchors, whether several texts have them, and in how many stretches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -202,57 +238,83 @@ def _asked(size: int, shards: int):
             several = np.zeros(len(places), bool)
             several[of[block.text != block.text[first][of]]] = True
             keys = places.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
-            out = [(shard, row["block"], keys[at].tobytes(), np.packbits(several[at]).tobytes()) for shard, at in _by_shard(places)]
+            different = np.bincount(of[np.unique(block.names, return_index=True)[1]], minlength=len(places)).astype("<u4")
+            out = [
+                (shard, row["block"], keys[at].tobytes(), np.packbits(several[at]).tobytes(), zstandard.compress(different[at].tobytes()))
+                for shard, at in _by_shard(places)
+            ]
             if out:
-                kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["shard", "block", "keys", "several"])
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 3]
+                names = ["shard", "block", "keys", "several", "different"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
     return run
 
 
-def _shared(asked: pa.Table) -> pa.Table:
-    """Which anchors of a shard several texts have, for each block in the order it asked."""
-    packed, sizes = _joined(asked.column("keys"), np.uint8)
-    sizes //= KEY_BITS // 8
-    keys = np.zeros((sizes.sum(), 8), np.uint8)
-    keys[:, : KEY_BITS // 8] = packed.reshape(-1, KEY_BITS // 8)
-    _, of, count = np.unique(keys.view("<u8").ravel(), return_inverse=True, return_counts=True)
-    shared = count > 1
-    flags = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=n) for x, n in zip(asked.column("several"), sizes)]
-    shared[of[np.concatenate(flags).astype(bool)]] = True
-    answers = [np.packbits(part).tobytes() for part in np.split(shared[of], np.cumsum(sizes)[:-1])]
-    return pa.table({"shard": asked.column("shard"), "block": asked.column("block"), "shared": pa.array(answers, pa.binary())})
+def _shared(most: int):
+    """Which anchors of a shard several texts have, and which of these in more than ``most`` stretches.
+
+    For each block in the order it asked.
+    """
+
+    def run(asked: pa.Table) -> pa.Table:
+        packed, sizes = _joined(asked.column("keys"), np.uint8)
+        sizes //= KEY_BITS // 8
+        keys = np.zeros((sizes.sum(), 8), np.uint8)
+        keys[:, : KEY_BITS // 8] = packed.reshape(-1, KEY_BITS // 8)
+        _, of, count = np.unique(keys.view("<u8").ravel(), return_inverse=True, return_counts=True)
+        shared = count > 1
+        flags = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=n) for x, n in zip(asked.column("several"), sizes)]
+        shared[of[np.concatenate(flags).astype(bool)]] = True
+        different = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), "<u4") for x in asked.column("different")])
+        crowded = shared & (np.bincount(of, different) > most)
+        answers = [[np.packbits(part).tobytes() for part in np.split(x[of], np.cumsum(sizes)[:-1])] for x in (shared, crowded)]
+        columns = [asked.column("shard"), asked.column("block"), *(pa.array(x, pa.binary()) for x in answers)]
+        return pa.table(columns, names=["shard", "block", "shared", "crowded"])
+
+    return run
 
 
 def _told(size: int, shards: int):
-    """For each block and shard: the different stretches around shared anchors, each with its first document."""
+    """For each block and shard: the different stretches around shared anchors, each with its first document.
+
+    Of stretches around crowded anchors, each different string is told alone, by
+    its hash, to a second set of shards, numbered from ``shards``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             block = Block(row, size, shards)
             places, of = np.unique(block.places, return_inverse=True)
-            answers = zip(row["answers"], _by_shard(places))
-            flags = [np.unpackbits(np.frombuffer(x, np.uint8), count=at.stop - at.start) for x, (_, at) in answers]
-            at = np.flatnonzero(np.concatenate(flags)[of])
-            if not len(at):
-                continue
-            _, first, of = np.unique(block.names[at], return_index=True, return_inverse=True)
-            ids = block.ids[block.text[at]]
-            owner = np.full(len(first), np.iinfo(np.int64).max)
-            np.minimum.at(owner, of, ids)
-            several = np.zeros(len(first), bool)
-            several[of[ids != owner[of]]] = True
-            order = np.argsort(block.places[at[first]], kind="stable")
-            at, owner, several = at[first][order], owner[order], several[order]
-            lengths = block.ends[at] - block.starts[at]
+            sizes = [at.stop - at.start for _, at in _by_shard(places)]
+            shared, crowded = (
+                np.concatenate([np.unpackbits(np.frombuffer(x[c], np.uint8), count=n) for x, n in zip(row["answers"], sizes)])[of].astype(bool)
+                for c in ("shared", "crowded")
+            )
             out = []
-            for shard, part in _by_shard(block.places[at]):
-                content = block.data[_spans(block.starts[at[part]], lengths[part])]
-                arrays = at[part].astype("<i4"), block.places[at[part]], owner[part], several[part], lengths[part].astype("<i4")
-                out.append((shard, row["block"], *(a.tobytes() for a in arrays), zstandard.compress(content.tobytes())))
-            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
-            names = ["shard", "block", "stretch", "place", "owner", "several", "length", "content"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+            if len(at := np.flatnonzero(shared & ~crowded)):
+                first, owner, several = _first_documents(block.names[at], block.ids[block.text[at]])
+                order = np.argsort(block.places[at[first]], kind="stable")
+                at, owner, several = at[first][order], owner[order], several[order]
+                lengths = block.ends[at] - block.starts[at]
+                for shard, part in _by_shard(block.places[at]):
+                    content = block.data[_spans(block.starts[at[part]], lengths[part])]
+                    arrays = at[part].astype("<i4"), block.places[at[part]], owner[part], several[part], lengths[part].astype("<i4")
+                    out.append((shard, row["block"], *(a.tobytes() for a in arrays), zstandard.compress(content.tobytes())))
+            if crowded.any():
+                starts, ids = block.strings(np.flatnonzero(crowded))
+                names = block.hashes(starts)
+                first, owner, several = _first_documents(names, ids)
+                starts, names = starts[first].astype("<i4"), names[first]
+                shard = (w.mixed(names) % np.uint64(shards)).astype(np.int64)
+                order = np.argsort(shard, kind="stable")
+                for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+                    arrays = (a[part].tobytes() for a in (starts, names, owner, several))
+                    out.append((shards + int(shard[part[0]]), row["block"], *arrays, None, None))
+            if out:
+                kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 6]
+                names = ["shard", "block", "stretch", "place", "owner", "several", "length", "content"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
     return run
 
@@ -279,10 +341,27 @@ def _owners(content: np.ndarray, lengths: np.ndarray, owners: np.ndarray, size:
     return runs
 
 
-def _owned(size: int):
-    """For the stretches of a shard: which document owns each of their strings of ``size`` bytes."""
-
-    def run(told: pa.Table) -> pa.Table:
+def _alone_owned(told: pa.Table) -> pa.Table:
+    """For strings that were told alone: which document owns each."""
+    (at, counts), (name, _), (owner, _), (several, _) = (
+        _joined(told.column(c), k) for c, k in (("stretch", "<i4"), ("place", "<u8"), ("owner", "<i8"), ("several", bool))
+    )
+    _, of = np.unique(name, return_inverse=True)
+    least = np.full(len(name), np.iinfo(np.int64).max)
+    np.minimum.at(least, of, owner)
+    strings = np.empty(len(at), STRING)
+    strings["at"], strings["owner"] = at, least[of]
+    useful = (strings["owner"] < owner) | several
+    parts = [p[u].tobytes() for p, u in zip(*(np.split(x, np.cumsum(counts)[:-1]) for x in (strings, useful)))]
+    return pa.table({"block": told.column("block"), "runs": pa.nulls(len(parts), pa.binary()), "strings": pa.array(parts, pa.binary())})
+
+
+def _owned(size: int, shards: int):
+    """For what a shard was told: which document owns each string of ``size`` bytes."""
+
+    def run(key: tuple[pa.Scalar, ...], told: pa.Table) -> pa.Table:
+        if key[0].as_py() >= shards:
+            return _alone_owned(told)
         (stretch, counts), (place, _), (owner, _), (several, _), (length, _) = (
             _joined(told.column(c), k) for c, k in (("stretch", "<i4"), ("place", "<u8"), ("owner", "<i8"), ("several", bool), ("length", "<i4"))
         )
@@ -321,7 +400,8 @@ def _owned(size: int):
         useful = (runs["owner"] < owner[member]) | several[member]
         block = np.repeat(np.arange(len(counts)), counts)[member[useful]]
         parts = np.split(runs[useful], np.searchsorted(block, np.arange(1, len(counts))))
-        return pa.table({"block": told.column("block"), "runs": pa.array([p.tobytes() for p in parts], pa.binary())})
+        found = pa.array([p.tobytes() for p in parts], pa.binary())
+        return pa.table({"block": told.column("block"), "runs": found, "strings": pa.nulls(len(parts), pa.binary())})
 
     return run
 
@@ -343,6 +423,10 @@ def _applied(size: int, shards: int):
             change = np.zeros(len(block.data) + 1, np.int64)
             np.add.at(change, block.starts[at] + runs["begin"], 1)
             np.add.at(change, block.starts[at] + runs["end"], -1)
+            if len(strings := np.frombuffer(b"".join(row["strings"] or ()), STRING)):
+                repeats = block.repeats(strings)
+                np.add.at(change, repeats, 1)
+                np.add.at(change, repeats + size, -1)
             gone = np.cumsum(change[:-1]) > 0
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -360,6 +444,19 @@ def _applied(size: int, shards: int):
     return run
 
 
+def _sent(blocks: DataFrame, size: int, shards: int) -> DataFrame:
+    """What the blocks tell each shard, once they know which anchors other texts have."""
+    asked = blocks.mapInArrow(_asked(size, shards), "shard int, block long, keys binary, several binary, different binary")
+    # The stretches around one anchor are sorted together, so no more than fit a portion.
+    most = SORTED_SYMBOLS // (2 * size - ANCHOR)
+    answers = asked.groupBy("shard").applyInArrow(_shared(most), "shard int, block long, shared binary, crowded binary")
+    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "shared", "crowded"))).alias("answers"))
+    return blocks.join(answers, "block").mapInArrow(
+        _told(size, shards),
+        "shard int, block long, stretch binary, place binary, owner binary, several binary, length binary, content binary",
+    )
+
+
 def without_repeated_strings(docs: DataFrame, *, size: int = 50) -> DataFrame:
     """Cut from ``docs`` (``doc_id``, ``text``) every string of ``size`` bytes that an earlier document has.
 
@@ -377,15 +474,8 @@ def without_repeated_strings(docs: DataFrame, *, size: int = 50) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     blocks = docs.mapInArrow(_blocks, "ids binary, bounds binary, data binary")
     blocks = cut(blocks.withColumn("block", F.monotonically_increasing_id()))
-    asked = blocks.mapInArrow(_asked(size, shards), "shard int, block long, keys binary, several binary")
-    answers = asked.groupBy("shard").applyInArrow(_shared, "shard int, block long, shared binary")
-    answers = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "shared"))).getField("shared").alias("answers"))
-    told = blocks.join(answers, "block").mapInArrow(
-        _told(size, shards),
-        "shard int, block long, stretch binary, place binary, owner binary, several binary, length binary, content binary",
-    )
-    runs = told.groupBy("shard").applyInArrow(_owned(size), "block long, runs binary")
-    runs = runs.groupBy("block").agg(F.collect_list("runs").alias("runs"))
+    runs = _sent(blocks, size, shards).groupBy("shard").applyInArrow(_owned(size, shards), "block long, runs binary, strings binary")
+    runs = runs.groupBy("block").agg(F.collect_list("runs").alias("runs"), F.collect_list("strings").alias("strings"))
     return blocks.join(runs, "block", "left").mapInArrow(
         _applied(size, shards), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import extraction, fingerprints, language, near_duplicates, packing, phrases, suffixes
 
@@ -71,6 +72,21 @@ def test_repeated_strings_match_brute_force(docs, texts, size):
         assert r["n_spans"] == sum(g and not before for g, before in zip(mine, [False, *mine]))
 
 
+def test_a_phrase_in_many_surroundings_is_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "SORTED_SYMBOLS", 1 << 13)
+    draw = random.Random(9)
+    phrase, ends = "a short phrase that many texts have ", ["".join(draw.choices("abcdefgh ", k=40)) for _ in range(40)]
+    texts = {i: "".join(draw.choices("abcdefgh ", k=60)) + phrase + draw.choice(ends) for i in range(1500)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    blocks = docs.mapInArrow(suffixes._blocks, "ids binary, bounds binary, data binary").withColumn("block", F.monotonically_increasing_id()).cache()
+    told = suffixes._sent(blocks, 50, 8).groupBy("shard").agg(F.sum(F.octet_length("owner")).alias("n")).collect()
+    assert max(r["n"] for r in told) < 0.3 * sum(r["n"] for r in told)
+    gone = _gone({i: list(t.encode()) for i, t in texts.items()}, 50)
+    got = {r["doc_id"]: bytes(r["kept"]).decode() for r in suffixes.without_repeated_strings(docs).collect()}
+    assert got == {i: "".join(x for x, g in zip(t, gone[i]) if not g) for i, t in texts.items()}
+    assert sum(map(sum, gone.values())) > 10_000
+
+
 def test_rows_with_one_id_keep_strings_that_they_share(spark):
     text = "".join(random.Random(7).choices("abcdefgh ", k=200))
     rows = [(1, text), (1, text), (2, text)]
