@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from footfall.llm.words import words
 
 # Comments, elements whose content isn't shown as text, tags, and declarations.
+# An option may lack its end tag, and an svg that closes itself is empty.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|template|noscript|textarea|select|option|button|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<option\b[^>]*+>.*?(?:</option\s*>|(?=<(?:option|optgroup|hr)\b|</(?:optgroup|datalist|select)\b)|\Z)"
+    r"|<(script|style|title|template|noscript|textarea|select|button|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,

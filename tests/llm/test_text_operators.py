@@ -198,6 +198,12 @@ def test_main_text_of_pages(spark):
     assert got[90] == got[91] == got[93] == ""
 
 
+def test_options_without_end_tag_and_empty_icons_hide_nothing_else():
+    search = '<form><input list="towns"><datalist id="towns"><option value="a">Aa<option>Bb</datalist><svg class="icon" /></form>'
+    more = "<svg><path d='M0 0'/></svg><select><option>Cc<optgroup><option>Dd</select>"
+    assert extraction.blocks(PAGE.replace("<div class=\"content\">", f"{search}{more}<div class=\"content\">")) == extraction.blocks(PAGE)
+
+
 def test_labeller_on_layouts_it_has_not_seen():
     labeller = extraction.learned_labeller([" ".join(WORDS * 5)])
     pages, labels = extraction.laid_out_pages([" ".join(WORDS[::-1] * 4)], 100, seed=77)
