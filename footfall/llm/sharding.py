@@ -1,21 +1,25 @@
 """Sharding by balanced label propagation.
 
-Documents start in a hashed shard.  In each round every linked document wishes
-to go where most of its neighbours are, and each shard takes in as many as its
-quota leaves room for.  At the end, documents without links fill every shard to
+Linked documents start in the hashed shard of their first link.  In each round
+every one wishes to go where most of its neighbours are, and each shard takes in as
+many as its quota leaves room for.  Then whole groups move out of shards that are too
+full, large ones choosing first, and documents without links fill every shard to
 exactly its share, so row counts differ by one at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from footfall.llm.lineage import cut
 from footfall.llm.ranks import hash_lot, running_total
 
 # Lots in which a shard accepts wishes: the table of lots has at most shards x this many rows.
 WISH_LOTS = 1024
+# Groups of more than this part of a shard are placed one by one: at most shards x this many.
+LARGE_PART = 64
 
 
 def _by_shard(df: DataFrame, shards: int) -> list[int]:
@@ -28,10 +32,75 @@ def _at(values: list, index: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, values)), index + 1)
 
 
-def _wishes(links: DataFrame, placed: DataFrame) -> DataFrame:
-    """For each document the shard that holds most of the neighbours it has through one of its links."""
+def _allotted(groups: list[Row], room: list[int]) -> list[tuple]:
+    """Where groups go, large ones first: rows of ``shard``, ``__link``, first and end rank, and new shard.
+
+    A group stays if its shard has room, or else goes where it fits most tightly.
+    Only one that fits nowhere is split, filling the emptiest shards.  Takes from ``room``.
+    """
+    out = []
+    for group in sorted(groups, key=lambda g: (-g["n"], g["__link"], g["shard"])):
+        done, n = 0, group["n"]
+        while done < n:
+            fits = [s for s, free in enumerate(room) if free >= n - done]
+            to = group["shard"] if group["shard"] in fits else min(fits, key=room.__getitem__) if fits else room.index(max(room))
+            taken = min(n - done, room[to])
+            out.append((group["shard"], group["__link"], done, done + taken, to))
+            room[to] -= taken
+            done += taken
+    return out
+
+
+def _filling(rank: Column, room: list[int]) -> Column:
+    """The shard that takes the row of this rank, if rows in a row fill up the room of each."""
+    return sum((rank >= F.lit(sum(room[: s + 1]))).cast("int") for s in range(len(room)))
+
+
+def _in_shares(rows: DataFrame, room: list[int]) -> DataFrame:
+    """Move groups (rows with one ``__link`` and ``shard``) so that no shard has more than its ``room``; takes from it."""
+    key, shards = ["shard", "__link"], len(room)
+    groups = cut(rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")))
+    large = F.col("n") > sum(room) // (shards * LARGE_PART)
+    pieces = _allotted(groups.where(large).collect(), room)
+
+    order = [F.col("__order"), F.col("__link")]
+    small = groups.where(~large).withColumn("__order", F.xxhash64("__link"))
+    small = cut(small.withColumn("__lot", hash_lot(F.col("__order"))))
+    ranked = running_total(small, ["shard"], "__lot", order, F.col("n"), "__before")
+    stays = F.col("__before") + F.col("n") <= _at(room, F.col("shard"))
+    small = cut(ranked.withColumn("to", F.when(stays, F.col("shard"))).drop("__before"))
+    stay = small.where("to IS NOT NULL")
+    held = {r["to"]: r["n"] for r in stay.groupBy("to").agg(F.sum("n").alias("n")).collect()}
+    room[:] = [free - held.get(s, 0) for s, free in enumerate(room)]
+
+    leaving = small.where("to IS NULL").withColumn("__lot", hash_lot(F.col("__order")))
+    leaving = running_total(leaving, [], "__lot", order, F.col("n"), "__before")
+    to = _filling(F.col("__before"), room)
+    whole = to == _filling(F.col("__before") + F.col("n") - 1, room)
+    leaving = cut(leaving.withColumn("to", F.when(whole, to)))
+    held = {r["to"]: r["n"] for r in leaving.where("to IS NOT NULL").groupBy("to").agg(F.sum("n").alias("n")).collect()}
+    room[:] = [free - held.get(s, 0) for s, free in enumerate(room)]
+    # What is left lies across the border of two shards, so these are fewer than the shards.
+    pieces += _allotted(leaving.where("to IS NULL").collect(), room)
+
+    link = groups.schema["__link"].dataType
+    kind = StructType([StructField("shard", IntegerType()), StructField("__link", link), *(StructField(c, LongType()) for c in ("begin", "end", "to"))])
+    placed = F.broadcast(rows.sparkSession.createDataFrame(pieces, kind))
+    single = cut(rows.join(F.broadcast(placed.select(*key).distinct()), key, "left_semi").withColumn("__lot", hash_lot(F.xxhash64("id", F.lit(2)))))
+    single = running_total(single, key, "__lot", [F.col("id")], F.lit(1), "__rank")
+    single = single.join(placed, key).where("__rank >= begin AND __rank < end").drop("__rank", "begin", "end")
+    moved = stay.select(*key, "to").unionByName(leaving.where("to IS NOT NULL").select(*key, "to"))
+    every = rows.join(F.broadcast(placed.select(*key).distinct()), key, "left_anti").join(moved, key).unionByName(single)
+    return every.withColumn("shard", F.col("to").cast("int")).drop("to")
+
+
+def _wishes(links: DataFrame, placed: DataFrame, room: list[float], step: int) -> DataFrame:
+    """For each document the shard that holds most of the neighbours it has through one of its links.
+
+    Of several, one with room is preferred, and another one in each round.
+    """
     votes = links.join(placed, "id").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
-    strength = F.struct("n", F.xxhash64("link", "shard"))
+    strength = F.struct("n", _at(room, F.col("shard")) >= 1, F.xxhash64("link", "shard", F.lit(step)))
     favourite = votes.groupBy("link").agg(F.max_by("shard", strength).alias("target"), F.max("n").alias("n"))
     return links.join(favourite, "link").groupBy("id").agg(
         F.max_by(F.struct("target", "link"), F.struct("n", F.xxhash64("link"))).alias("wish")
@@ -45,7 +114,7 @@ def _propagate(placed: DataFrame, links: DataFrame, quota: float, shards: int, s
     """
     room = [max(0.0, quota - n) for n in _by_shard(placed, shards)]
     lot = F.pmod(F.xxhash64(F.col("wish.link"), F.lit(step)), F.lit(WISH_LOTS))
-    wished = placed.join(_wishes(links, placed), "id", "left").select(
+    wished = placed.join(_wishes(links, placed, room, step), "id", "left").select(
         "id", "shard", F.when(F.col("wish.target") != F.col("shard"), F.col("wish.target")).alias("target"), lot.alias("lot")
     )
     wished = cut(wished)
@@ -71,8 +140,8 @@ def balanced_shards(
 
     Row counts of shards differ by one at most, whatever the links.  During
     propagation a shard may hold ``slack`` more than its share; what is over goes
-    out at the end, link by link.  A group of neighbours larger than a shard is
-    spread over several.  Rows that repeat an ``id`` or have none are placed like
+    out at the end, group by group.  A group of neighbours larger than a shard fills
+    whole ones, and others are split only where no shard has room for them.  Rows that repeat an ``id`` or have none are placed like
     any other.  Links with a NULL in either column, or with one document, count
     for nothing.  ``items`` and ``links`` are read several times, so cut their lineage first.
     """
@@ -80,7 +149,7 @@ def balanced_shards(
     share = [whole // shards + (s < whole % shards) for s in range(shards)]
     shared = links.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND link IS NOT NULL").select("link")
     links = cut(links.where("id IS NOT NULL").join(shared, "link").select("id", "link"))
-    start = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard")
+    start = F.pmod(F.xxhash64("first_link"), F.lit(shards)).cast("int").alias("shard")
     placed = cut(links.groupBy("id").agg(F.min("link").alias("first_link")).select("id", start))
     for step in range(rounds):
         moved = _propagate(placed, links, whole / shards * (1 + slack), shards, step)
@@ -89,24 +158,14 @@ def balanced_shards(
         placed = moved
 
     home = links.groupBy("id").agg(F.min("link").alias("__link")).join(placed, "id")
-    rows = items.join(home, "id", "left").withColumn("__order", F.xxhash64("__link"))
-    rows = cut(rows.withColumn("__lot", hash_lot(F.col("__order"))))
-    held = _by_shard(rows, shards)
-    if any(n > most for n, most in zip(held, share)):
-        kept = running_total(rows.where("shard IS NOT NULL"), ["shard"], "__lot", [F.col("__order"), F.col("id")], F.lit(1), "__rank")
-        stays = F.col("__rank") < _at(share, F.col("shard"))
-        kept = kept.withColumn("shard", F.when(stays, F.col("shard"))).withColumn("__lot", hash_lot(F.col("__order"))).drop("__rank")
-        rows = cut(kept.unionByName(rows.where("shard IS NULL")))
-        held = [min(n, most) for n, most in zip(held, share)]
-
-    # Rows without a shard, in a row, fill up what each shard lacks.
-    ends = [sum(share[: s + 1]) - sum(held[: s + 1]) for s in range(shards)]
-    order = F.when(F.col("__link").isNull(), F.xxhash64("id", F.lit(1))).otherwise(F.col("__order"))
-    spare = cut(rows.where("shard IS NULL").withColumn("__order", order).withColumn("__lot", hash_lot(F.col("__order"))))
+    rows = cut(items.join(home, "id", "left"))
+    room = list(share)
+    linked = _in_shares(rows.where("shard IS NOT NULL"), room).select(*items.columns, "shard")
+    # Rows without links, in a row, fill up what each shard lacks.
+    spare = rows.where("shard IS NULL").withColumn("__order", F.xxhash64("id", F.lit(1)))
+    spare = cut(spare.withColumn("__lot", hash_lot(F.col("__order"))))
     spare = running_total(spare, [], "__lot", [F.col("__order"), F.col("id")], F.lit(1), "__rank")
-    filled = sum((F.col("__rank") >= F.lit(end)).cast("int") for end in ends)
-    spare = spare.withColumn("shard", filled).select(*items.columns, "shard")
-    every = rows.where("shard IS NOT NULL").select(*items.columns, "shard").unionByName(spare)
+    every = linked.unionByName(spare.withColumn("shard", _filling(F.col("__rank"), room)).select(*items.columns, "shard"))
     every = cut(every.withColumn("__order", F.xxhash64("id")).withColumn("__lot", hash_lot(F.col("__order"))))
     return running_total(every, ["shard"], "__lot", [F.col("__order"), F.col("id")], F.lit(1), "slot").drop("__order")
 

@@ -38,6 +38,17 @@ def test_shards_are_even_and_keep_groups(spark, copies):
         assert sorted(r["slot"] for r in got if r["shard"] == s) == list(range(n))
 
 
+def test_small_groups_stay_whole_beside_one_larger_than_a_shard(spark):
+    rows = [(i, "everywhere" if i < 1600 else f"text {i // 4}" if i < 4000 else f"single {i}") for i in range(4800)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    homes = {}
+    for r in got:
+        homes.setdefault(rows[r["doc_id"]][1], set()).add(r["shard"])
+    assert len(homes.pop("everywhere")) == 6
+    assert all(len(shards) == 1 for shards in homes.values())
+    assert set(Counter(r["shard"] for r in got).values()) == {300}
+
+
 def test_linked_documents_move_together(spark):
     items = spark.range(1600).select("id", F.lit(1).alias("weight"))
     links = spark.range(480).select("id", F.floor(F.col("id") / 4).alias("link"))
