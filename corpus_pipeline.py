@@ -23,7 +23,12 @@ BUDGET_SHARE = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and name the language of those that lack it."""
+    """Drop documents without a recognisable language, and name the language of those that lack it.
+
+    If no text has a language to learn from, all documents with letters stay, without one.
+    """
+    if docs.where("lang IS NOT NULL AND length(text) > 0").isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify(docs).where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred")
     kept = docs.join(found, "doc_id")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from footfall.llm import extraction, fingerprints, language, near_duplicates, packing, phrases, suffixes
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard int"
@@ -183,6 +184,12 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "12 %%", None), (3, None, "en"), (4, "Ж", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [rows[0], rows[3]]
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href=x>Home</a></li></ul></nav>
 <div class="content"><h1>The   day</h1><p>It rained &amp; rained on the town, and people stayed at home.<p>Then it
 stopped &lt;at last&gt; and everybody went out again.</div><div class="comments"><div class="comment"><p>Thanks for this!</p></div></div>
