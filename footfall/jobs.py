@@ -10,12 +10,12 @@ as written.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.plans import activity as A
+from footfall.plans import activity_snapshots as AS
 from footfall.plans import approx as AP
 from footfall.plans import audit as AU
 from footfall.plans import engagement as E
@@ -27,7 +27,7 @@ from footfall.plans import scans as S
 from footfall.plans import snapshots as SN
 from footfall.plans import summaries as SM
 from footfall.operators.core import materialize
-from footfall.schemas import CORE_TABLES, OPTIONAL_TABLES
+from footfall.schemas import CORE_TABLES
 from footfall.settings import DEFAULT_AS_OF, DEFAULT_END_DATE
 from footfall.sources import SourceTables, TableTarget, default_target, replace_partitions, replace_table
 from footfall.streaming import scans as ST
@@ -53,6 +53,18 @@ def _publish(spark: SparkSession, df: DataFrame, target: TableTarget | None, nam
     return target.read(spark)
 
 
+def _publish_snapshots(spark: SparkSession, df: DataFrame, target: TableTarget | None, name: str,
+                       dates: list[dt.date]) -> DataFrame:
+    """Write ``df`` partitioned by ``snapshotDate`` and return the written rows of ``dates``."""
+    target = target or default_target(spark, name)
+    replace_partitions(df, target, "snapshotDate", dates)
+    written = target.read(spark)
+    return written.where(F.col("snapshotDate").isin(*dates)).select(
+        F.col("snapshotDate").cast("date").alias("snapshotDate"),
+        *[c for c in written.columns if c != "snapshotDate"],
+    )
+
+
 # -- the activity table -------------------------------------------------------------
 
 def customer_activity(
@@ -62,18 +74,20 @@ def customer_activity(
     end_date: dt.date = DEFAULT_END_DATE,
     as_of: dt.date = DEFAULT_AS_OF,
     strict: bool = True,
-    optional_logs: Sequence[str] = (),
     target: TableTarget | None = None,
 ) -> DataFrame:
     """Build the activity table and replace ``customerActivity`` with it.
 
-    The table has a fixed set of columns.  Name tables of ``OPTIONAL_TABLES``
-    (rewards, spin wheel, transfers, news feed) in ``optional_logs`` to add the
-    columns of their features.
+    The features of rewards, the spin wheel, transfers and the news feed are left
+    out only if the landing lacks their logs.
     """
     src = _src(spark, tables_dir)
-    tables = {n: src[n] for n in CORE_TABLES}
-    tables.update({n: src[n] if n in optional_logs else None for n in OPTIONAL_TABLES})
+    tables = {n: src[n] for n in CORE_TABLES} | {n: src.get(n) for n in ("reward_transactions", "rewards", "spin_wheel_transactions")}
+    engagement = src.get("engagement_log")
+    if engagement is not None:
+        tables["transfer_delights"] = E.logged_as(engagement, "transfer_delights")
+        feed = E.logged_as(engagement, "news_feed_activity")
+        tables["news_feed_activity"] = feed.withColumnRenamed("customerId", "userId")
     result = A.customer_activity(tables, end_date=end_date, as_of=as_of, strict=strict)
     return _publish(spark, result, target, "customerActivity")
 
@@ -358,14 +372,52 @@ def scan_outcome_snapshots(
     """
     dates = snapshot_dates or H.month_ends(SNAPSHOT_FIRST, SNAPSHOT_LAST)
     clean, _ = _clean(_src(spark, tables_dir), max(dates))
-    result = H.scan_outcome_snapshots(clean, dates)
-    target = target or default_target(spark, "scanOutcomeSnapshots")
-    replace_partitions(result, target, "snapshotDate", dates)
-    written = target.read(spark)
-    return written.where(F.col("snapshotDate").isin(*dates)).select(
-        F.col("snapshotDate").cast("date").alias("snapshotDate"),
-        *[c for c in written.columns if c != "snapshotDate"],
-    )
+    return _publish_snapshots(spark, H.scan_outcome_snapshots(clean, dates), target, "scanOutcomeSnapshots", dates)
+
+
+SNAPSHOT_TABLES = (
+    "customer_user", "customer_scans", "retailers", "categories", "customer_fcm", "coupon_transactions", "coupon",
+    "reward_transactions", "rewards", "scratch_card_transactions", "spin_wheel_transactions", "engagement_log",
+)
+
+
+def activity_snapshots(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    snapshot_dates: list[dt.date] | None = None,
+    strict: bool = True,
+    target: TableTarget | None = None,
+) -> DataFrame:
+    """The whole activity table as of every month end, written partitioned by ``snapshotDate``.
+
+    Rerunning with a subset of ``snapshot_dates`` rewrites only those partitions.
+    """
+    dates = snapshot_dates or H.month_ends(SNAPSHOT_FIRST, SNAPSHOT_LAST)
+    result = AS.activity_snapshots(_src(spark, tables_dir).load(SNAPSHOT_TABLES), dates, strict=strict)
+    return _publish_snapshots(spark, result, target, "activitySnapshots", dates)
+
+
+def activity_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    old_date: dt.date = DEFAULT_END_DATE - dt.timedelta(days=7),
+    new_date: dt.date = DEFAULT_END_DATE,
+    target: TableTarget | None = None,
+) -> DataFrame:
+    """Bring the weekly activity table ``currentActivity`` to ``new_date``; return whose rows changed since ``old_date``.
+
+    Both states come from one pass over the logs, so the list is right even if
+    the published table was older or missing.
+    """
+    src = _src(spark, tables_dir).load(SNAPSHOT_TABLES)
+    states = materialize(AS.activity_snapshots(src, [old_date, new_date]))
+
+    def as_of(date: dt.date) -> DataFrame:
+        return states.where(F.col("snapshotDate") == F.lit(date)).drop("snapshotDate")
+
+    return AS.activity_changes(as_of(old_date), _publish(spark, as_of(new_date), target, "currentActivity"))
 
 
 def customer_churn_labels(spark: SparkSession, tables_dir: str, *, label_end: dt.date = SNAPSHOT_LAST,

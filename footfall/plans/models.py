@@ -137,12 +137,20 @@ def fit_rejection_model(examples: DataFrame, *, max_iter: int = 50, reg: float =
 
 
 def score_scans(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Every example with its rejection probability and the 0/1 decision at probability 0.5."""
-    scored = model.transform(examples)
-    p = vector_to_array(F.col("probability"))[1]
+    """Every example with its rejection probability and the 0/1 decision at probability 0.5.
+
+    The fitted weights are written into a column expression, so scoring needs no
+    model object on the executors.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    margin = F.lit(float(regression.intercept))
+    for name, weight, mean, std in zip(REJECTION_FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if std > 0:
+            margin = margin + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / std))
+    scored = examples.withColumn("rejectProbability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
     return scored.select(
-        "id", K, "retailerId", "Date", "label", "split",
-        p.alias("rejectProbability"), F.col("prediction").cast("int").alias("predictedReject"),
+        "id", K, "retailerId", "Date", "label", "split", "rejectProbability",
+        (F.col("rejectProbability") > 0.5).cast("int").alias("predictedReject"),
     )
 
 

@@ -18,10 +18,30 @@ coupon_block AS (
     FROM coupon_transactions t JOIN coupon c ON c.id = t.couponId AND c.categorization = 1
     WHERE CAST(t.createdAt AS DATE) <= DATE '$end_date' GROUP BY t.customerId
 ),
+reward_block AS (
+    SELECT t.customerId, count(t.id) AS rewardUnlockCount,
+           nullif(count(*) FILTER (WHERE t.rewardRedeemDateTime IS NOT NULL), 0) AS rewardUsedCount,
+           nullif(count(*) FILTER (WHERE t.rewardRedeemDateTime IS NULL AND c.endDate <= DATE '$as_of'), 0)
+               AS rewardExpired
+    FROM reward_transactions t JOIN rewards c ON c.id = t.rewardId AND c.categorization = 1
+    WHERE CAST(t.createdAt AS DATE) <= DATE '$end_date' GROUP BY t.customerId
+),
 scratch_block AS (
     SELECT customerId, count(id) AS scardUsed FROM scratch_card_transactions
     WHERE CAST(createdAt AS DATE) <= DATE '$end_date' GROUP BY customerId
 ),
+wheel_block AS (
+    SELECT customerId, count(id) AS swheelUsed FROM spin_wheel_transactions
+    WHERE CAST(createdAt AS DATE) <= DATE '$end_date' GROUP BY customerId
+),
+transfer_block AS (
+    SELECT customerId, count(id) AS delightTransfer FROM engagement_log
+    WHERE source = 'transfer_delights' AND customerId IS NOT NULL GROUP BY customerId
+),
+feed_block AS (
+    SELECT customerId, count(id) AS newsFeedInteraction FROM engagement_log
+    WHERE source = 'news_feed_activity' AND customerId IS NOT NULL GROUP BY customerId
+),
 scanwin_block AS (
     SELECT customerId, count(*) AS scanwinParticipation, CAST(sum(isAwarded) AS BIGINT) AS scanwinCompletion
     FROM scan_win_transactions WHERE customerId IS NOT NULL GROUP BY customerId
@@ -46,13 +66,18 @@ SELECT p.*,
        s.preferredCategory3, s.preferredretailer1, s.preferredretailer2, s.preferredretailer3,
        d.Number_devices, d.uninstallCount, d.isMultiSource,
        c.couponUnlockCount, c.couponUsedCount, c.couponExpired,
-       g.scardUsed, w.scanwinParticipation, w.scanwinCompletion, k.notificationClicked,
-       m.gemsUsed, r.usersReferred
+       e.rewardUnlockCount, e.rewardUsedCount, e.rewardExpired, g.scardUsed, h.swheelUsed,
+       w.scanwinParticipation, w.scanwinCompletion, k.notificationClicked,
+       t.delightTransfer, f.newsFeedInteraction, m.gemsUsed, r.usersReferred
 FROM profile p
 LEFT JOIN scan_block s USING (customerId)
 LEFT JOIN device_block d USING (customerId)
 LEFT JOIN coupon_block c USING (customerId)
+LEFT JOIN reward_block e USING (customerId)
 LEFT JOIN scratch_block g USING (customerId)
+LEFT JOIN wheel_block h USING (customerId)
+LEFT JOIN transfer_block t USING (customerId)
+LEFT JOIN feed_block f USING (customerId)
 LEFT JOIN scanwin_block w USING (customerId)
 LEFT JOIN click_block k USING (customerId)
 LEFT JOIN gem_block m USING (customerId)
@@ -60,3 +85,4 @@ LEFT JOIN referral_block r USING (customerId)
 WHERE s.customerId IS NOT NULL OR d.customerId IS NOT NULL OR c.customerId IS NOT NULL
    OR g.customerId IS NOT NULL OR w.customerId IS NOT NULL OR k.customerId IS NOT NULL
    OR m.customerId IS NOT NULL OR r.customerId IS NOT NULL
+   OR e.customerId IS NOT NULL OR h.customerId IS NOT NULL OR t.customerId IS NOT NULL OR f.customerId IS NOT NULL

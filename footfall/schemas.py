@@ -110,15 +110,6 @@ CORE_TABLES: tuple[str, ...] = (
     "customer_points_transactions",
 )
 
-# Optional logs: reward funnel, spin wheel, delight transfers and news feed.
-OPTIONAL_TABLES: tuple[str, ...] = (
-    "rewards",
-    "reward_transactions",
-    "spin_wheel_transactions",
-    "transfer_delights",
-    "news_feed_activity",
-)
-
 # Table names in the app's own database, for JDBC sources.
 APP_TABLE_NAMES: dict[str, str] = {
     "categories": "categories",

@@ -3,15 +3,18 @@
 ``replace_table`` swaps a whole output table for a new result; ``replace_partitions``
 rewrites only the partitions present in the result.  Both write through Spark's
 own writers, so every executor writes its part in parallel and no rows pass
-through the driver.
+through the driver.  Neither touches the rows that a table has before all new
+ones are written, so a job that fails halfway leaves the old table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting that names the folder job outputs go to; Spark's warehouse
@@ -54,8 +57,41 @@ def default_target(spark: SparkSession, name: str) -> TableTarget:
     return TableTarget(path=f"{output_root(spark)}/{name}")
 
 
+def standby_path(target: TableTarget) -> str:
+    """Where the rows that ``replace_table`` last replaced stay until it runs again."""
+    return f"{target.path.rstrip('/')}.standby"
+
+
+def _swap(spark: SparkSession, path: str, standby: str) -> None:
+    """Exchange the names of two folders; without a folder at ``path``, ``standby`` takes that name."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def rename(old: str, new: str) -> None:
+        if not files.rename(folder(old), folder(new)):
+            raise OSError(f"could not rename {old} to {new}")
+
+    if not files.exists(folder(path)):
+        rename(standby, path)
+        return
+    aside = f"{path}.{uuid.uuid4().hex}"
+    rename(path, aside)
+    try:
+        rename(standby, path)
+    except Exception:
+        rename(aside, path)
+        raise
+    rename(aside, standby)
+
+
 def replace_table(df: DataFrame, target: TableTarget) -> None:
-    """Replace the whole content of ``target`` with ``df`` (not merged)."""
+    """Replace the whole content of ``target`` with ``df`` (not merged).
+
+    The new rows are written to a folder of their own beside the table, which
+    then takes the table's name.  If the write fails, the table keeps its rows.
+    The replaced rows stay in ``standby_path`` until the next replacement, so
+    ``df`` may read the table it replaces.
+    """
     if target.jdbc_url:
         writer = df.write.format("jdbc").mode("overwrite").option("url", target.jdbc_url).option(
             "dbtable", target.jdbc_table
@@ -64,26 +100,35 @@ def replace_table(df: DataFrame, target: TableTarget) -> None:
             writer = writer.option(k, v)
         writer.save()
         return
-    df.write.mode("overwrite").format(target.fmt).save(target.path)
+    df.write.mode("overwrite").format(target.fmt).save(standby_path(target))
+    _swap(df.sparkSession, target.path.rstrip("/"), standby_path(target))
+
+
+def _files_of(spark: SparkSession, target: TableTarget, partition: str) -> set[str]:
+    """The data files in one partition folder of ``target``; none if there is no such folder."""
+    try:
+        return set(spark.read.format(target.fmt).load(f"{target.path}/{partition}").inputFiles())
+    except AnalysisException:
+        return set()
 
 
 def replace_partitions(df: DataFrame, target: TableTarget, partition_by: str, values: Sequence[object]) -> None:
     """Rewrite the partitions ``values`` of ``target`` and no others.
 
     A partition that ``df`` has no rows for is left empty: Spark's dynamic
-    overwrite would keep its old rows, so an empty result is written over it.
+    overwrite keeps its old files, so an empty result is written over them.
     """
-    seen = Observation()
-    counts = [F.count_if(F.col(partition_by) == F.lit(v)).alias(f"n{i}") for i, v in enumerate(values)]
+    folders = [f"{partition_by}={value}" for value in values]
+    before = {f: _files_of(df.sparkSession, target, f) for f in folders}
     (
-        df.observe(seen, *counts)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .format(target.fmt)
         .save(target.path)
     )
     nothing = df.where(F.lit(False)).drop(partition_by)
-    for i, value in enumerate(values):
-        if not seen.get[f"n{i}"]:
-            nothing.write.mode("overwrite").format(target.fmt).save(f"{target.path}/{partition_by}={value}")
+    for f in folders:
+        after = _files_of(df.sparkSession, target, f)
+        if not after or after & before[f]:
+            nothing.write.mode("overwrite").format(target.fmt).save(f"{target.path}/{f}")
