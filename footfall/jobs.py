@@ -16,16 +16,19 @@ from pyspark.sql import functions as F
 
 from footfall.plans import activity as A
 from footfall.plans import activity_snapshots as AS
+from footfall.plans import affinity as AF
 from footfall.plans import approx as AP
 from footfall.plans import audit as AU
 from footfall.plans import engagement as E
 from footfall.plans import history as H
 from footfall.plans import models as MD
+from footfall.plans import receipts as RC
 from footfall.plans import retailers as R
 from footfall.plans import scan_features as SF
 from footfall.plans import scans as S
 from footfall.plans import snapshots as SN
 from footfall.plans import summaries as SM
+from footfall.plans import visit_lift as VL
 from footfall.operators.core import materialize
 from footfall.schemas import CORE_TABLES
 from footfall.settings import DEFAULT_AS_OF, DEFAULT_END_DATE
@@ -326,6 +329,22 @@ def preferred_malls(spark: SparkSession, tables_dir: str, *, end_date: dt.date =
     return SM.preferred_malls(_clean(_src(spark, tables_dir), end_date)[0])
 
 
+def reused_receipts(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """Receipts that another customer had scanned within the 30 days before."""
+    return RC.reused_receipts(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def retailer_affinity(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """How much more often than by chance customers visit two retailers on one day."""
+    return AF.retailer_affinity(_clean(_src(spark, tables_dir), end_date)[0])
+
+
+def coupon_visit_lift(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """Visits in the week after a coupon's redemptions compared with the week before."""
+    src = _src(spark, tables_dir)
+    return VL.coupon_visit_lift(_clean(src, end_date)[0], src["coupon_transactions"], src["coupon"], end_date=end_date)
+
+
 # -- per-customer history -----------------------------------------------------------------
 
 def visit_gaps(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
@@ -593,6 +612,11 @@ def scan_rejection_model(spark: SparkSession, tables_dir: str, *, end_date: dt.d
     return MD.score_scans(model, examples)
 
 
+def customer_return_scores(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """The learned chance that each customer scans again within 60 days of the cutoff."""
+    return MD.customer_return_scores(_clean(_src(spark, tables_dir), end_date)[0], end_date=end_date)
+
+
 def customer_segments(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
                       k: int = 5) -> DataFrame:
     """Cluster registered customers with kept scans into ``k`` behavioural segments."""

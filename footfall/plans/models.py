@@ -10,6 +10,8 @@
   scan by an equi-join on (key, day).  Scans are split into training and
   held-out rows by a hash of the scan id, so copies of a scan fall on the same
   side and the split does not depend on partitioning.
+* Return scores: a logistic regression that gives the chance that a customer
+  visits again within a horizon, learned at earlier dates whose horizon is over.
 * Customer segments: k-means (k-means|| start, Lloyd iterations, each one a
   distributed pass) over standardised, log-scaled scan features of every
   registered customer with a kept scan.
@@ -17,6 +19,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -122,14 +127,32 @@ def rejection_examples(clean: DataFrame) -> DataFrame:
 
 def fit_rejection_model(examples: DataFrame, *, max_iter: int = 50, reg: float = 0.01) -> PipelineModel:
     """Standardise the features and fit a logistic regression on the training rows."""
+    return _fit_logistic(examples.where(F.col("split") == F.lit("train")), REJECTION_FEATURES, max_iter=max_iter, reg=reg)
+
+
+def _probability(model: PipelineModel, features: Sequence[str]) -> Column:
+    """The chance that a fitted scaler and logistic regression give, as a column expression.
+
+    It needs no model object on the executors.
+    """
+    scaler, regression = model.stages[1], model.stages[2]
+    margin = F.lit(float(regression.intercept))
+    for name, weight, mean, std in zip(features, regression.coefficients, scaler.mean, scaler.std):
+        if std > 0:
+            margin = margin + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / std))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def _fit_logistic(train: DataFrame, features: Sequence[str], *, max_iter: int, reg: float) -> PipelineModel:
+    """Standardise ``features`` and fit a logistic regression to ``label``."""
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(REJECTION_FEATURES), outputCol="raw", handleInvalid="keep"),
+            VectorAssembler(inputCols=list(features), outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg),
         ]
     )
-    train = examples.where(F.col("split") == F.lit("train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(train)
     finally:
@@ -137,17 +160,8 @@ def fit_rejection_model(examples: DataFrame, *, max_iter: int = 50, reg: float =
 
 
 def score_scans(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    """Every example with its rejection probability and the 0/1 decision at probability 0.5.
-
-    The fitted weights are written into a column expression, so scoring needs no
-    model object on the executors.
-    """
-    scaler, regression = model.stages[1], model.stages[2]
-    margin = F.lit(float(regression.intercept))
-    for name, weight, mean, std in zip(REJECTION_FEATURES, regression.coefficients, scaler.mean, scaler.std):
-        if std > 0:
-            margin = margin + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / std))
-    scored = examples.withColumn("rejectProbability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    """Every example with its rejection probability and the 0/1 decision at probability 0.5."""
+    scored = examples.withColumn("rejectProbability", _probability(model, REJECTION_FEATURES))
     return scored.select(
         "id", K, "retailerId", "Date", "label", "split", "rejectProbability",
         (F.col("rejectProbability") > 0.5).cast("int").alias("predictedReject"),
@@ -172,6 +186,54 @@ def rejection_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+RETURN_FEATURES = ("logVisits", "logRecency", "logTenure", "visits30", "visits90", "visits365", "recencyShare", "logMeanGap")
+
+
+def return_examples(calendars: DataFrame, dates: Sequence[dt.date], horizon_days: int) -> DataFrame:
+    """Visit history of each customer as of each of ``dates`` on or after the first visit, and whether they came back.
+
+    ``calendars`` holds each customer's sorted visit ``days``: at most one entry
+    per calendar day, so a busy account stays small.
+    """
+    known = F.filter(F.array(*[F.lit(d) for d in sorted(dates)]), lambda d: d >= F.get("days", 0))
+    rows = calendars.select(K, "days", F.explode(known).alias("asOf"))
+    as_of = F.col("asOf")
+    rows = rows.withColumn("past", F.filter("days", lambda d: d <= as_of))
+    visits, last, first = F.size("past"), F.element_at("past", -1), F.element_at("past", 1)
+    recency, tenure = F.datediff(as_of, last), F.datediff(as_of, first)
+
+    def recent(n: int) -> Column:
+        return F.log1p(F.size(F.filter("past", lambda d: d > F.date_sub(as_of, n))))
+
+    came = F.exists("days", lambda d: (d > as_of) & (d <= F.date_add(as_of, horizon_days)))
+    return rows.select(
+        K, "asOf", visits.cast("bigint").alias("visitDays"), recency.alias("daysSinceLastVisit"), came.cast("double").alias("label"),
+        F.log(visits).alias("logVisits"), F.log1p(recency).alias("logRecency"), F.log1p(tenure).alias("logTenure"),
+        recent(30).alias("visits30"), recent(90).alias("visits90"), recent(365).alias("visits365"),
+        (recency / (tenure + 1)).alias("recencyShare"), F.log1p(F.datediff(last, first) / visits).alias("logMeanGap"),
+    )
+
+
+def customer_return_scores(clean: DataFrame, *, end_date: dt.date, horizon_days: int = 60, cutoffs: int = 6) -> DataFrame:
+    """The chance that each customer visits again in the ``horizon_days`` after ``end_date``.
+
+    Learned from what customers did after ``cutoffs`` earlier dates, a half
+    horizon apart, of which the last has its horizon just over at ``end_date``.
+    Visits after ``end_date`` are never read.  If no visit is old enough to learn
+    from, every chance is 0.5.
+    """
+    visits = clean.where(F.col(K).isNotNull() & (F.col("Date") <= F.lit(end_date))).select(K, "Date").distinct()
+    calendars = materialize(visits.groupBy(K).agg(F.sort_array(F.collect_list("Date")).alias("days")))
+    earlier = [end_date - dt.timedelta(days=horizon_days + i * horizon_days // 2) for i in range(cutoffs)]
+    past = return_examples(calendars, earlier, horizon_days)
+    chance = F.lit(0.5)
+    if not past.isEmpty():
+        chance = _probability(_fit_logistic(past, RETURN_FEATURES, max_iter=50, reg=0.001), RETURN_FEATURES)
+    return return_examples(calendars, [end_date], horizon_days).select(
+        K, "visitDays", "daysSinceLastVisit", chance.alias("returnProbability")
+    )
+
+
 def segment_inputs(features: DataFrame, users: DataFrame) -> DataFrame:
     """Registered customers with a kept scan and the behavioural columns clustered on."""
     registered = users.select(F.col("id").alias(K), "createdAt")
