@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import extraction, fingerprints, language, mixing, near_duplicates, neighbours, packing, phrases, sharding, suffixes
+from footfall.llm import (
+    divergence,
+    extraction,
+    fill_in_middle,
+    fingerprints,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    phrases,
+    quality,
+    sharding,
+    suffixes,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +84,19 @@ def string_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes of each document stand in strings of earlier documents, and a digest of the others."""
     found = suffixes.without_repeated_strings(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and which words set each apart."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether all quality rules let it pass."""
+    return quality.judge(_table(spark, tables_dir, "documents"))
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The form each document takes for learning to fill in the middle, with digests of the result and of what it restores to."""
+    stored = fill_in_middle.compressed(_table(spark, tables_dir, "documents"))
+    return fill_in_middle.fill_in_middle(stored).drop("output")
