@@ -28,7 +28,7 @@ UNIT = 10**9
 # Terms that one task compares at a time.
 BLOCK_TERMS = 1 << 14
 # A task passes its counts on when it has this many.
-HELD_COUNTS = 1 << 20
+HELD_COUNTS = 1 << 18
 
 _SEPARATOR = re.compile(rb"[\x00-\x40\x5B-\x60\x7B-\x7F]")
 # Lower-case letters for A to Z, white space for everything that separates terms.
@@ -47,13 +47,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     documents: dict[tuple, Counter] = defaultdict(Counter)
 
     def held() -> pa.RecordBatch:
-        rows = [(*g, t, n, documents[g][t]) for g, found in counts.items() for t, n in found.items()]
-        rows += [(*g, None, 0, 0) for g in counts]
-        kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-        columns = list(zip(*rows)) or [()] * 5
+        words, n, docs, place = [], [], [], []
+        for i, (group, found) in enumerate(counts.items()):
+            words += [*found, None]
+            n += [*found.values(), 0]
+            docs += [*map(documents[group].__getitem__, found), 0]
+            place.append(np.full(len(found) + 1, i))
+        at = pa.array(np.concatenate(place) if place else [], pa.int64())
+        groups = [pa.array([g[side] for g in counts], pa.string()).take(at) for side in (0, 1)]
         counts.clear()
         documents.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "source", "term", "n", "docs"])
+        columns = [*groups, pa.array(words, pa.binary()), pa.array(n, pa.int64()), pa.array(docs, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "n", "docs"])
 
     size = 0
     for batch in batches:
@@ -96,8 +101,11 @@ def plant(counts: np.ndarray) -> Trees:
     return Trees(nodes, children, leaves)
 
 
-def compare(trees: Trees, a: int, b: int, price) -> int:
-    """The sum of ``price`` over the leaves of trees ``a`` and ``b``; ``price`` takes arrays of leaf numbers."""
+def compare(trees: Trees, a: int, b: int, price) -> np.ndarray:
+    """The sum of ``price`` over the leaves of trees ``a`` and ``b``.
+
+    ``price`` takes arrays of leaf numbers; for several prices at once it returns a row of each.
+    """
     x, y, steps = trees.nodes[-1][a], trees.nodes[-1][b], []
     for height in range(len(trees.nodes) - 1, 0, -1):
         below = len(trees.children[height - 1])
@@ -106,8 +114,8 @@ def compare(trees: Trees, a: int, b: int, price) -> int:
         x, y = pairs // below, pairs % below
     prices = price(x, y)
     for at in reversed(steps):
-        prices = prices[at].sum(axis=1)
-    return int(prices[0])
+        prices = prices[..., at].sum(axis=-1)
+    return prices[..., 0]
 
 
 def occurring(trees: Trees, a: int) -> np.ndarray:
@@ -145,13 +153,21 @@ def _priced(top_terms: int):
         sizes = [n + vocabulary for n in (*totals.values(), sum(totals.values()))]
         shares = [np.array([1 + UNIT * (c + 1) // max(size, 1) for c in trees.leaves.tolist()], np.int64) for size in sizes]
 
+        def both_ways(a: int, b: int):
+            def price(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+                p, q = shares[a][x], shares[b][y]
+                return (p - q) ** 2 // np.stack((q, p))
+
+            return compare(trees, a, b, price)
+
         rows = []
         for source, a in place.items():
             if block == 0 or len(words):
                 for other, b in place.items():
-                    if b != a:
-                        rows.append((lang, source, "pair", other.encode(), compare(
-                            trees, a, b, lambda x, y, p=shares[a], q=shares[b]: (p[x] - q[y]) ** 2 // q[y])))
+                    if a < b:
+                        there, back = both_ways(a, b).tolist()
+                        rows.append((lang, source, "pair", other.encode(), there))
+                        rows.append((lang, other, "pair", source.encode(), back))
             at = occurring(trees, a)
             p, q = shares[a][trees.nodes[0][a, at]], shares[-1][trees.nodes[0][-1, at]]
             more = p > q
