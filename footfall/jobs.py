@@ -35,6 +35,8 @@ from footfall.settings import DEFAULT_AS_OF, DEFAULT_END_DATE
 from footfall.sources import SourceTables, TableTarget, default_target, replace_partitions, replace_table
 from footfall.streaming import scans as ST
 from footfall.streaming.changelog import StreamPaths, stream_paths
+from footfall.streaming.intervals import shopping_interval_stream
+from footfall.streaming.landings import landing_generation
 
 
 def _src(spark: SparkSession, tables_dir: str) -> SourceTables:
@@ -510,14 +512,14 @@ def _stream_source(spark: SparkSession, tables_dir: str, name: str, source_folde
     """The path to stream, and a name of its state.
 
     A landed table is one file or a folder of part files; the pattern matches
-    both.  Landed files may be replaced, which a stream wouldn't notice, so their
-    sizes and times are part of the name: a changed landing starts afresh.
+    both.  A stream resumes when files were added to the landing.  It starts afresh
+    when one that it may have read has changed, which the stream itself wouldn't notice.
     """
     if source_folder:
         return source_folder, source_folder
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{tables_dir}/{name}.parquet")
-    state = files.select(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
-    return f"{tables_dir}/[{name[0]}]{name[1:]}.parquet", f"{tables_dir}/{name}.parquet|{state}"
+    landed = f"{tables_dir}/{name}.parquet"
+    seen = stream_paths(spark, f"landed-{name}", landed).table("files")
+    return f"{tables_dir}/[{name[0]}]{name[1:]}.parquet", f"{landed}|{landing_generation(spark, landed, seen)}"
 
 
 def _clean_stream(spark: SparkSession, tables_dir: str, end_date: dt.date, source_folder: str | None,
@@ -529,7 +531,7 @@ def _clean_stream(spark: SparkSession, tables_dir: str, end_date: dt.date, sourc
 
 
 # Bumped whenever a stream's state layout changes, so no stream resumes from state it cannot read.
-STREAM_STATE_VERSION = 2
+STREAM_STATE_VERSION = 3
 
 
 def _paths(spark: SparkSession, name: str, plan: DataFrame, source: str, *params: object) -> StreamPaths:
@@ -559,8 +561,18 @@ def streaming_scan_features(spark: SparkSession, tables_dir: str, *, end_date: d
     cells = ST.scan_cell_stream(clean)
     paths = _paths(spark, "scan_features", cells, source, end_date)
     ST.run_to_end(lambda: ST.start_feature_refresh(cells, dim, paths))
-    schema = ST.feature_table_schema(cells, dim)
-    return ST.keyed_table(spark, paths, "features", schema, (SF.K,)).select(*SF.SCAN_FEATURE_COLUMNS)
+    return ST.merged_features(paths, cells, dim).read(spark).select(*SF.SCAN_FEATURE_COLUMNS)
+
+
+def streaming_shopping_interval(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
+                                source_folder: str | None = None, max_files_per_trigger: int | None = None
+                                ) -> DataFrame:
+    """Median days between visit days per customer, kept current as scans arrive."""
+    clean, _, source = _clean_stream(spark, tables_dir, end_date, source_folder, max_files_per_trigger)
+    updates = shopping_interval_stream(clean)
+    paths = _paths(spark, "shopping_interval", updates, source, end_date)
+    ST.run_to_end(lambda: ST.start_keyed(updates, paths, "intervals"))
+    return ST.keyed_table(spark, paths, "intervals", updates.schema, (SF.K,))
 
 
 def streaming_daily_mall_scans(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE,
@@ -582,7 +594,7 @@ def streaming_clean_scan_upsert(spark: SparkSession, tables_dir: str, *, end_dat
     rows = clean.select(*ST.UPSERT_COLUMNS)
     paths = _paths(spark, "clean_scan_upsert", rows, source, end_date)
     ST.run_to_end(lambda: ST.start_clean_scan_upsert(clean, paths))
-    return ST.clean_scan_table(spark, paths, rows.schema)
+    return ST.merged_scans(paths, clean).read(spark)
 
 
 def streaming_click_counts(spark: SparkSession, tables_dir: str, *, source_folder: str | None = None,

@@ -33,6 +33,7 @@ STANDALONE = frozenset(
 SAME_RESULT = {
     "streaming_scan_outcomes": "scan_outcomes",
     "streaming_scan_features": "scan_features",
+    "streaming_shopping_interval": "shopping_interval",
     "streaming_click_counts": "notification_features",
 }
 

@@ -25,6 +25,8 @@ from footfall.plans.scans import clean_scans
 from footfall.schemas import SOURCE_SCHEMAS
 from footfall.settings import DEFAULT_END_DATE
 from footfall.streaming.changelog import ensure_table, read_current, write_changes
+from footfall.streaming.landings import landing_generation
+from footfall.streaming.merged import MergedTable
 from footfall.streaming.scans import UPSERT_COLUMNS
 
 FILES = 6
@@ -140,6 +142,68 @@ def test_click_counts_match_batch_after_restart(spark, sf001):
     _same(final, E.notification_features(every))
 
 
+def test_shopping_interval_matches_batch_after_restart(spark, sf001, scan_files, dimension):
+    def job(folder):
+        return jobs.streaming_shopping_interval(spark, sf001, source_folder=folder, max_files_per_trigger=1)
+
+    final = _run_in_two_parts(job, scan_files, "scans")
+    _same(final, SF.shopping_interval(_batch_clean(spark, scan_files, dimension)))
+
+
+def test_a_scan_that_comes_again_replaces_its_row(spark, sf001, scan_files):
+    folder = tempfile.mkdtemp(prefix="footfall-stream-")
+    _land(scan_files[:1], folder, "scans")
+    first = {r["id"]: r for r in jobs.streaming_clean_scan_upsert(spark, sf001, source_folder=folder).collect()}
+    reviewed = scan_files[0].where("response = 0").withColumn("response", F.lit(3))
+    _land([reviewed], folder, "scans", first=1)
+    second = {r["id"]: r for r in jobs.streaming_clean_scan_upsert(spark, sf001, source_folder=folder).collect()}
+    assert set(first) == set(second) and {r["response"] for r in first.values()} > {0}
+    assert all(r["response"] == (first[i]["response"] or 3) for i, r in second.items())
+
+
+def test_merged_table_survives_failures_and_replays(spark):
+    schema = T.StructType([T.StructField(n, T.LongType()) for n in ("k", "part", "n")])
+    table = MergedTable(os.path.join(tempfile.mkdtemp(prefix="footfall-merged-"), "t"), schema, ("k", "part"), "k", 3)
+
+    def current():
+        return {tuple(r) for r in table.read(spark).collect()}
+
+    def merge(rows, batch, broken=False):
+        changed = spark.createDataFrame(rows, schema)
+        table.merge(changed.where(F.when(F.lit(broken), F.raise_error(F.lit("broken"))).otherwise(F.col("n") > 0)) if broken else changed, batch)
+
+    assert current() == set()
+    merge([(i, None, 1) for i in range(9)] + [(None, 1, 1), (4, None, 2)], 0)
+    assert current() == {(i, None, 1 + (i == 4)) for i in range(9)} | {(None, 1, 1)}
+    merge([(4, None, 1), (None, 1, 5), (20, 2, 1)], 1)
+    after = current()
+    assert after == {(i, None, 1) for i in range(9)} | {(None, 1, 5), (20, 2, 1)}
+    merge([(4, None, 1), (None, 1, 5), (20, 2, 1)], 1)
+    assert current() == after
+    with pytest.raises(Exception, match="broken"):
+        merge([(4, None, 9)], 2, broken=True)
+    assert current() == after
+    merge([], 3)
+    assert current() == after
+
+
+def test_streams_resume_when_files_are_added_to_a_landing(spark, tmp_path):
+    log, landed = str(tmp_path / "seen"), tmp_path / "log.parquet"
+    landed.mkdir()
+
+    def generation():
+        return landing_generation(spark, str(landed), log)
+
+    (landed / "a").write_bytes(b"1")
+    assert generation() == generation() == 0
+    (landed / "b").write_bytes(b"2")
+    assert generation() == 0
+    (landed / "a").write_bytes(b"changed")
+    assert generation() == generation() == 1
+    (landed / "b").unlink()
+    assert generation() == 2
+
+
 @pytest.mark.parametrize("bucket_key", [None, "k"])
 def test_replayed_batch_changes_nothing(spark, bucket_key):
     path = os.path.join(tempfile.mkdtemp(prefix="footfall-changelog-"), "t")
