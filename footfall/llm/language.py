@@ -2,8 +2,8 @@
 
 For each language, labelled text is compiled into a suffix automaton.  Another
 text is parsed against it from left to right into the longest phrases that occur
-in the labelled text.  The fewer phrases a language needs, weighed by what it
-takes to point at one of its phrases, the closer the text is to it.
+in the labelled text.  The fewer phrases a language needs, the closer the text is
+to it.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from footfall.llm.words import slices, texts
 UNDETERMINED = "und"
 # Texts are parsed in stretches of this many bytes, many stretches at a time.
 STRETCH = 512
-# Symbols are bytes, of which this many different ones are told apart.
-LETTERS = 62
-_OTHER, _PAD, _WIDTH = 0, 1, 64
+# Symbols are bytes; all that a language's sample lacks are one.
+_OTHER, _PAD = 0, 1
 _NEW_PHRASE = 1 << 30
 
 
@@ -67,22 +66,21 @@ class Parser:
 
     def __init__(self, samples: list[str]) -> None:
         data = np.frombuffer(" ".join(spelling(pa.array(samples)).to_pylist()).encode(), np.uint8)
-        counts = np.bincount(data, minlength=256)
+        known = np.unique(data)
+        width = len(known) + 2
         self.symbols = np.full(256, _OTHER, np.int32)
-        for i, byte in enumerate(np.argsort(-counts, kind="stable")[:LETTERS]):
-            if counts[byte]:
-                self.symbols[byte] = i + 2
+        self.symbols[known] = np.arange(2, width)
         moves = suffix_automaton(self.symbols[data].tolist())
-        start = np.full(_WIDTH, _NEW_PHRASE, np.int32)
+        start = np.full(width, _NEW_PHRASE, np.int32)
         for symbol, state in moves[0].items():
-            start[symbol] |= state * _WIDTH
+            start[symbol] |= state * width
         table = np.tile(start, (len(moves), 1))
         for state, reached in enumerate(moves):
-            table[state, list(reached)] = np.fromiter(reached.values(), np.int32, len(reached)) * _WIDTH
+            table[state, list(reached)] = np.fromiter(reached.values(), np.int32, len(reached)) * width
         table[:, _OTHER] = _NEW_PHRASE
-        table[:, _PAD] = np.arange(len(moves)) * _WIDTH
+        table[:, _PAD] = np.arange(len(moves)) * width
         self.table = table.reshape(-1)
-        self.phrase_cost = math.log(len(data) + 1)
+        self.size = len(data)
 
     def phrases(self, stretches: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of bytes; 256 stands for no byte."""
@@ -111,7 +109,9 @@ def _predicted(parsers):
                 stretches = np.where(at < bounds[lo + text + 1], data[np.minimum(at, max(len(data) - 1, 0))], 256) if len(text) else None
                 names, best, score = list(known), np.zeros(hi - lo, int), np.zeros(hi - lo)
                 if names and len(text):
-                    costs = np.array([np.bincount(text, p.phrases(stretches), hi - lo) * p.phrase_cost for p in known.values()])
+                    # Pointing at a phrase costs the same in every language, or one with little text would look cheap.
+                    price = math.log(max(p.size for p in known.values()) + 1)
+                    costs = np.array([np.bincount(text, p.phrases(stretches), hi - lo) * price for p in known.values()])
                     best = costs.argmin(axis=0)
                     score = 1 / np.exp(np.maximum(costs.min(axis=0) - costs, -700)).sum(axis=0)
                 sure = lettered[lo:hi] & bool(names)

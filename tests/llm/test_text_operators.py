@@ -184,6 +184,36 @@ def test_languages_are_told_apart(spark):
     assert {r["lang_pred"] for r in nothing} == {"und"}
 
 
+def _parsed(text: bytes, sample: bytes) -> int:
+    """Phrases of ``text`` when each is the longest that ``sample`` holds, or one byte that it lacks."""
+    count, at = 1, 0
+    for end in range(1, len(text) + 1):
+        if text[at:end] not in sample:
+            count, at = count + 1, end if text[end - 1 : end] not in sample else end - 1
+    return count
+
+
+def test_phrases_are_the_longest_matches():
+    draw = np.random.default_rng(4)
+    sample = "".join(draw.choice(list("aabbcdeéж語 "), 400))
+    parser = language.Parser([sample])
+    spelled = language.spelling(language.pa.array([sample]))[0].as_py().encode()
+    for n in (1, 30, 200):
+        text = "".join(draw.choice(list("abcdeéжz "), n)).encode()
+        got = parser.phrases(np.frombuffer(text, np.uint8).astype(np.int64)[:, None])
+        assert got.tolist() == [_parsed(text, spelled)]
+
+
+@pytest.mark.parametrize("odd", ["12 34", "ok", "hello there", "a"])
+def test_one_short_text_takes_over_no_predictions(spark, sf001, odd):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = language.F.col("doc_id") % 2 == 0
+    before = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, held_out=held_out).collect()}
+    more = docs.unionByName(spark.createDataFrame([(10**6 + 1, odd, "zz")], docs.schema))
+    after = {r["doc_id"]: r["lang_pred"] for r in language.identify(more, held_out=held_out).collect()}
+    assert {i: lang for i, lang in after.items() if i < 10**6} == before
+
+
 def test_documents_stay_when_no_language_is_known(spark):
     rows = [(1, "some words", None), (2, "12 %%", None), (3, None, "en"), (4, "Ж", None), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
