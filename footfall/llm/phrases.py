@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 
 from footfall.llm import words as w
 from footfall.llm.lineage import cut
-from footfall.llm.stretches import anchored, asked_of, stretches
+from footfall.llm.stretches import anchored, stretches
 
 # Words in an anchor.
 ANCHOR = 8
+# Neighbouring words are looked up among the hashes of those in passages, of this many bits.
+PAIR_BITS = 22
+PAIRS = 1 << PAIR_BITS
 
 
 def _symbols(hashes: np.ndarray) -> np.ndarray:
@@ -83,10 +86,27 @@ def _passages(size: int):
     return run
 
 
-def _recurring(docs: DataFrame, found: DataFrame, size: int) -> DataFrame:
-    """Passages whose windows several documents have: ``stretch``, ``passage`` and ``owner``."""
+def _shared(found: DataFrame) -> DataFrame:
+    """The rows of ``found`` whose anchor several documents have; ``varied`` says if they differ around it.
+
+    ``found`` is shuffled once, for both sides of the join.
+    """
+    dealt = found.repartition("anchor")
+    anchors = dealt.groupBy("anchor").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("stretch") != F.max("stretch")).alias("varied")
+    )
+    return dealt.join(anchors.where("first < last").select("anchor", "varied"), "anchor").select("stretch", "doc_id", "varied")
+
+
+def _recurring(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
+    """Passages whose windows several documents have: ``stretch``, ``passage`` and ``owner``.
+
+    Each stretch is spelled out by the first document that has it.
+    """
+    named = shared.groupBy("stretch").agg(F.min("doc_id").alias("doc_id"), F.any_value("varied").alias("varied"))
+    asked = named.groupBy("doc_id").agg(F.collect_list(F.struct("stretch", "varied")).alias("s"))
     spelled = cut(
-        docs.join(asked_of(found), "doc_id").mapInArrow(_spelled(size), "stretch long, owner long, symbols binary, windows array<long>")
+        docs.join(asked.select("doc_id", F.col("s.stretch").alias("stretches"), F.col("s.varied").alias("varied")), "doc_id").mapInArrow(_spelled(size), "stretch long, owner long, symbols binary, windows array<long>")
     )
     # Stretches that differ between documents share some windows at most: find the owner of each window.
     windows = spelled.where("windows IS NOT NULL").select("stretch", "owner", F.posexplode("windows").alias("at", "window"))
@@ -100,16 +120,48 @@ def _recurring(docs: DataFrame, found: DataFrame, size: int) -> DataFrame:
     return single.unionByName(several)
 
 
-def _automaton(passages: list[tuple[bytes, int]]) -> ahocorasick.Automaton | None:
-    """The automaton of a shard; each passage carries its length in words and its owner."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
-    for passage, owner in passages:
-        word = passage.decode("utf-32-le")
-        automaton.add_word(word, (len(word), owner))
-    if not len(automaton):
-        return None
-    automaton.make_automaton()
-    return automaton
+class Finder:
+    """Finds the passages of a shard: each carries its length in words and its owner.
+
+    Most text shares no passage, and the automaton is slow at turning down one word after
+    another.  So it reads only where ``size`` words in a row are made of
+    neighbours that some passage has too; any passage lies in such a run.
+    """
+
+    def __init__(self, passages: list[tuple[bytes, int]], size: int) -> None:
+        self._size, self._pairs = size, np.zeros(PAIRS if passages else 1, bool)
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
+        for passage, owner in passages:
+            self._pairs[self._places(np.frombuffer(passage, "<u4"))] = True
+            word = passage.decode("utf-32-le")
+            self._automaton.add_word(word, (len(word), owner))
+        if passages:
+            self._automaton.make_automaton()
+
+    def _places(self, symbols: np.ndarray) -> np.ndarray:
+        return (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - PAIR_BITS)
+
+    def runs(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First words and ends of the runs that may hold a passage."""
+        if len(self._pairs) == 1 or len(symbols) < self._size:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        known = np.concatenate(([False], self._pairs[self._places(symbols)], [False]))
+        edges = np.flatnonzero(known[1:] != known[:-1])
+        starts, ends = edges[::2], edges[1::2] + 1
+        long = ends - starts >= self._size
+        return starts[long], ends[long]
+
+    def repeated(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, doc: int) -> np.ndarray:
+        """Which words of a document lie in a passage owned by an earlier one."""
+        edges = np.zeros(len(symbols) + 1, np.int32)
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            text = symbols[start:end].tobytes().decode("utf-32-le")
+            found = [(at, length) for at, (length, owner) in self._automaton.iter(text) if owner < doc]
+            if found:
+                last, lengths = np.array(found).T
+                np.add.at(edges, start + last + 1 - lengths, 1)
+                np.add.at(edges, start + last + 1, -1)
+        return np.cumsum(edges[:-1]) > 0
 
 
 def _without(text: memoryview, starts: np.ndarray, gone: np.ndarray) -> bytes:
@@ -124,45 +176,46 @@ def _without(text: memoryview, starts: np.ndarray, gone: np.ndarray) -> bytes:
     return b"".join([*pieces, text[at:]])
 
 
-def _streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _streamed(size: int):
     """Compile the passages at the head of each shard, then find them in the shard's documents."""
-    shard, passages, automaton = None, [], None
-    for batch in batches:
-        shards = batch.column("shard").to_numpy()
-        is_text = batch.column("is_text").to_numpy(zero_copy_only=False)
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        edges = np.flatnonzero(np.concatenate(([True], (np.diff(shards) != 0) | (np.diff(is_text.astype(np.int8)) != 0), [True])))
-        for x, y in zip(edges[:-1], edges[1:]):
-            if shards[x] != shard:
-                shard, passages, automaton = shards[x], [], None
-            if not is_text[x]:
-                passages += zip((p.as_py() for p in batch.column("passage")[x:y]), ids[x:y].tolist())
-                continue
-            if passages:
-                automaton, passages = _automaton(passages), []
-            column = batch.column("text").slice(x, y - x)
-            data, bounds = w.texts(column)
-            for lo, hi in w.slices(bounds):
-                found = w.words(data, bounds[lo : hi + 1])
-                spelled = _symbols(found.hashes)
-                texts, counts = [], []
-                for i in range(hi - lo):
-                    a, b = found.first[i], found.first[i + 1]
-                    gone, doc = np.zeros(b - a + 1, np.int32), ids[x + lo + i]
-                    for end, (length, owner) in automaton.iter(spelled[a:b].tobytes().decode("utf-32-le")) if automaton and b > a else ():
-                        if owner < doc:
-                            gone[end + 1 - length] += 1
-                            gone[end + 1] -= 1
-                    gone = np.cumsum(gone[:-1]) > 0
-                    counts.append((b - a, int(gone.sum())))
-                    begin, stop = bounds[lo + i], bounds[lo + i + 1]
-                    whole = memoryview(data)[begin:stop]
-                    texts.append(_without(whole, found.starts[a:b] - begin, gone) if gone.any() else bytes(whole))
-                words, removed = (np.array(c, np.int64) for c in zip(*counts))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[x + lo : x + hi].astype(np.int64)), pa.array(words), pa.array(removed), pa.array(texts, pa.binary()).cast(pa.string())],
-                    names=["doc_id", "n_words", "n_removed", "kept"],
-                )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, passages, finder = None, [], Finder([], size)
+        for batch in batches:
+            shards = batch.column("shard").to_numpy()
+            is_text = batch.column("is_text").to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            edges = np.flatnonzero(np.concatenate(([True], (np.diff(shards) != 0) | (np.diff(is_text.astype(np.int8)) != 0), [True])))
+            for x, y in zip(edges[:-1], edges[1:]):
+                if shards[x] != shard:
+                    shard, passages, finder = shards[x], [], Finder([], size)
+                if not is_text[x]:
+                    passages += zip((p.as_py() for p in batch.column("passage")[x:y]), ids[x:y].tolist())
+                    continue
+                if passages:
+                    finder, passages = Finder(passages, size), []
+                data, bounds = w.texts(batch.column("text").slice(x, y - x))
+                for lo, hi in w.slices(bounds):
+                    found = w.words(data, bounds[lo : hi + 1])
+                    spelled = _symbols(found.hashes)
+                    texts, removed = [], []
+                    for i in range(hi - lo):
+                        a, b = found.first[i], found.first[i + 1]
+                        whole = memoryview(data)[bounds[lo + i] : bounds[lo + i + 1]]
+                        starts, ends = finder.runs(spelled[a:b])
+                        if len(starts):
+                            gone = finder.repeated(spelled[a:b], starts, ends, int(ids[x + lo + i]))
+                            removed.append(int(gone.sum()))
+                            texts.append(_without(whole, found.starts[a:b] - bounds[lo + i], gone))
+                        else:
+                            removed.append(0)
+                            texts.append(bytes(whole))
+                    columns = [ids[x + lo : x + hi].astype(np.int64), np.diff(found.first), np.array(removed, np.int64)]
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, columns), pa.array(texts, pa.binary()).cast(pa.string())], names=["doc_id", "n_words", "n_removed", "kept"]
+                    )
+
+    return run
 
 
 def without_repeated_passages(docs: DataFrame, *, size: int = 50) -> DataFrame:
@@ -180,13 +233,14 @@ def without_repeated_passages(docs: DataFrame, *, size: int = 50) -> DataFrame:
     documents have goes to each shard once.
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    found = cut(docs.mapInArrow(anchored(w.words, size, ANCHOR), "anchor long, stretch long, doc_id long"))
-    recurring = cut(_recurring(docs, found, size))
+    shared = cut(_shared(docs.mapInArrow(anchored(w.words, size, ANCHOR), "anchor long, stretch long, doc_id long")))
+    recurring = cut(_recurring(docs, shared, size))
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
-    places = found.select("stretch", shard).distinct()
-    passages = recurring.join(places, "stretch").groupBy("shard", "passage").agg(F.min("owner").alias("doc_id"))
+    # A shard needs a passage if a later document than its owner has it there.
+    places = shared.groupBy("stretch", shard).agg(F.max("doc_id").alias("last"))
+    passages = recurring.join(places, "stretch").where("owner < last").groupBy("shard", "passage").agg(F.min("owner").alias("doc_id"))
     passages = passages.select("shard", F.lit(False).alias("is_text"), "doc_id", F.lit(None).cast("string").alias("text"), "passage")
     rows = docs.select(shard, F.lit(True).alias("is_text"), "doc_id", "text", F.lit(None).cast("binary").alias("passage"))
     rows = passages.unionByName(rows).repartition(shards, "shard").sortWithinPartitions("shard", "is_text")
-    return rows.mapInArrow(_streamed, "doc_id long, n_words long, n_removed long, kept string")
+    return rows.mapInArrow(_streamed(size), "doc_id long, n_words long, n_removed long, kept string")
