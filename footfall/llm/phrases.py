@@ -27,6 +27,7 @@ ANCHOR = 8
 # Neighbouring words are looked up among the hashes of those in passages, of this many bits.
 PAIR_BITS = 22
 PAIRS = 1 << PAIR_BITS
+MARKED = 1 << 18
 
 
 def _symbols(hashes: np.ndarray) -> np.ndarray:
@@ -98,6 +99,18 @@ def _shared(found: DataFrame) -> DataFrame:
     return dealt.join(anchors.where("first < last").select("anchor", "varied"), "anchor").select("stretch", "doc_id", "varied")
 
 
+def _possibly_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most of ``docs`` whose ``doc_id`` isn't among ``ids`` (each once), before their texts are shuffled.
+
+    A table of fixed size marks the hashes of ``ids``: at most ``MARKED`` rows of 64
+    bits.  The fuller it is, the more documents pass needlessly.
+    """
+    slot, bit = F.pmod(F.xxhash64("doc_id"), F.lit(MARKED)), F.expr("shiftleft(1L, CAST(pmod(hash(doc_id), 64) AS INT))")
+    marks = ids.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("marks"))
+    found = docs.withColumn("slot", slot).join(F.broadcast(marks), "slot").where(F.col("marks").bitwiseAND(bit) != 0)
+    return found.select(*docs.columns)
+
+
 def _recurring(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     """Passages whose windows several documents have: ``stretch``, ``passage`` and ``owner``.
 
@@ -105,8 +118,9 @@ def _recurring(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     """
     named = shared.groupBy("stretch").agg(F.min("doc_id").alias("doc_id"), F.any_value("varied").alias("varied"))
     asked = named.groupBy("doc_id").agg(F.collect_list(F.struct("stretch", "varied")).alias("s"))
+    asked = cut(asked.select("doc_id", F.col("s.stretch").alias("stretches"), F.col("s.varied").alias("varied")))
     spelled = cut(
-        docs.join(asked.select("doc_id", F.col("s.stretch").alias("stretches"), F.col("s.varied").alias("varied")), "doc_id").mapInArrow(_spelled(size), "stretch long, owner long, symbols binary, windows array<long>")
+        _possibly_among(docs, asked).join(asked, "doc_id").mapInArrow(_spelled(size), "stretch long, owner long, symbols binary, windows array<long>")
     )
     # Stretches that differ between documents share some windows at most: find the owner of each window.
     windows = spelled.where("windows IS NOT NULL").select("stretch", "owner", F.posexplode("windows").alias("at", "window"))
