@@ -142,10 +142,10 @@ class Finder:
     neighbours that some passage has too; any passage lies in such a run.
     """
 
-    def __init__(self, passages: list[tuple[bytes, int]], size: int) -> None:
+    def __init__(self, passages: dict[bytes, int], size: int) -> None:
         self._size, self._pairs = size, np.zeros(PAIRS if passages else 1, bool)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY)
-        for passage, owner in passages:
+        for passage, owner in passages.items():
             self._pairs[self._places(np.frombuffer(passage, "<u4"))] = True
             word = passage.decode("utf-32-le")
             self._automaton.add_word(word, (len(word), owner))
@@ -194,7 +194,7 @@ def _streamed(size: int):
     """Compile the passages at the head of each shard, then find them in the shard's documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, passages, finder = None, [], Finder([], size)
+        shard, passages, finder = None, {}, Finder({}, size)
         for batch in batches:
             shards = batch.column("shard").to_numpy()
             is_text = batch.column("is_text").to_numpy(zero_copy_only=False)
@@ -202,12 +202,13 @@ def _streamed(size: int):
             edges = np.flatnonzero(np.concatenate(([True], (np.diff(shards) != 0) | (np.diff(is_text.astype(np.int8)) != 0), [True])))
             for x, y in zip(edges[:-1], edges[1:]):
                 if shards[x] != shard:
-                    shard, passages, finder = shards[x], [], Finder([], size)
+                    shard, passages, finder = shards[x], {}, Finder({}, size)
                 if not is_text[x]:
-                    passages += zip((p.as_py() for p in batch.column("passage")[x:y]), ids[x:y].tolist())
+                    for passage, owner in zip(batch.column("passage")[x:y].to_pylist(), ids[x:y].tolist()):
+                        passages[passage] = min(owner, passages.get(passage, owner))
                     continue
                 if passages:
-                    finder, passages = Finder(passages, size), []
+                    finder, passages = Finder(passages, size), {}
                 data, bounds = w.texts(batch.column("text").slice(x, y - x))
                 for lo, hi in w.slices(bounds):
                     found = w.words(data, bounds[lo : hi + 1])
@@ -253,8 +254,8 @@ def without_repeated_passages(docs: DataFrame, *, size: int = 50) -> DataFrame:
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")
     # A shard needs a passage if a later document than its owner has it there.
     places = shared.groupBy("stretch", shard).agg(F.max("doc_id").alias("last"))
-    passages = recurring.join(places, "stretch").where("owner < last").groupBy("shard", "passage").agg(F.min("owner").alias("doc_id"))
-    passages = passages.select("shard", F.lit(False).alias("is_text"), "doc_id", F.lit(None).cast("string").alias("text"), "passage")
+    passages = recurring.join(places, "stretch").where("owner < last")
+    passages = passages.select("shard", F.lit(False).alias("is_text"), F.col("owner").alias("doc_id"), F.lit(None).cast("string").alias("text"), "passage")
     rows = docs.select(shard, F.lit(True).alias("is_text"), "doc_id", "text", F.lit(None).cast("binary").alias("passage"))
     rows = passages.unionByName(rows).repartition(shards, "shard").sortWithinPartitions("shard", "is_text")
     return rows.mapInArrow(_streamed(size), "doc_id long, n_words long, n_removed long, kept string")
