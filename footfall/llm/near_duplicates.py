@@ -166,9 +166,12 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     made = cut(docs.mapInArrow(_sketched(size), "doc_id long, n_shingles long, set_key binary, bands array<long>, odd array<long>"))
-    classes = made.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"))
-    known = cut(made.join(classes, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"), "bands", "odd"))
-    nodes = known.where("doc_id = node AND n_shingles > 0")
+    # Only one document of each set brings its sketch along.
+    sketch = F.min_by(F.struct("n_shingles", "bands", "odd"), "doc_id").alias("sketch")
+    classes = cut(made.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("node"), sketch))
+    nodes = classes.select("node", "sketch.*")
+    known = made.select("doc_id", "n_shingles", "set_key").join(classes.select("set_key", "node"), "set_key", "left")
+    known = known.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     spots = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
     shared = spots.groupBy("band").agg(F.min(F.struct("node", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     spots = cut(spots.join(shared, "band").select("band", "node", "n", "hub", "members"))
