@@ -206,8 +206,3 @@ def referral_features(points: DataFrame) -> DataFrame:
     """Referral credits per customer (credits, not distinct referred people)."""
     credits = points.where(F.col("creditType") == F.lit(REFERRAL_CREDIT_TYPE))
     return _count_by_user(credits, K, "usersReferred", "id")
-
-
-def for_registered(block: DataFrame, users: DataFrame) -> DataFrame:
-    """Rows of a feature block whose customer has a profile, as the activity table keeps them."""
-    return block.join(users.select(F.col("id").alias(K)), K, "left_semi")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from footfall.functions.columns import parse_id_list
 from footfall.operators.core import broadcast_if_small, has_at_most
@@ -17,17 +16,6 @@ from footfall.settings import (
     PROMOTIONAL_RETAILER_NAME,
 )
 
-DIMENSION_SCHEMA = T.StructType(
-    [
-        T.StructField("retailerId", T.LongType()),
-        T.StructField("retailerName", T.StringType()),
-        T.StructField("retailerMallId", T.LongType()),
-        T.StructField("retailerCategoryId", T.StringType()),
-        T.StructField("retailerCategory", T.StringType()),
-    ]
-)
-
-
 def retailer_category_ids(retailers: DataFrame, *, strict: bool = True) -> DataFrame:
     """Every retailer with the full list of category ids in its category text."""
     return retailers.select(

@@ -46,7 +46,6 @@ OUTCOME_COLUMNS = tuple(RESPONSE_COLUMNS[c] for c in sorted(RESPONSE_COLUMNS))
 CATEGORY_PREFERENCE_COLUMNS = ("preferredCategory1", "preferredCategory2", "preferredCategory3")
 RETAILER_PREFERENCE_COLUMNS = ("preferredretailer1", "preferredretailer2", "preferredretailer3")
 SPEND_COLUMNS = ("numberMalls", "totalCategories", "totalRetailers", "totalScanAmount", "averageScanAmount")
-RISK_COLUMNS = ("refuteSuccessRate", "refuteRejectPercent", "isRisky")
 SCAN_FEATURE_COLUMNS = (
     K, *OUTCOME_COLUMNS, "userVisitCount", "scanCount", "shoppingInterval", "firstScan", "lastScan",
     "numberMalls", "totalCategories", "totalRetailers", "totalScanAmount", "averageScanAmount",

@@ -83,9 +83,6 @@ def clean_scans(
     return joined.withColumns(calendar_columns(F.col("createdAt"))).select(*CLEAN_SCAN_COLUMNS)
 
 
-QUARANTINE_REASONS = ("missing_response", "void_response", "after_cutoff", "bad_value", "unknown_retailer")
-
-
 def scan_quarantine(scans: DataFrame, retailer_dim: DataFrame, *, end_date: dt.date) -> DataFrame:
     """Every scan row the kept-scan rules drop or cannot read, with the first reason that applies.
 
