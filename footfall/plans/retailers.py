@@ -16,6 +16,7 @@ from footfall.settings import (
     PROMOTIONAL_RETAILER_NAME,
 )
 
+
 def retailer_category_ids(retailers: DataFrame, *, strict: bool = True) -> DataFrame:
     """Every retailer with the full list of category ids in its category text."""
     return retailers.select(
