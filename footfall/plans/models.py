@@ -32,7 +32,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.core import materialize
+from footfall.operators.core import broadcast_if_small, materialize
 from footfall.plans.scans import is_accepted
 from footfall.settings import (
     CUSTOMER_KEY,
@@ -92,7 +92,8 @@ def rejection_examples(clean: DataFrame) -> DataFrame:
     Label 1 for a rejected scan, 0 for an accepted one, NULL for a scan still
     pending review (its split is ``pending``).
     """
-    scans = clean.dropDuplicates(["id"])
+    read = ("id", K, "retailerId", "Date", "response", "createdAt", "billTotal", "scan_amount_proc")
+    scans = materialize(clean.select(*read).dropDuplicates(["id"]))
     decided = is_accepted() | _is_rejected()
     prior = F.lit(HISTORY_PRIOR_SHARE)
     per_day = {
@@ -120,7 +121,7 @@ def rejection_examples(clean: DataFrame) -> DataFrame:
     )
     return (
         base.join(customer, [K, "Date"], "left")
-        .join(retailer, ["retailerId", "Date"], "left")
+        .join(broadcast_if_small(retailer), ["retailerId", "Date"], "left")
         .select("id", K, "retailerId", "Date", "label", "split", *REJECTION_FEATURES)
     )
 
