@@ -18,11 +18,14 @@ from footfall.plans import activity as A
 from footfall.plans import activity_snapshots as AS
 from footfall.plans import affinity as AF
 from footfall.plans import approx as AP
+from footfall.plans import attribution as AT
 from footfall.plans import audit as AU
 from footfall.plans import engagement as E
 from footfall.plans import history as H
 from footfall.plans import models as MD
+from footfall.plans import receipt_rings as RR
 from footfall.plans import receipts as RC
+from footfall.plans import recommendations as RE
 from footfall.plans import retailers as R
 from footfall.plans import scan_features as SF
 from footfall.plans import scans as S
@@ -347,6 +350,27 @@ def coupon_visit_lift(spark: SparkSession, tables_dir: str, *, end_date: dt.date
     return VL.coupon_visit_lift(_clean(src, end_date)[0], src["coupon_transactions"], src["coupon"], end_date=end_date)
 
 
+def receipt_rings(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """Customers who share receipts, directly or through others, as one ring for reviewers."""
+    return RR.receipt_rings(reused_receipts(spark, tables_dir, end_date=end_date))
+
+
+CONTACT_TABLES = ("coupon_transactions", "reward_transactions", "scratch_card_transactions", "spin_wheel_transactions")
+CONTACT_LOGS = ("notification_click", "news_feed_activity")
+
+
+def visit_attribution(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """Visits per month and the kind of contact with the app that came last in the week before them."""
+    src = _src(spark, tables_dir)
+    contacts = {name: src[name] for name in CONTACT_TABLES} | {name: E.logged_as(src["engagement_log"], name) for name in CONTACT_LOGS}
+    return AT.visit_attribution(_clean(src, end_date)[0], contacts)
+
+
+def retailer_recommendations(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
+    """Ten shops for each customer that they haven't been to by the cutoff and are likely to visit."""
+    return RE.retailer_recommendations(_clean(_src(spark, tables_dir), end_date)[0], end_date=end_date)
+
+
 # -- per-customer history -----------------------------------------------------------------
 
 def visit_gaps(spark: SparkSession, tables_dir: str, *, end_date: dt.date = DEFAULT_END_DATE) -> DataFrame:
