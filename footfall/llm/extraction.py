@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from footfall.llm.words import words
 
 # Comments, elements whose content isn't shown as text, tags, and declarations.
-# An option may lack its end tag, and an svg that closes itself is empty.
+# An option may lack its end tag, and an svg that closes itself is empty.  A control without its end tag hides nothing.
+_CONTROLS = ("button", "select", "template", "svg")
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
     r"|<option\b[^>]*+>.*?(?:</option\s*>|(?=<(?:option|optgroup|hr)\b|</(?:optgroup|datalist|select)\b)|\Z)"
-    r"|<(script|style|title|template|noscript|textarea|select|button|svg|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|noscript|textarea|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)|"
+    + "|".join(rf"<{c}\b[^>]*+>(?:(?!<{c}\b).)*?</{c}\s*>" for c in _CONTROLS) +
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/][^>]*>",
     re.S | re.I,
@@ -40,7 +42,7 @@ _INLINE = frozenset(
 _CLOSES_ITSELF = frozenset("p li dt dd tr td th h1 h2 h3 h4 h5 h6".split())
 
 PATH_ENTRIES, WORD_ENTRIES, HIDDEN = 160, 16, 12
-_INPUTS = PATH_ENTRIES + WORD_ENTRIES + 3
+_INPUTS = PATH_ENTRIES + WORD_ENTRIES + 4
 
 
 class Block(NamedTuple):
@@ -90,7 +92,7 @@ def blocks(page: str) -> list[Block]:
         else:
             if tag in _CLOSES_ITSELF and stack and stack[-1][0] == tag:
                 stack.pop()
-            if not m[4].endswith("/") and tag != "hr":
+            if not m[4].endswith("/") and tag != "hr" and tag not in _CONTROLS:
                 names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
                 stack.append((tag, (tag, *re.findall(r"[a-z]+", names.lower()))))
         path = tuple(name for _, names in stack for name in names if name not in ("html", "body"))
@@ -112,6 +114,15 @@ def _path_vector(path: tuple[str, ...], known: dict[tuple[str, ...], np.ndarray]
     return known[path]
 
 
+def _in_largest(page: list[Block], counts: np.ndarray) -> list[bool]:
+    """Whether each block lies in the container that directly holds the most words outside links."""
+    held: dict[tuple[str, ...], float] = {}
+    for b, n in zip(page, counts.tolist()):
+        held[b.path[:-1]] = held.get(b.path[:-1], 0.0) + n * (1 - b.linked)
+    largest = max(held, key=held.__getitem__, default=())
+    return [b.path[: len(largest)] == largest for b in page]
+
+
 def vectors(page: list[Block], known: dict[tuple[str, ...], np.ndarray]) -> np.ndarray:
     """One row of inputs per block."""
     out = np.zeros((len(page), _INPUTS), np.float32)
@@ -122,9 +133,12 @@ def vectors(page: list[Block], known: dict[tuple[str, ...], np.ndarray]) -> np.n
     spots = np.repeat(np.arange(len(page)), counts) * WORD_ENTRIES + (found.hashes % np.uint64(WORD_ENTRIES)).astype(np.int64)
     bags = np.bincount(spots, minlength=len(page) * WORD_ENTRIES).reshape(len(page), WORD_ENTRIES)
     out[:, :PATH_ENTRIES] = [_path_vector(b.path, known) for b in page]
-    out[:, PATH_ENTRIES:-3] = bags / np.sqrt(np.maximum(counts, 1))[:, None] * 0.3
-    out[:, -3] = np.log1p(counts) / 5
-    out[:, -2] = [b.linked for b in page]
+    out[:, PATH_ENTRIES:-4] = bags / np.sqrt(np.maximum(counts, 1))[:, None] * 0.3
+    # Place, length and links count for more than any one name.
+    out[:, -4] = _in_largest(page, counts)
+    out[:, -4] *= 2
+    out[:, -3] = np.log1p(counts) / 2
+    out[:, -2] = [3 * b.linked for b in page]
     out[:, -1] = 1
     return out
 
@@ -196,7 +210,7 @@ class Labeller:
         scores = both @ self.weights[2][:-1] + self.weights[2][-1]
         return [scores[: len(p), i] for i, p in enumerate(pages)]
 
-    def learn(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 500, together: int = 24, seed: int = 5) -> None:
+    def learn(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 1000, together: int = 24, seed: int = 5) -> None:
         """Fit the weights to labelled pages with Adam."""
         random = np.random.default_rng(seed)
         mean, square = [np.zeros_like(v) for v in self.weights], [np.zeros_like(v) for v in self.weights]
@@ -227,13 +241,39 @@ ARTICLE = ["article", "main", "div content", "div post body", "div entry content
 AROUND = {
     "before": ["nav ul li", "header", "header nav ul li", "div menu ul li", "div navbar", "div header", "div breadcrumb", "div banner", "div cookie notice", "div top bar"],
     "inside": ["div ad", "aside", "div promo", "div share social", "form", "div related ul li", "figure ad", "div newsletter form", "div advert"],
-    "after": ["footer", "aside sidebar", "div sidebar ul li", "div comments", "section comments div comment p", "ol comment list li p", "form",
+    "after": ["footer", "aside sidebar", "div sidebar ul li", "div comments", "section comments div comment p", "ol comment list li p", "div thread div post message p", "form",
               "div footer", "div related posts", "div copyright", "footer nav ul li", "div cookie consent", "div popup notice", "div advertisement"],
 }
 _PIECES = ["p", "p", "p", "p", "h1", "h2", "h3", "blockquote p", "ul li", "div", "pre", "table tr td"]
+_TAGS = frozenset("article aside blockquote div figure footer form h1 h2 h3 header li main nav ol p pre section table td tr ul".split())
+# Part of the pages for learning whose names say nothing: a quarter of these have only tags, the others names made by a tool.
+UNNAMED = 0.6
+
+
+def _renamer(random: np.random.Generator, unnamed: float) -> Callable[[str], list[str]]:
+    """How a page writes the names around its blocks: as they are, as made-up letters, or not at all.
+
+    Where names say nothing, only place, length, links and neighbours can tell an article from the rest.
+    """
+    kind, known = random.random(), {}
 
+    def letters() -> str:
+        return "".join(chr(97 + c) for c in random.integers(0, 26, random.integers(1, 7)))
 
-def laid_out_pages(texts: list[str], pages: int = 800, seed: int = 11) -> tuple[list[list[Block]], list[np.ndarray]]:
+    def rename(names: str) -> list[str]:
+        if kind >= unnamed:
+            return names.split()
+        if names not in known:
+            # Such pages are mostly nested div elements, each with a name of its own.
+            tags = [n if n in ("ul", "ol", "li", "p", "form") or random.random() < 0.3 else "div" for n in names.split() if n in _TAGS]
+            made = kind < 0.75 * unnamed
+            known[names] = [x for t in tags for x in (t, *((letters() for _ in range(random.integers(1, 6))) if made and t == "div" else ()))]
+        return known[names]
+
+    return rename
+
+
+def laid_out_pages(texts: list[str], pages: int = 2400, seed: int = 11, unnamed: float = UNNAMED) -> tuple[list[list[Block]], list[np.ndarray]]:
     """Labelled pages for learning: stretches of ``texts`` in common layouts, with what surrounds an article."""
     random = np.random.default_rng(seed)
     found = [t.split() for t in texts if t.strip()] or [["text"]]
@@ -245,22 +285,29 @@ def laid_out_pages(texts: list[str], pages: int = 800, seed: int = 11) -> tuple[
 
     made, labels = [], []
     for _ in range(pages):
-        article = ARTICLE[random.integers(len(ARTICLE))].split()
+        rename = _renamer(random, unnamed)
+        article = rename(ARTICLE[random.integers(len(ARTICLE))])
         outer = ["div", *(["wrapper"] if random.random() < 0.5 else [])] if random.random() < 0.4 else []
+        if random.random() < 0.1:
+            outer, article = ["table", "tr", "td"], []
         page: list[tuple[Block, int]] = []
 
         def add_around(place: str, under: list[str], least: int) -> None:
             for _ in range(random.integers(least, 4)):
-                path = tuple(under + AROUND[place][random.integers(len(AROUND[place]))].split())
+                path = tuple(under + rename(AROUND[place][random.integers(len(AROUND[place]))]))
                 path += ("p",) * int(path[-1] not in ("li", "p") and random.random() < 0.3)
                 listed = path[-1] == "li" or random.random() < 0.2
+                if under and random.random() < 0.15:
+                    # A row of links without a container of its own.
+                    page.append((Block(some(12), tuple(under), 0.9), 0))
+                    continue
                 for _ in range(random.integers(2, 8) if listed else 1):
                     page.append((Block(some(4 if listed else 40), path, float(listed or random.random() < 0.2)), 0))
 
         add_around("before", outer, 0)
         for i in range(random.integers(1, 14)):
             piece = ["h1"] if i == 0 and random.random() < 0.7 else _PIECES[random.integers(len(_PIECES))].split()
-            page.append((Block(some(150), tuple(outer + article + piece), float(random.random() < 0.05)), 1))
+            page.append((Block(some(150), tuple(outer + article + piece), float(random.random() < 0.02)), 1))
             if random.random() < 0.15:
                 add_around("inside", outer + article, 1)
         add_around("after", outer, 0)
@@ -278,6 +325,13 @@ def learned_labeller(texts: list[str]) -> Labeller:
     return labeller
 
 
+def _agreed(page: list[Block], scores: np.ndarray) -> np.ndarray:
+    """``scores`` after blocks in the same surroundings have voted: their mean counts twice as much as a block's own."""
+    places: dict[tuple[tuple[str, ...], bool], int] = {}
+    place = np.array([places.setdefault((b.path, b.linked > 0.5), len(places)) for b in page])
+    return scores + 2 * (np.bincount(place, scores) / np.bincount(place))[place]
+
+
 # Steps x pages that are labelled at once.
 TOGETHER = 40_000
 
@@ -293,7 +347,7 @@ def main_texts(pages: list[str], labeller: Labeller, known: dict[tuple[str, ...]
             end += 1
         group = order[at:end]
         for i, scores in zip(group, labeller.scores([vectors(found[i], known) for i in group])):
-            out[i] = "\n\n".join(b.text for b, s in zip(found[i], scores) if s > 0)
+            out[i] = "\n\n".join(b.text for b, s in zip(found[i], _agreed(found[i], scores)) if s > 0)
         at = end
     return out
 
@@ -310,7 +364,7 @@ def _extracted(sent):
     return run
 
 
-def extract(pages: DataFrame, *, sample_pages: int = 64) -> DataFrame:
+def extract(pages: DataFrame, *, sample_pages: int = 64, sample_chars: int = 20_000) -> DataFrame:
     """The main text of each of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``url`` and ``text``: the blocks of the article in page
@@ -319,11 +373,11 @@ def extract(pages: DataFrame, *, sample_pages: int = 64) -> DataFrame:
     adverts, forms and reader comments.
 
     The labeller is fitted at the start of each run, to pages laid out from the
-    words of at most ``sample_pages`` pages.  NULL or empty ``html`` gives an empty
+    words in the first ``sample_chars`` characters of at most ``sample_pages`` pages.  NULL or empty ``html`` gives an empty
     text.  Repeated rows are each extracted.
     """
     place = F.pmod(F.xxhash64("page_id"), F.lit(sample_pages))
-    picked = pages.where("html IS NOT NULL").groupBy(place.alias("place")).agg(F.min_by(F.substring("html", 1, 20_000), F.xxhash64("page_id", F.lit(1))).alias("html"))
+    picked = pages.where("html IS NOT NULL").groupBy(place.alias("place")).agg(F.min_by(F.substring("html", 1, sample_chars), F.xxhash64("page_id", F.lit(1))).alias("html"))
     texts = [" ".join(b.text for b in blocks(r["html"])) for r in picked.orderBy("place").collect()]
     sent = pages.sparkSession.sparkContext.broadcast(learned_labeller(texts))
     return pages.select("page_id", "url", "html").mapInArrow(_extracted(sent), "page_id long, url string, text string")

@@ -241,11 +241,50 @@ def test_options_without_end_tag_and_empty_icons_hide_nothing_else():
     assert extraction.blocks(PAGE.replace("<div class=\"content\">", f"{search}{more}<div class=\"content\">")) == extraction.blocks(PAGE)
 
 
-def test_labeller_on_layouts_it_has_not_seen():
-    labeller = extraction.learned_labeller([" ".join(WORDS * 5)])
-    pages, labels = extraction.laid_out_pages([" ".join(WORDS[::-1] * 4)], 100, seed=77)
-    scores = labeller.scores([extraction.vectors(p, {}) for p in pages])
-    assert np.mean((np.concatenate(scores) > 0) == (np.concatenate(labels) > 0)) > 0.97
+@pytest.mark.parametrize("control", ["button", "select", "template", "svg"])
+def test_controls_without_end_tag_hide_nothing_else(control):
+    texts = [b.text for b in extraction.blocks(PAGE.replace("<div class=\"content\">", f"<{control} class='x'><div class=\"content\">"))]
+    assert texts == [b.text for b in extraction.blocks(PAGE)]
+    assert extraction.blocks(f"<p>a</p><{control}>b</{control}><p>c</p>") == extraction.blocks("<p>a</p><p>c</p>")
+
+
+MENU = "".join(f"<li><a href='/'>{name}</a></li>" for name in ("Home", "News", "Sport", "About us"))
+# Reader comments made up for the test.
+COMMENTS = ["Great read, thanks!", "I don't agree with the second part at all.", "First!"]
+LAYOUTS = {
+    "generated names": f"<div class='css-9k2j1x'><ul class='css-77ab'>{MENU}</ul></div><div class='css-1q2w3e'>%s</div><div class='css-zz81k'><a href='/'>Imprint</a></div>",
+    "comment service": f"<nav><ul>{MENU}</ul></nav><article>%s</article><div id='disqus_thread'>"
+    + "".join(f"<div class='post-message'><p>{c}</p></div>" for c in COMMENTS) + "</div>",
+    "German names": f"<div id='navigation'><ul>{MENU}</ul></div><div id='inhalt'>%s</div><div id='kommentare'>"
+    + "".join(f"<div class='kommentar'><p>{c}</p></div>" for c in COMMENTS) + "</div>",
+    "table": "<table><tr><td><a href='/'>Home</a><br><a href='/'>News</a></td><td>%s</td></tr></table>",
+    "wiki": f"<div id='content' class='mw-body'><div id='mw-content-text'>%s</div></div><div id='mw-panel'><div class='portal'><ul>{MENU}</ul></div></div>",
+    "blog": "<header class='site-header'><a href='/'>My blog</a></header><div class='entry-content'>%s</div>"
+    "<footer class='site-footer'><div class='site-info'>Proudly powered by software</div></footer>",
+    "no containers": "%s",
+}
+
+
+@pytest.fixture(scope="module")
+def labeller():
+    return extraction.learned_labeller([" ".join(WORDS * 5)])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_article_alone_is_taken_from(labeller, layout):
+    draw = random.Random(8)
+    articles = [[" ".join(draw.choices(WORDS, k=draw.randint(12, 120))).strip() for _ in range(draw.randint(3, 9))] for _ in range(20)]
+    articles = [[" ".join(part.split()) for part in article] for article in articles]
+    pages = [f"<body>{LAYOUTS[layout] % ''.join(f'<p>{part}</p>' for part in article)}</body>" for article in articles]
+    got = extraction.main_texts(pages, labeller, {})
+    assert sum(text == "\n\n".join(article) for text, article in zip(got, articles)) >= 19
+
+
+def test_labeller_on_layouts_it_has_not_seen(labeller):
+    for unnamed, right in ((0.0, 0.97), (1.0, 0.9)):
+        pages, labels = extraction.laid_out_pages([" ".join(WORDS[::-1] * 4)], 100, seed=77, unnamed=unnamed)
+        scores = labeller.scores([extraction.vectors(p, {}) for p in pages])
+        assert np.mean((np.concatenate(scores) > 0) == (np.concatenate(labels) > 0)) > right
 
 
 def test_empty_tables_give_no_rows(docs):
