@@ -64,6 +64,21 @@ def leaf_budgets(
     return _joined(leaves, above, levels)
 
 
+def attainable_share(items: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]]) -> float:
+    """The share of all tokens that is left if every node of ``levels`` gives up only what it has above its target.
+
+    1 if ``items`` (``tokens`` and the ``levels``) already has the target weights, or has no tokens.
+    """
+    nodes = items.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
+    target = F.lit(1.0)
+    for depth, level in enumerate(levels):
+        weight = _weight(level, weights.get(level, {}))
+        siblings = F.collect_set(F.struct(F.col(level), weight.alias("weight"))).over(Window.partitionBy(*levels[:depth]))
+        target *= weight / F.aggregate(siblings, F.lit(0.0), lambda total, node: total + node["weight"])
+    nodes = nodes.withColumn("target", target * F.sum("tokens").over(Window.partitionBy()))
+    return nodes.agg(F.try_divide(F.sum(F.least("tokens", "target")), F.sum("tokens"))).first()[0] or 1.0
+
+
 def mix(
     items: DataFrame,
     levels: Sequence[str],

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm.components import components
-from footfall.llm.mixing import mix
+from footfall.llm.mixing import attainable_share, mix
 from footfall.llm.neighbours import nearest_neighbours
 from footfall.llm.ranks import ranked
 from footfall.llm.sharding import balanced_shards, shard_documents
@@ -66,6 +66,19 @@ def test_budget_goes_to_siblings_first(spark):
     assert taken == {("a", "x", "1"): 10, ("a", "x", "2"): 390, ("a", "y", "1"): 400, ("b", None, "1"): 800}
 
 
+def test_only_what_exceeds_its_target_is_given_up(spark):
+    def items(**sizes):
+        return spark.createDataFrame([(i, *leaf, 2) for leaf, n in sizes.items() for i in range(n)], "id long, domain string, lang string, tokens long")
+
+    weights = {"domain": {"a": 3.0}, "lang": {"x": 2.0}}
+    # Targets of 120 rows: 60 and 30 in a, 30 in b.
+    assert attainable_share(items(ax=60, ay=30, by=30), ["domain", "lang"], weights) == pytest.approx(1)
+    assert attainable_share(items(ax=20, ay=30, by=70), ["domain", "lang"], weights) == pytest.approx(80 / 120)
+    assert attainable_share(items(ax=1).where("false"), ["domain", "lang"], weights) == 1
+    taken = mix(items(ax=60, ay=30, by=30), ["domain", "lang"], weights, budget_share=1.0)
+    assert taken.where("copies = 1").count() == 120
+
+
 def test_shortage_is_made_up_for_with_epochs(spark):
     rows = [(i, "s" if i < 10 else "t", 5) for i in range(110)]
     items = spark.createDataFrame(rows, "id long, source string, tokens long")
