@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 
 from footfall.llm.language import UNDETERMINED, identify
 from footfall.llm.lineage import cut, shared_folder
-from footfall.llm.mixing import MIXTURE, document_items, mix
+from footfall.llm.mixing import MIXTURE, attainable_share, document_items, mix
 from footfall.llm.near_duplicates import near_duplicates
 from footfall.llm.packing import pack
 from footfall.llm.phrases import without_repeated_passages
 
-# The share of all words that the mixture takes; no document is taken twice.
-BUDGET_SHARE = 0.8
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language, and name the language of those that lack it.
@@ -47,8 +44,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources come near their target weights."""
-    mixed = mix(cut(document_items(docs)), ["domain", "lang", "source"], MIXTURE, budget_share=BUDGET_SHARE)
+    """Choose documents so that domains and languages come near their target weights.
+
+    The mixture is as large as the weights allow: only what exceeds its target
+    loses documents, and none is taken twice.
+    """
+    items = cut(document_items(docs))
+    share = attainable_share(items, ["domain", "lang"], MIXTURE)
+    mixed = mix(items, ["domain", "lang", "source"], MIXTURE, budget_share=share)
     return docs.join(mixed.where("copies > 0").select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
 
 
