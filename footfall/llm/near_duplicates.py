@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm import words as w
-from footfall.llm.components import components
 from footfall.llm.lineage import cut
+from footfall.operators.components import components
 
 COORDINATES = 128
 # A pair of similarity 0.8 shares no band of 4 coordinates with a chance of (1 - 0.8^4)^32 = 5e-8.
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
     tried = tried.join(odd.toDF("a", "odd_a"), "a").join(odd.toDF("b", "odd_b"), "b").where(alike("n", "m", "odd_a", "odd_b"))
     tried = cut(tried.select("a", "b"))
     links = _confirmed(docs, tried, size, percent)
-    groups = components(links)
+    groups = components(links, cut=cut)
 
     grouped = spots.where("members > 2").join(groups.withColumnRenamed("id", "node"), "node", "left")
     grouped = grouped.select("band", "node", "n", F.coalesce("component", "node").alias("component"))
@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
     crossed = grouped.join(other, "band").where(new & close("n", "m") & alike("n", "m", "odd", "odd_b"))
     untried = cut(crossed.select(F.col("node").alias("a"), "b").distinct().join(tried, ["a", "b"], "left_anti"))
     if not untried.isEmpty():
-        groups = components(links.unionByName(_confirmed(docs, untried, size, percent)))
+        groups = components(links.unionByName(_confirmed(docs, untried, size, percent)), cut=cut)
 
     found = known.join(groups.withColumnRenamed("id", "node"), "node", "left")
     component = F.coalesce("component", "node")
