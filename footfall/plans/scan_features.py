@@ -16,7 +16,8 @@ Plan shape.  Everything is derived from two aggregates of the kept scans:
   table; retailer names and categories are attached afterwards from the
   broadcast dimension, so the wide text never crosses a shuffle.
 
-The block assembly left-joins these customer-keyed results, all hash
+The whole block takes both from ``delivered_scans``, so it reads the log once and
+shuffles one narrow row per scan.  The block assembly left-joins these customer-keyed results, all hash
 partitioned on the customer, so it adds no further shuffle.
 """
 
@@ -206,13 +207,57 @@ def preferred_retailers(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     return _preferences(accepted_pairs(clean), retailer_dim, "retailerName", RETAILER_PREFERENCE_COLUMNS)
 
 
+def delivered_scans(clean: DataFrame) -> DataFrame:
+    """Each kept scan with a customer once, and in ``scans`` how often it was delivered.
+
+    Only columns that tell one scan from another are grouped by, and none of
+    them can be pruned from the shuffle.  So everything computed from this
+    table shares one read of the log and one shuffle of it.
+    """
+    return (
+        clean.where(F.col(K).isNotNull())
+        .groupBy(K, "id", "createdAt", "response", "retailerId", "mallId", "billTotal")
+        .agg(F.count(F.lit(1)).alias("scans"))
+    )
+
+
+def _days_of(delivered: DataFrame) -> DataFrame:
+    """What the features need of ``scan_days``, from scans with their copies counted."""
+    scans, none = F.col("scans"), F.lit(0).cast("bigint")
+    return delivered.groupBy(K, F.to_date("createdAt").alias("Date")).agg(
+        *[F.sum(F.when(F.col("response") == code, scans).otherwise(none)).alias(c) for code, c in RESPONSE_COLUMNS.items()],
+        F.count("id").alias("distinctScans"),
+        F.min("createdAt").alias("firstScan"),
+        F.max("createdAt").alias("lastScan"),
+    )
+
+
+def _pairs_of(delivered: DataFrame) -> DataFrame:
+    """The ``accepted_pairs`` aggregate from scans with their copies counted.
+
+    Scans that weren't accepted are left out after the aggregation: a filter
+    before it would move below the shuffle, which could then not be shared.
+    """
+    scans, accepted = F.col("scans"), is_accepted()
+    return (
+        delivered.groupBy(K, "retailerId", "mallId")
+        .agg(
+            F.sum(F.when(accepted, scans)).alias("scans"),
+            F.sum(F.when(accepted, money(F.col("billTotal")) * scans)).alias("amount"),
+        )
+        .where("scans > 0")
+    )
+
+
 def scan_features(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     """The 25 scan features per customer with a kept scan, profile or not.
 
     Counts, amounts and ratios are never NULL; preferences are NULL for a
-    customer without accepted scans.  The column set is fixed.
+    customer without accepted scans.  The column set is fixed.  Scans that are
+    equal in ``id`` must be copies of each other.
     """
-    return features_from_aggregates(scan_days(clean), accepted_pairs(clean), retailer_dim)
+    delivered = delivered_scans(clean)
+    return features_from_aggregates(_days_of(delivered), _pairs_of(delivered), retailer_dim)
 
 
 # Row kinds of the accepted block: one per pair, one per category label, one per retailer label.
@@ -278,8 +323,8 @@ def features_from_aggregates(
 ) -> DataFrame:
     """The scan features of every customer in ``days``, from the two shared aggregates.
 
-    ``days`` has the columns of ``scan_days`` and ``pairs`` those of
-    ``accepted_pairs``; an incremental job that maintains the aggregates
+    ``days`` has the outcomes, distinct scans, first and last scan of ``scan_days``
+    and ``pairs`` the columns of ``accepted_pairs``; an incremental job that maintains the aggregates
     itself rebuilds the features of changed customers with this.  With extra
     ``keys`` (the customer first) every feature is computed per key
     combination, such as per customer and snapshot date.
