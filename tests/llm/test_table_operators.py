@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from footfall.operators.components import components
 from footfall.llm.mixing import attainable_share, mix
 from footfall.llm.neighbours import nearest_neighbours
 from footfall.llm.ranks import ranked
-from footfall.llm.sharding import balanced_shards, shard_documents
+from footfall.llm.sharding import balanced_shards, document_links, separated_share, shard_documents
 
 
 def test_ranks_have_no_gaps(spark):
@@ -57,6 +58,35 @@ def test_linked_documents_move_together(spark):
     assert split <= 6
 
 
+def test_documents_move_to_those_they_share_paragraphs_with(spark):
+    """Made-up texts: families of 8 share two paragraphs, a third of all documents one notice, and some are copied."""
+    notice = "All rights to this text are held by those who wrote it, and nobody else may print it. " * 2
+
+    def text(i):
+        family = [f"Paragraph {p} of family {i // 8} is long enough to tell that two documents belong together, as it has a number." for p in (1, 2)]
+        return "\n".join([*family, notice if i % 3 == 0 else "", f"line {i}"])
+
+    rows = [(i, text(i), "x") for i in range(1600)] + [(2000 + i, text(8 * i), "x") for i in range(150)] + [(3000, None, None), (3001, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, link string")
+    got = {r["doc_id"]: r for r in shard_documents(docs).collect()}
+    sizes = Counter(r["shard"] for r in got.values())
+    assert len(got) == len(rows) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert all(got[d]["size"] == len((t or "").encode()) + 1 and got[d]["text_crc32"] == zlib.crc32((t or "").encode()) for d, t, _ in rows)
+    assert sum(got[2000 + i]["shard"] != got[8 * i]["shard"] for i in range(150)) <= 8
+
+    links = document_links(docs)
+    placed = spark.createDataFrame([(d, r["shard"]) for d, r in got.items()], "id long, shard int")
+    hashed = docs.select(F.col("doc_id").alias("id"), F.pmod(F.xxhash64("text"), F.lit(16)).alias("shard"))
+    ours, plain = (separated_share(p, links).first() for p in (placed, hashed))
+    assert ours["links"] == plain["links"] and ours["separated"] < 0.5 * plain["separated"]
+
+
+def test_no_documents_and_no_links(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
+    assert shard_documents(docs.where("false")).count() == 0
+    assert {r["slot"] for r in shard_documents(docs).collect()} == {0}
+
+
 def test_budget_goes_to_siblings_first(spark):
     sizes = {("a", "x", "1"): 10, ("a", "x", "2"): 1000, ("a", "y", "1"): 1000, ("b", None, "1"): 2000}
     rows = [(i, *leaf, 1) for leaf, n in sizes.items() for i in range(n)]
