@@ -400,6 +400,15 @@ def scan_regularity(spark: SparkSession, tables_dir: str, *, end_date: dt.date =
     return H.scan_regularity(_clean(_src(spark, tables_dir), end_date)[0])
 
 
+# How many scans, with what is made of them for every snapshot date, one task handles.
+SCANS_PER_TASK = 250_000
+
+
+def _tasks(scans: DataFrame) -> int:
+    """Tasks for snapshots of the customers in ``scans``; a Parquet table's rows are counted from its footers."""
+    return 1 + scans.count() // SCANS_PER_TASK
+
+
 SNAPSHOT_FIRST = dt.date(2021, 1, 31)
 SNAPSHOT_LAST = dt.date(2022, 12, 31)
 
@@ -439,7 +448,8 @@ def activity_snapshots(
     Rerunning with a subset of ``snapshot_dates`` rewrites only those partitions.
     """
     dates = snapshot_dates or H.month_ends(SNAPSHOT_FIRST, SNAPSHOT_LAST)
-    result = AS.activity_snapshots(_src(spark, tables_dir).load(SNAPSHOT_TABLES), dates, strict=strict)
+    tables = _src(spark, tables_dir).load(SNAPSHOT_TABLES)
+    result = AS.activity_snapshots(tables, dates, strict=strict, partitions=_tasks(tables["customer_scans"]))
     return _publish_snapshots(spark, result, target, "activitySnapshots", dates)
 
 
@@ -457,7 +467,7 @@ def activity_changes(
     the published table was older or missing.
     """
     src = _src(spark, tables_dir).load(SNAPSHOT_TABLES)
-    states = materialize(AS.activity_snapshots(src, [old_date, new_date]))
+    states = materialize(AS.activity_snapshots(src, [old_date, new_date], partitions=_tasks(src["customer_scans"])))
 
     def as_of(date: dt.date) -> DataFrame:
         return states.where(F.col("snapshotDate") == F.lit(date)).drop("snapshotDate")
@@ -485,8 +495,9 @@ def scan_feature_snapshots(spark: SparkSession, tables_dir: str, *, end_date: dt
     training sets; the rows at ``end_date`` equal ``scan_features``.
     """
     dates = snapshot_dates or [m for m in H.month_ends(SNAPSHOT_FIRST, end_date) if m < end_date] + [end_date]
-    clean, dim = _clean(_src(spark, tables_dir), max(dates))
-    return SN.scan_feature_snapshots(clean, dim, dates)
+    src = _src(spark, tables_dir)
+    clean, dim = _clean(src, max(dates))
+    return SN.scan_feature_snapshots(clean, dim, dates, partitions=_tasks(src["customer_scans"]))
 
 
 # -- audits -------------------------------------------------------------------------------------

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.core import keep_together
+
 
 def first_on_or_after(day: Column, dates: Sequence[dt.date]) -> Column:
     """The earliest of ``dates`` that isn't before ``day``; NULL if all are."""
@@ -23,23 +25,29 @@ def first_on_or_after(day: Column, dates: Sequence[dt.date]) -> Column:
     return found
 
 
+def while_valid(since: Column, until: Column, dates: Sequence[dt.date]) -> Column:
+    """One row for each of ``dates`` from ``since`` on and before ``until``; NULL means that there is no end."""
+    end = F.coalesce(until, F.lit(dt.date(9999, 12, 31)))
+    return F.explode(F.filter(F.array(*[F.lit(d) for d in sorted(set(dates))]), lambda d: (d >= since) & (d < end)))
+
+
 def totals_as_of(
-    changes: DataFrame, key: str, dates: Sequence[dt.date], *, day: str = "Date", date_column: str = "snapshotDate"
+    changes: DataFrame, key: str, dates: Sequence[dt.date], *, day: str = "Date", date_column: str = "snapshotDate",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Running totals per ``key`` and date, from the date of the key's first change on.
 
     Every column of ``changes`` but ``key`` and ``day`` is summed over the rows
     whose day is on or before the date.  A total is NULL until a row has a value
     for it.  Rows without a key or a day, or after the last date, count nowhere.
+    The result has all rows of a key in one of ``partitions``.
     """
     metrics = [c for c in changes.columns if c not in (key, day)]
     start = first_on_or_after(F.col(day), dates).alias("__from")
     between = changes.where(F.col(key).isNotNull()).select(key, start, *metrics).where("__from IS NOT NULL")
     between = between.groupBy(key, "__from").agg(*[F.sum(m).alias(m) for m in metrics])
     in_order = Window.partitionBy(key).orderBy("__from")
-    held = between.select(
+    held = keep_together(between, key, partitions).select(
         key, "__from", F.lead("__from").over(in_order).alias("__until"), *[F.sum(m).over(in_order).alias(m) for m in metrics]
     )
-    until = F.coalesce(F.col("__until"), F.lit(dt.date(9999, 12, 31)))
-    valid = F.filter(F.array(*[F.lit(d) for d in sorted(set(dates))]), lambda d: (d >= F.col("__from")) & (d < until))
-    return held.select(F.explode(valid).alias(date_column), key, *metrics)
+    return held.select(while_valid(F.col("__from"), F.col("__until"), dates).alias(date_column), key, *metrics)

@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import cutoff_predicate
@@ -44,8 +44,8 @@ def count_or_null(predicate: Column) -> Column:
     return F.nullif(F.count_if(predicate), F.lit(0))
 
 
-def bounded_distinct_count(col: str | Column) -> Column:
-    """Exact distinct count for columns with few values per group.
+def bounded_distinct_count(col: str | Column, window: WindowSpec | None = None) -> Column:
+    """Exact distinct count for columns with few values per group, or per frame of ``window``.
 
     Collects the set of values instead of planning a separate distinct
     aggregation (which would replicate the input once per distinct column).
@@ -53,7 +53,8 @@ def bounded_distinct_count(col: str | Column) -> Column:
     retailers, categories, devices), which bounds every group's set.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.size(F.collect_set(c)).cast("bigint")
+    values = F.collect_set(c)
+    return F.size(values.over(window) if window else values).cast("bigint")
 
 
 # -- joins ---------------------------------------------------------------------
@@ -78,8 +79,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def keep_together(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """``df`` with all rows of a ``key`` in one partition.
+
+    Aggregations, windows and joins on ``key`` and more columns then need no
+    further shuffle.  Unlike Spark's own choice, a given number of ``partitions``
+    isn't lowered at run time, which would make tasks too large where each row
+    read turns into many.
+    """
+    return df.repartition(partitions, key) if partitions else df.repartition(key)
+
+
 def attach_blocks(
-    base: DataFrame, blocks: Sequence[DataFrame], key: str, *, require_any: bool = True
+    base: DataFrame, blocks: Sequence[DataFrame], key: str | list[str], *, require_any: bool = True
 ) -> DataFrame:
     """Left-join keyed feature blocks onto ``base``, one after another.
 

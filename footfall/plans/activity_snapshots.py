@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.columns import nullify_non_finite
-from footfall.operators.as_of import totals_as_of
+from footfall.operators.as_of import totals_as_of, while_valid
+from footfall.operators.core import attach_blocks, keep_together
 from footfall.plans.activity import PROFILE_COLUMNS
 from footfall.plans.engagement import eligible_unlocks
 from footfall.plans.retailers import retailer_dimension
@@ -103,7 +104,7 @@ def engagement_changes(engagement_log: DataFrame) -> DataFrame:
     )
 
 
-def engagement_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.date]) -> DataFrame:
+def engagement_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.date], *, partitions: int | None = None) -> DataFrame:
     """Device, offer, game and engagement columns per customer and date, for customers with such activity."""
     last = max(dates)
     changes = [
@@ -119,7 +120,7 @@ def engagement_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.date])
     together = changes[0]
     for part in changes[1:]:
         together = together.unionByName(part, allowMissingColumns=True)
-    totals = totals_as_of(together, K, dates)
+    totals = totals_as_of(together, K, dates, partitions=partitions)
     devices = F.col("Number_devices")
     return totals.withColumns(
         {
@@ -130,20 +131,29 @@ def engagement_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.date])
     ).select("snapshotDate", K, *ENGAGEMENT_COLUMNS)
 
 
-def activity_snapshots(tables: Mapping[str, DataFrame], dates: Sequence[dt.date], *, strict: bool = True) -> DataFrame:
+def activity_snapshots(
+    tables: Mapping[str, DataFrame], dates: Sequence[dt.date], *, strict: bool = True, partitions: int | None = None
+) -> DataFrame:
     """The activity table as of each of ``dates``: ``snapshotDate``, the profile and all feature columns.
 
     A customer appears from the signup date on, once any log has activity.
     Profiles keep no history: apart from ``lastLogin``, which is NULL where it
     is later than the snapshot, their columns are as they are today, and so are
     review outcomes and the reasons of push tokens.
+
+    Profiles and both blocks of features are brought together by customer before
+    they are repeated for the dates, so no shuffle grows with their number.
     """
     dim = retailer_dimension(tables["retailers"], tables["categories"], strict=strict)
     clean = clean_scans(tables["customer_scans"], dim, end_date=max(dates), strict=strict)
-    active = scan_feature_snapshots(clean, dim, dates).join(engagement_as_of(tables, dates), ["snapshotDate", K], "full")
     day = F.col("snapshotDate")
-    profile = tables["customer_user"].withColumnRenamed("id", K)
-    rows = active.join(profile, K).where(F.to_date("createdAt") <= day)
+    profile = keep_together(tables["customer_user"].withColumnRenamed("id", K).where(F.col(K).isNotNull()), K, partitions)
+    registered = profile.select("*", while_valid(F.to_date("createdAt"), F.lit(None), dates).alias("snapshotDate"))
+    blocks = [
+        scan_feature_snapshots(clean, dim, dates, partitions=partitions),
+        engagement_as_of(tables, dates, partitions=partitions),
+    ]
+    rows = attach_blocks(registered, blocks, [K, "snapshotDate"])
     rows = rows.withColumns(
         {
             "customerLifetime": F.datediff(day, F.to_date("createdAt")),

@@ -130,9 +130,8 @@ def shopping_interval(clean: DataFrame) -> DataFrame:
     return visit_summary(scan_days(clean)).select(K, "shoppingInterval")
 
 
-def _zero_filled_spend(base: DataFrame, spend: DataFrame, keys: Sequence[str] = (K,)) -> DataFrame:
-    out = base.join(spend, list(keys), "left")
-    return out.withColumns(
+def _zero_filled_spend(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
         {
             "numberMalls": F.coalesce("numberMalls", F.lit(0).cast("bigint")),
             "totalCategories": F.coalesce("totalCategories", F.lit(0).cast("bigint")),
@@ -331,8 +330,12 @@ def features_from_aggregates(
     """
     outcomes = visit_summary(days, keys)
     accepted = accepted_block(pairs, retailer_dim, keys)
-    with_spend = _zero_filled_spend(outcomes, accepted, keys)
-    risk_inputs = with_spend.withColumns(
+    return complete_features(outcomes.join(accepted, list(keys), "left"), [k for k in keys if k != K])
+
+
+def complete_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep`` and the scan features, from rows that lack only zeros for no spend, ratios and the risk flag."""
+    risk_inputs = _zero_filled_spend(rows).withColumns(
         {
             "refuteSuccessRate": rounded_ratio(F.col("refuteSuccess"), F.col("scanCount")),
             "refuteRejectPercent": rounded_ratio(F.col("refuteReject"), F.col("scanCount")),
@@ -345,7 +348,7 @@ def features_from_aggregates(
             & (F.col("userVisitCount") <= RISKY_MAX_VISIT_DAYS)
         ),
     )
-    return with_risk.select(*[k for k in keys if k != K], *SCAN_FEATURE_COLUMNS)
+    return with_risk.select(*keep, *SCAN_FEATURE_COLUMNS)
 
 
 def risky_customers(clean: DataFrame) -> DataFrame:

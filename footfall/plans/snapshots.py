@@ -4,18 +4,17 @@ Every row of a snapshot uses only kept scans on or before its date, so the
 rows are fit for training models without leaking later behaviour.
 
 Plan shape: one pass over the kept scans, however many snapshots.  The scans
-are first reduced to the two aggregates of the scan block:
-* per (customer, day);
-* accepted scans per (customer, retailer, scan mall, snapshot bucket), where a
-  scan's bucket is the first snapshot on or after its day.
-
-Each aggregate row is then copied to every snapshot it belongs to: a day to
-each snapshot on or after it, a bucket to its own and each later snapshot.
-Those are at most as many copies as there are snapshots, of rows that are
-already aggregated.  The batch feature plan then runs unchanged, keyed by
-(customer, snapshotDate).  The results are exactly the batch features cut at
-each date, and a hot customer is spread over its snapshots, days and
-retailers like any other.  There is no join of customers with dates.
+are first reduced per (customer, day) and, if accepted, per (customer, retailer,
+scan mall, period), where a period ends with the first snapshot on or after the
+scan's day.  Both are then brought together by customer, and everything else
+happens where they are: windows over a customer's periods turn them into the
+features as of the end of each period in which something changed.  Only these
+finished rows are repeated, for the snapshots until the next change, so nothing
+that is shuffled grows with the number of snapshots.
+
+The favourite shops and categories need no list of all counts for each period.
+Counts only grow, so a label that is among the first three was among the first
+three of those that changed when it last did itself.
 """
 
 from __future__ import annotations
@@ -23,50 +22,114 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import money
-from footfall.plans.scan_features import SCAN_FEATURE_COLUMNS, features_from_aggregates, scan_days
+from footfall.operators.as_of import first_on_or_after, while_valid
+from footfall.operators.core import bounded_distinct_count, keep_together
+from footfall.plans.scan_features import (
+    CATEGORY_PREFERENCE_COLUMNS,
+    OUTCOME_COLUMNS,
+    RETAILER_PREFERENCE_COLUMNS,
+    SCAN_FEATURE_COLUMNS,
+    SPEND_COLUMNS,
+    complete_features,
+    scan_days,
+)
 from footfall.plans.scans import is_accepted
 from footfall.settings import CUSTOMER_KEY
 
 K = CUSTOMER_KEY
-KEYS = (K, "snapshotDate")
+PERIOD = "__period"
+# The retailer attributes that are ranked, and the columns for their first three values.
+RANKED = {"retailerCategory": CATEGORY_PREFERENCE_COLUMNS, "retailerName": RETAILER_PREFERENCE_COLUMNS}
 
 
-def _bucket(snaps: Sequence[dt.date]) -> Column:
-    """The first snapshot date on or after the row's ``Date``; NULL after the last."""
-    out = F.when(F.col("Date") <= F.lit(snaps[0]), F.lit(snaps[0]))
-    for s in snaps[1:]:
-        out = out.when(F.col("Date") <= F.lit(s), F.lit(s))
-    return out
+def _so_far(*keys: str) -> WindowSpec:
+    """From a customer's first period to the end of the row's own, per ``keys``."""
+    return Window.partitionBy(K, *keys).orderBy(PERIOD)
 
 
-def _from(day: Column, snaps: Sequence[dt.date]) -> Column:
-    """One row per snapshot on or after ``day``."""
-    return F.explode(F.filter(F.array(*[F.lit(s) for s in snaps]), lambda s: s >= day)).alias("snapshotDate")
+def _ends_period(following: str) -> Column:
+    """Whether a row is the last of its period, where ``following`` is the next row's."""
+    return F.col(following).isNull() | (F.col(following) != F.col(PERIOD))
+
+
+def _visits_so_far(days: DataFrame) -> DataFrame:
+    """Outcomes, visits and their median gap as of the end of each period, and in ``__next`` the next period with a visit."""
+    in_order = Window.partitionBy(K).orderBy(PERIOD, "Date")
+    gaps = days.withColumns(
+        {"__gap": F.datediff(F.col("Date"), F.lag("Date").over(in_order)), "__next": F.lead(PERIOD).over(in_order)}
+    )
+    return gaps.select(
+        K, PERIOD, "__next",
+        *[F.sum(c).over(_so_far()).alias(c) for c in OUTCOME_COLUMNS],
+        F.count(F.lit(1)).over(_so_far()).alias("userVisitCount"),
+        F.sum("distinctScans").over(_so_far()).alias("scanCount"),
+        F.coalesce(F.rint(F.percentile("__gap", F.lit(0.5)).over(_so_far())), F.lit(0.0)).alias("shoppingInterval"),
+        F.min("firstScan").over(_so_far()).alias("firstScan"),
+        F.max("lastScan").over(_so_far()).alias("lastScan"),
+    ).where(_ends_period("__next"))
+
+
+def _spend_so_far(pairs: DataFrame) -> DataFrame:
+    """Spend and breadth as of the end of each period with an accepted scan."""
+    total = F.sum("amount").over(_so_far()).cast("double")
+    return pairs.select(
+        K, PERIOD, F.lead(PERIOD).over(_so_far()).alias("__following"),
+        bounded_distinct_count("mallId", _so_far()).alias("numberMalls"),
+        bounded_distinct_count("retailerCategoryId", _so_far()).alias("totalCategories"),
+        bounded_distinct_count("retailerId", _so_far()).alias("totalRetailers"),
+        total.alias("totalScanAmount"),
+        (total / F.sum("scans").over(_so_far())).alias("averageScanAmount"),
+    ).where(_ends_period("__following")).drop("__following")
+
+
+def _risen(pairs: DataFrame) -> DataFrame:
+    """Per period and ranked attribute, the three most frequent labels so far of those with an accepted scan in it."""
+    labels = F.array(*[F.struct(F.lit(a).alias("of"), F.col(a).alias("label")) for a in RANKED])
+    counts = (
+        pairs.select(K, PERIOD, "scans", F.explode(labels).alias("__l")).select(K, PERIOD, "scans", "__l.*")
+        .where("label IS NOT NULL").groupBy(K, "of", "label", PERIOD).agg(F.sum("scans").alias("scans"))
+    )
+    so_far = F.sum("scans").over(_so_far("of", "label"))
+    ranked = counts.select(K, PERIOD, "of", F.struct((-so_far).alias("c"), F.col("label").alias("l")).alias("__r"))
+    return ranked.groupBy(K, PERIOD).agg(
+        *[F.slice(F.sort_array(F.collect_list(F.when(F.col("of") == a, F.col("__r")))), 1, 3).alias(f"__{a}") for a in RANKED]
+    )
 
 
 def scan_feature_snapshots(
-    clean_to_last: DataFrame, retailer_dim: DataFrame, snapshot_dates: Sequence[dt.date]
+    clean_to_last: DataFrame, retailer_dim: DataFrame, snapshot_dates: Sequence[dt.date], *, partitions: int | None = None
 ) -> DataFrame:
-    """``snapshotDate`` and the scan feature columns, per customer and snapshot on or after their first visit."""
+    """``snapshotDate`` and the scan feature columns, per customer and snapshot on or after their first visit.
+
+    The result has all rows of a customer in one of ``partitions``.
+    """
     snaps = sorted(set(snapshot_dates))
+    period = first_on_or_after(F.col("Date"), snaps).alias(PERIOD)
     in_range = clean_to_last.where(F.col("Date") <= F.lit(snaps[-1]))
 
-    days = scan_days(in_range)
-    days_at = days.select("*", _from(F.col("Date"), snaps))
-
-    buckets = (
+    days = keep_together(scan_days(in_range), K, partitions).select("*", period)
+    pairs = (
         in_range.where(F.col(K).isNotNull() & is_accepted())
-        .groupBy(K, "retailerId", "mallId", _bucket(snaps).alias("__bucket"))
+        .groupBy(K, "retailerId", "mallId", period)
         .agg(F.count(F.lit(1)).alias("scans"), F.sum(money(F.col("billTotal"))).alias("amount"))
     )
-    pairs_at = (
-        buckets.select("*", _from(F.col("__bucket"), snaps))
-        .groupBy(K, "snapshotDate", "retailerId", "mallId")
-        .agg(F.sum("scans").alias("scans"), F.sum("amount").alias("amount"))
-    )
-    features = features_from_aggregates(days_at, pairs_at, retailer_dim, KEYS)
-    return features.select("snapshotDate", *SCAN_FEATURE_COLUMNS)
+    attributes = retailer_dim.select("retailerId", "retailerCategoryId", *RANKED)
+    pairs = keep_together(pairs, K, partitions).join(attributes, "retailerId")
+
+    keys = [K, PERIOD]
+    changed = _visits_so_far(days).join(_spend_so_far(pairs), keys, "left").join(_risen(pairs), keys, "left")
+
+    def favourites(attribute: str) -> Column:
+        """Labels from the highest count down; where one comes again, its count is an older one."""
+        candidates = F.sort_array(F.flatten(F.collect_list(f"__{attribute}").over(_so_far())))
+        return F.array_distinct(F.transform(candidates, lambda r: r["l"]))
+
+    held = changed.withColumns(
+        {c: F.last(c, ignorenulls=True).over(_so_far()) for c in SPEND_COLUMNS} | {f"__{a}": favourites(a) for a in RANKED}
+    ).withColumns({name: F.get(f"__{a}", F.lit(i)) for a, names in RANKED.items() for i, name in enumerate(names)})
+    features = complete_features(held, [PERIOD, "__next"])
+    return features.select(while_valid(F.col(PERIOD), F.col("__next"), snaps).alias("snapshotDate"), *SCAN_FEATURE_COLUMNS)

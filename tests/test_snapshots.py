@@ -41,3 +41,10 @@ def test_last_snapshot_is_the_scan_block(spark, sf001):
     block = jobs.scan_features(spark, sf001)
     assert last.exceptAll(block).count() == 0 and block.exceptAll(last).count() == 0
     assert snaps.select("snapshotDate").distinct().count() == 20
+
+
+def test_rows_are_repeated_for_the_dates_after_all_shuffles(spark, sf001):
+    """What is shuffled mustn't grow with the number of snapshots."""
+    plan = jobs.scan_feature_snapshots(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("explode(filter(") == 1
+    assert plan.index("explode(filter(") < plan.index("Exchange")
