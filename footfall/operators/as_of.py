@@ -31,11 +31,10 @@ def while_valid(since: Column, until: Column, dates: Sequence[dt.date]) -> Colum
     return F.explode(F.filter(F.array(*[F.lit(d) for d in sorted(set(dates))]), lambda d: (d >= since) & (d < end)))
 
 
-def totals_as_of(
-    changes: DataFrame, key: str, dates: Sequence[dt.date], *, day: str = "Date", date_column: str = "snapshotDate",
-    partitions: int | None = None,
+def totals_history(
+    changes: DataFrame, key: str, dates: Sequence[dt.date], *, day: str = "Date", partitions: int | None = None
 ) -> DataFrame:
-    """Running totals per ``key`` and date, from the date of the key's first change on.
+    """Running totals per ``key`` wherever they change between ``dates``, valid from ``since`` until before ``until``.
 
     Every column of ``changes`` but ``key`` and ``day`` is summed over the rows
     whose day is on or before the date.  A total is NULL until a row has a value
@@ -43,11 +42,19 @@ def totals_as_of(
     The result has all rows of a key in one of ``partitions``.
     """
     metrics = [c for c in changes.columns if c not in (key, day)]
-    start = first_on_or_after(F.col(day), dates).alias("__from")
-    between = changes.where(F.col(key).isNotNull()).select(key, start, *metrics).where("__from IS NOT NULL")
-    between = between.groupBy(key, "__from").agg(*[F.sum(m).alias(m) for m in metrics])
-    in_order = Window.partitionBy(key).orderBy("__from")
-    held = keep_together(between, key, partitions).select(
-        key, "__from", F.lead("__from").over(in_order).alias("__until"), *[F.sum(m).over(in_order).alias(m) for m in metrics]
+    start = first_on_or_after(F.col(day), dates).alias("since")
+    between = changes.where(F.col(key).isNotNull()).select(key, start, *metrics).where("since IS NOT NULL")
+    between = between.groupBy(key, "since").agg(*[F.sum(m).alias(m) for m in metrics])
+    in_order = Window.partitionBy(key).orderBy("since")
+    return keep_together(between, key, partitions).select(
+        key, "since", F.lead("since").over(in_order).alias("until"), *[F.sum(m).over(in_order).alias(m) for m in metrics]
     )
-    return held.select(while_valid(F.col("__from"), F.col("__until"), dates).alias(date_column), key, *metrics)
+
+
+def totals_as_of(
+    changes: DataFrame, key: str, dates: Sequence[dt.date], *, day: str = "Date", date_column: str = "snapshotDate"
+) -> DataFrame:
+    """The totals of ``totals_history`` per ``key`` and date, from the date of the key's first change on."""
+    history = totals_history(changes, key, dates, day=day)
+    metrics = [c for c in changes.columns if c not in (key, day)]
+    return history.select(while_valid(F.col("since"), F.col("until"), dates).alias(date_column), key, *metrics)

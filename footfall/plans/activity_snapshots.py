@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall.functions.columns import nullify_non_finite
-from footfall.operators.as_of import totals_as_of, while_valid
+from footfall.operators.as_of import totals_history, while_valid
 from footfall.operators.core import attach_blocks, keep_together
 from footfall.plans.activity import PROFILE_COLUMNS
 from footfall.plans.engagement import eligible_unlocks
 from footfall.plans.retailers import retailer_dimension
 from footfall.plans.scan_features import SCAN_FEATURE_COLUMNS
 from footfall.plans.scans import clean_scans
-from footfall.plans.snapshots import scan_feature_snapshots
+from footfall.plans.snapshots import scan_feature_history
 from footfall.settings import CUSTOMER_KEY, GEM_DEBIT, GEM_EXCLUDED_DEBIT_TYPE, REFERRAL_CREDIT_TYPE, UNINSTALL_REASON
 
 K = CUSTOMER_KEY
@@ -104,8 +104,8 @@ def engagement_changes(engagement_log: DataFrame) -> DataFrame:
     )
 
 
-def engagement_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.date], *, partitions: int | None = None) -> DataFrame:
-    """Device, offer, game and engagement columns per customer and date, for customers with such activity."""
+def engagement_history(tables: Mapping[str, DataFrame], dates: Sequence[dt.date], *, partitions: int | None = None) -> DataFrame:
+    """Device, offer, game and engagement columns of customers with such activity, wherever they change between ``dates``."""
     last = max(dates)
     changes = [
         device_changes(tables["customer_fcm"]),
@@ -120,7 +120,7 @@ def engagement_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.date],
     together = changes[0]
     for part in changes[1:]:
         together = together.unionByName(part, allowMissingColumns=True)
-    totals = totals_as_of(together, K, dates, partitions=partitions)
+    totals = totals_history(together, K, dates, partitions=partitions)
     devices = F.col("Number_devices")
     return totals.withColumns(
         {
@@ -128,7 +128,17 @@ def engagement_as_of(tables: Mapping[str, DataFrame], dates: Sequence[dt.date],
             "couponExpired": F.nullif("couponExpired", F.lit(0)),
             "rewardExpired": F.nullif("rewardExpired", F.lit(0)),
         }
-    ).select("snapshotDate", K, *ENGAGEMENT_COLUMNS)
+    ).select("since", "until", K, *ENGAGEMENT_COLUMNS)
+
+
+def _per_customer(history: DataFrame, name: str) -> DataFrame:
+    """One row per customer, with the customer's rows of ``history`` in the array ``name``."""
+    return history.groupBy(K).agg(F.collect_list(F.struct(*[c for c in history.columns if c != K])).alias(name))
+
+
+def _at(name: str, day: Column) -> Column:
+    """The entry of the array ``name`` that is valid on ``day``; NULL before the first."""
+    return F.get(F.filter(name, lambda h: (h["since"] <= day) & (h["until"].isNull() | (h["until"] > day))), F.lit(0))
 
 
 def activity_snapshots(
@@ -147,20 +157,24 @@ def activity_snapshots(
     dim = retailer_dimension(tables["retailers"], tables["categories"], strict=strict)
     clean = clean_scans(tables["customer_scans"], dim, end_date=max(dates), strict=strict)
     day = F.col("snapshotDate")
-    profile = keep_together(tables["customer_user"].withColumnRenamed("id", K).where(F.col(K).isNotNull()), K, partitions)
-    registered = profile.select("*", while_valid(F.to_date("createdAt"), F.lit(None), dates).alias("snapshotDate"))
-    blocks = [
-        scan_feature_snapshots(clean, dim, dates, partitions=partitions),
-        engagement_as_of(tables, dates, partitions=partitions),
-    ]
-    rows = attach_blocks(registered, blocks, [K, "snapshotDate"])
+    rows = keep_together(tables["customer_user"].withColumnRenamed("id", K).where(F.col(K).isNotNull()), K, partitions)
+    histories = {
+        "__scans": scan_feature_history(clean, dim, dates, partitions=partitions),
+        "__engagement": engagement_history(tables, dates, partitions=partitions),
+    }
+    rows = attach_blocks(rows, [_per_customer(history, name) for name, history in histories.items()], K)
+    rows = rows.select("*", while_valid(F.to_date("createdAt"), F.lit(None), dates).alias("snapshotDate"))
+    rows = rows.withColumns({name: _at(name, day) for name in histories}).where("__scans IS NOT NULL OR __engagement IS NOT NULL")
+    features = [c for c in SCAN_FEATURE_COLUMNS if c != K]
+    rows = rows.withColumns(
+        {c: F.col(f"__scans.{c}") for c in features} | {c: F.col(f"__engagement.{c}") for c in ENGAGEMENT_COLUMNS}
+    )
     rows = rows.withColumns(
         {
             "customerLifetime": F.datediff(day, F.to_date("createdAt")),
             "lastLogin": F.when(F.to_date("lastLogin") <= day, F.col("lastLogin")),
         }
     )
-    features = [c for c in SCAN_FEATURE_COLUMNS if c != K]
     doubles = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.DoubleType)}
     return rows.select(
         "snapshotDate", K, "customerLifetime", *PROFILE_COLUMNS,

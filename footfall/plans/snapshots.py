@@ -100,10 +100,10 @@ def _risen(pairs: DataFrame) -> DataFrame:
     )
 
 
-def scan_feature_snapshots(
+def scan_feature_history(
     clean_to_last: DataFrame, retailer_dim: DataFrame, snapshot_dates: Sequence[dt.date], *, partitions: int | None = None
 ) -> DataFrame:
-    """``snapshotDate`` and the scan feature columns, per customer and snapshot on or after their first visit.
+    """The scan feature columns wherever they change between snapshots, valid from date ``since`` until before ``until``.
 
     The result has all rows of a customer in one of ``partitions``.
     """
@@ -131,5 +131,12 @@ def scan_feature_snapshots(
     held = changed.withColumns(
         {c: F.last(c, ignorenulls=True).over(_so_far()) for c in SPEND_COLUMNS} | {f"__{a}": favourites(a) for a in RANKED}
     ).withColumns({name: F.get(f"__{a}", F.lit(i)) for a, names in RANKED.items() for i, name in enumerate(names)})
-    features = complete_features(held, [PERIOD, "__next"])
-    return features.select(while_valid(F.col(PERIOD), F.col("__next"), snaps).alias("snapshotDate"), *SCAN_FEATURE_COLUMNS)
+    return complete_features(held, [PERIOD, "__next"]).withColumnsRenamed({PERIOD: "since", "__next": "until"})
+
+
+def scan_feature_snapshots(
+    clean_to_last: DataFrame, retailer_dim: DataFrame, snapshot_dates: Sequence[dt.date], *, partitions: int | None = None
+) -> DataFrame:
+    """``snapshotDate`` and the scan feature columns, per customer and snapshot on or after their first visit."""
+    history = scan_feature_history(clean_to_last, retailer_dim, snapshot_dates, partitions=partitions)
+    return history.select(while_valid(F.col("since"), F.col("until"), snapshot_dates).alias("snapshotDate"), *SCAN_FEATURE_COLUMNS)

@@ -66,3 +66,12 @@ def test_totals_stay_null_until_a_value_comes(spark):
     assert {tuple(r) for r in got.collect()} == {
         (days[0], 1, 2, None), (days[1], 1, 2, 5), (days[2], 1, 2, 5), (days[2], 2, 2, 1),
     }
+
+
+@pytest.mark.parametrize("dates", [DATES, DATES[:2]])
+def test_rows_are_repeated_for_the_dates_after_all_shuffles(spark, sf001, dates):
+    """What is shuffled mustn't grow with the number of dates."""
+    tables = SourceTables(spark, sf001).load(jobs.SNAPSHOT_TABLES)
+    plan = AS.activity_snapshots(tables, dates, partitions=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("explode(filter(") == 1
+    assert plan.index("explode(filter(") < plan.index("Exchange")
