@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.core import broadcast_if_small, materialize
+from footfall.operators.core import broadcast_if_small, keep_together, materialize
 from footfall.plans.scans import is_accepted
 from footfall.settings import CUSTOMER_KEY, NO_RETAILER_ID, PROMOTIONAL_RETAILER_ID
 
@@ -39,20 +39,25 @@ def _likeliest(visited: DataFrame, priors: Sequence[float], wanted: int) -> Data
     customer goes to that mall: the customer's own visits there, mixed with
     ``prior`` visits spread as everybody's are.  So within a mall the order is the
     same for all, and the first few new shops of each visited mall and of all
-    malls are enough to choose from.
+    malls are enough to choose from.  A customer's shops are shuffled once, and
+    all that is made of them stays where they are.
     """
     ranked = broadcast_if_small(_ranked_shops(visited))
-    pools = visited.select(K, F.explode(F.array("mall", F.lit(EVERYWHERE))).alias("pool"), "retailerId", "visits").where("pool IS NOT NULL")
+    pools = keep_together(visited, K).select(K, F.explode(F.array("mall", F.lit(EVERYWHERE))).alias("pool"), "retailerId", "visits").where("pool IS NOT NULL")
     own = pools.groupBy(K, "pool").agg(F.sum("visits").alias("own"), F.collect_list("retailerId").alias("seen"))
     places = own.withColumn("nth", F.explode(F.sequence(F.lit(1), F.size("seen") + wanted)))
     offers = places.join(ranked, ["pool", "nth"]).where(~F.array_contains("seen", F.col("retailerId")))
     own_share = F.when(F.col("pool") == EVERYWHERE, 0.0).otherwise(F.col("own") * F.col("share"))
     total = visited.agg(F.sum("visits")).first()[0] or 1
-    prior = F.explode(F.array(*map(F.lit, priors)))
-    scored = offers.select(K, "retailerId", "visits", own_share.alias("own_share"), prior.alias("prior"))
-    score = F.col("visits") * (F.col("prior") / total + F.col("own_share"))
-    best = F.sort_array(F.collect_list(F.struct((-score).alias("order"), "retailerId")))["retailerId"]
-    return scored.groupBy(K, "prior").agg(F.slice(F.array_distinct(best), 1, wanted).alias("shops"))
+    offer = F.struct("retailerId", "visits", own_share.alias("own_share"))
+    choices = offers.groupBy(K).agg(F.collect_list(offer).alias("offers")).withColumn("prior", F.explode(F.array(*map(F.lit, priors))))
+
+    def scored(o: Column) -> Column:
+        score = o["visits"] * (F.col("prior") / total + o["own_share"])
+        return F.struct((-score).alias("order"), o["retailerId"].alias("retailerId"))
+
+    best = F.sort_array(F.transform("offers", scored))["retailerId"]
+    return choices.select(K, "prior", F.slice(F.array_distinct(best), 1, wanted).alias("shops"))
 
 
 def _visited(days: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall import jobs
 from footfall.plans.attribution import visit_attribution
 from footfall.plans.receipt_rings import receipt_rings
-from footfall.plans.recommendations import PRIORS, best_prior, retailer_recommendations
+from footfall.plans.recommendations import PRIORS, _likeliest, best_prior, retailer_recommendations
 
 START = dt.datetime(2022, 1, 1)
 END = dt.date(2022, 8, 17)
@@ -124,3 +124,9 @@ def test_recommendations_keep_up_with_the_most_visited_shops(spark, sf01):
     tested = [c for c in seen if (later[c] & known) - seen[c]]
     plain = sum(not later[c].isdisjoint([s for s in order[: 10 + len(seen[c])] if s not in seen[c]][:10]) for c in tested)
     assert len(tested) >= 1000 and sum(not later[c].isdisjoint(offered[c]) for c in tested) >= 0.9 * plain
+
+
+def test_shops_are_shuffled_once_for_all_priors(spark):
+    visited = spark.createDataFrame([(1, 1, 5, 2), (2, 1, 6, 1)], "customerId long, mall long, retailerId long, visits long")
+    plan = _likeliest(visited, PRIORS, 10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
