@@ -425,8 +425,9 @@ def scan_outcome_snapshots(
     Rerunning with a subset of ``snapshot_dates`` rewrites only those partitions.
     """
     dates = snapshot_dates or H.month_ends(SNAPSHOT_FIRST, SNAPSHOT_LAST)
-    clean, _ = _clean(_src(spark, tables_dir), max(dates))
-    return _publish_snapshots(spark, H.scan_outcome_snapshots(clean, dates), target, "scanOutcomeSnapshots", dates)
+    src = _src(spark, tables_dir)
+    result = H.scan_outcome_snapshots(_clean(src, max(dates))[0], dates, partitions=_tasks(src["customer_scans"]))
+    return _publish_snapshots(spark, result, target, "scanOutcomeSnapshots", dates)
 
 
 SNAPSHOT_TABLES = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import round_half_even
-from footfall.operators.core import bounded_distinct_count
+from footfall.operators.core import bounded_distinct_count, keep_together
 from footfall.plans.scan_features import OUTCOME_COLUMNS, scan_days
 from footfall.plans.scans import is_accepted
 from footfall.settings import CUSTOMER_KEY, DAYS_PER_MONTH
@@ -135,14 +135,17 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def scan_outcome_snapshots(clean_to_last: DataFrame, snapshot_dates: Sequence[dt.date]) -> DataFrame:
+def scan_outcome_snapshots(
+    clean_to_last: DataFrame, snapshot_dates: Sequence[dt.date], *, partitions: int | None = None
+) -> DataFrame:
     """Scan outcome counts of every customer as of each snapshot date.
 
     ``clean_to_last`` holds the kept scans up to the last snapshot date.  Each
     visit day is assigned to the first snapshot on or after it; partial counts
     per (customer, snapshot) are gathered per customer (at most one entry per
     snapshot date) and turned into running totals, so the scans are read and
-    shuffled once however many snapshots there are.
+    shuffled once however many snapshots there are.  ``partitions`` says over how
+    many tasks the customers are dealt.
     """
     snaps = sorted(set(snapshot_dates))
     bucket = F.when(F.col("Date") <= F.lit(snaps[0]), F.lit(snaps[0]))
@@ -156,7 +159,7 @@ def scan_outcome_snapshots(clean_to_last: DataFrame, snapshot_dates: Sequence[dt
         F.sum("distinctScans").alias("scanCount"),
     )
     metrics = (*OUTCOME_COLUMNS, "userVisitCount", "scanCount")
-    gathered = parts.groupBy(K).agg(
+    gathered = keep_together(parts, K, partitions).groupBy(K).agg(
         F.collect_list(F.struct("__snap", *metrics)).alias("__parts"),
         F.min("__snap").alias("__first"),
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import jobs
-from footfall.plans.history import month_ends
+from footfall.plans.history import month_ends, scan_outcome_snapshots
 from footfall.plans.retailers import retailer_dimension
 from footfall.plans.scan_features import SCAN_FEATURE_COLUMNS, scan_features
 from footfall.plans.scans import clean_scans
@@ -48,3 +48,10 @@ def test_rows_are_repeated_for_the_dates_after_all_shuffles(spark, sf001):
     plan = jobs.scan_feature_snapshots(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("explode(filter(") == 1
     assert plan.index("explode(filter(") < plan.index("Exchange")
+
+
+def test_outcome_snapshots_keep_to_the_given_number_of_tasks(spark, sf001):
+    """Fewer tasks would each have to sort the rows of too many customers for all dates."""
+    clean = jobs.clean_scans(spark, sf001)
+    rows = scan_outcome_snapshots(clean, month_ends(dt.date(2022, 1, 31), dt.date(2022, 8, 17)), partitions=5)
+    assert rows.rdd.getNumPartitions() == 5
