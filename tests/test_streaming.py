@@ -9,6 +9,7 @@ files, the rest arrive, and the stream is restarted from its checkpoint.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -18,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall import jobs
+from footfall.operators.core import keep_together
 from footfall.plans import engagement as E
 from footfall.plans import scan_features as SF
 from footfall.plans.retailers import retailer_dimension
 from footfall.plans.scans import clean_scans
 from footfall.schemas import SOURCE_SCHEMAS
 from footfall.settings import DEFAULT_END_DATE
+from footfall.streaming import scans as ST
 from footfall.streaming.changelog import ensure_table, read_current, write_changes
 from footfall.streaming.landings import landing_generation
 from footfall.streaming.merged import MergedTable
@@ -233,3 +236,12 @@ def test_stream_reads_the_declared_schema(spark, sf001):
     stream = read_stream(spark, sf001, "customer_scans", file_glob="customer_scans.parquet")
     assert stream.isStreaming
     assert stream.schema == SOURCE_SCHEMAS["customer_scans"]
+
+
+def test_more_cells_are_turned_into_features_by_more_tasks(spark, sf001, tmp_path, monkeypatch):
+    shutil.copy(f"{sf001}/customer_scans.parquet", tmp_path)
+    asked = []
+    monkeypatch.setattr(ST, "CELLS_PER_TASK", 100)
+    monkeypatch.setattr(ST, "keep_together", lambda df, key, partitions: asked.append(partitions) or keep_together(df, key, partitions))
+    features = jobs.streaming_scan_features(spark, sf001, source_folder=str(tmp_path))
+    assert features.count() > 0 and asked[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
