@@ -34,7 +34,7 @@ from footfall.plans import summaries as SM
 from footfall.plans import visit_lift as VL
 from footfall.operators.core import materialize
 from footfall.schemas import CORE_TABLES
-from footfall.settings import DEFAULT_AS_OF, DEFAULT_END_DATE
+from footfall.settings import CUSTOMER_KEY, DEFAULT_AS_OF, DEFAULT_END_DATE
 from footfall.sources import SourceTables, TableTarget, default_target, replace_partitions, replace_table
 from footfall.streaming import scans as ST
 from footfall.streaming.changelog import StreamPaths, stream_paths
@@ -468,12 +468,10 @@ def activity_changes(
     the published table was older or missing.
     """
     src = _src(spark, tables_dir).load(SNAPSHOT_TABLES)
-    states = materialize(AS.activity_snapshots(src, [old_date, new_date], partitions=_tasks(src["customer_scans"])))
-
-    def as_of(date: dt.date) -> DataFrame:
-        return states.where(F.col("snapshotDate") == F.lit(date)).drop("snapshotDate")
-
-    return AS.activity_changes(as_of(old_date), _publish(spark, as_of(new_date), target, "currentActivity"))
+    snapshots = AS.activity_snapshots(src, [old_date, new_date], partitions=_tasks(src["customer_scans"]))
+    update = materialize(AS.activity_update(snapshots, old_date, new_date))
+    _publish(spark, update.drop("change", "changedColumns"), target, "currentActivity")
+    return update.where("change IS NOT NULL").select(CUSTOMER_KEY, "change", "changedColumns")
 
 
 def customer_churn_labels(spark: SparkSession, tables_dir: str, *, label_end: dt.date = SNAPSHOT_LAST,

@@ -182,26 +182,30 @@ def activity_snapshots(
     )
 
 
-def _differs(field: T.StructField, tolerance: float) -> Column:
-    old, new = F.col(f"old.{field.name}"), F.col(f"new.{field.name}")
+def _differs(field: T.StructField, old: Column, tolerance: float) -> Column:
+    before, now = old[field.name], F.col(field.name)
     if isinstance(field.dataType, T.DoubleType):
-        near = F.abs(old - new) <= F.lit(tolerance) * F.greatest(F.abs(old), F.abs(new))
-        return ~(old.eqNullSafe(new) | F.coalesce(near, F.lit(False)))
-    return ~old.eqNullSafe(new)
+        near = F.abs(before - now) <= F.lit(tolerance) * F.greatest(F.abs(before), F.abs(now))
+        return ~(before.eqNullSafe(now) | F.coalesce(near, F.lit(False)))
+    return ~before.eqNullSafe(now)
 
 
-def activity_changes(old: DataFrame, new: DataFrame, *, tolerance: float = 1e-9) -> DataFrame:
-    """Customers of activity table ``new`` who aren't in ``old`` (``new``) or differ from it (``changed``).
+def activity_update(snapshots: DataFrame, old_date: dt.date, new_date: dt.date, *, tolerance: float = 1e-9) -> DataFrame:
+    """The activity table as of ``new_date``, each row with how it differs from ``old_date``.
 
-    ``changedColumns`` names the differing columns in the table's order.  NULL
-    equals NULL only; doubles are equal within a relative ``tolerance``.
+    ``snapshots`` are those of ``activity_snapshots`` for both dates.  ``change`` is
+    ``new`` for customers who weren't in the table on ``old_date``, ``changed`` if
+    a column differs, and otherwise NULL; ``changedColumns`` names the differing
+    columns in the table's order.  NULL equals NULL only; doubles are equal within
+    a relative ``tolerance``.
+
+    A customer's snapshots are compared where they are made, so this adds no shuffle.
     """
-    compared = [f for f in new.schema.fields if f.name not in (K, *AGEING_COLUMNS)]
-    differing = F.array_compact(F.array(*[F.when(_differs(f, tolerance), F.lit(f.name)) for f in compared]))
-    is_new = F.col(f"old.{K}").isNull()
-    rows = new.alias("new").join(old.alias("old"), F.col(f"new.{K}") == F.col(f"old.{K}"), "left").select(
-        F.col(f"new.{K}").alias(K),
-        F.when(is_new, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
-        F.when(~is_new, differing).alias("changedColumns"),
-    )
-    return rows.where("change = 'new' OR size(changedColumns) > 0")
+    compared = [f for f in snapshots.schema.fields if f.name not in ("snapshotDate", K, *AGEING_COLUMNS)]
+    state = F.when(F.col("snapshotDate") == F.lit(old_date), F.struct(*[f.name for f in compared]))
+    old = F.first(state, ignorenulls=True).over(Window.partitionBy(K))
+    rows = snapshots.withColumn("__old", old).where(F.col("snapshotDate") == F.lit(new_date))
+    differing = F.array_compact(F.array(*[F.when(_differs(f, F.col("__old"), tolerance), F.lit(f.name)) for f in compared]))
+    rows = rows.withColumn("changedColumns", F.when(F.col("__old").isNotNull(), differing))
+    change = F.when(F.col("__old").isNull(), F.lit("new")).when(F.size("changedColumns") > 0, F.lit("changed"))
+    return rows.withColumn("change", change).drop("snapshotDate", "__old")

@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import money, rounded_ratio, threshold_flag
@@ -220,10 +220,10 @@ def delivered_scans(clean: DataFrame) -> DataFrame:
     )
 
 
-def _days_of(delivered: DataFrame) -> DataFrame:
-    """What the features need of ``scan_days``, from scans with their copies counted."""
+def outcomes_of(delivered: DataFrame, period: Column) -> DataFrame:
+    """Outcomes, distinct scans, first and last scan per customer and ``period``, from scans with their copies counted."""
     scans, none = F.col("scans"), F.lit(0).cast("bigint")
-    return delivered.groupBy(K, F.to_date("createdAt").alias("Date")).agg(
+    return delivered.groupBy(K, period).agg(
         *[F.sum(F.when(F.col("response") == code, scans).otherwise(none)).alias(c) for code, c in RESPONSE_COLUMNS.items()],
         F.count("id").alias("distinctScans"),
         F.min("createdAt").alias("firstScan"),
@@ -256,7 +256,8 @@ def scan_features(clean: DataFrame, retailer_dim: DataFrame) -> DataFrame:
     equal in ``id`` must be copies of each other.
     """
     delivered = delivered_scans(clean)
-    return features_from_aggregates(_days_of(delivered), _pairs_of(delivered), retailer_dim)
+    days = outcomes_of(delivered, F.to_date("createdAt").alias("Date"))
+    return features_from_aggregates(days, _pairs_of(delivered), retailer_dim)
 
 
 # Row kinds of the accepted block: one per pair, one per category label, one per retailer label.

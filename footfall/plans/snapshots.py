@@ -3,14 +3,14 @@
 Every row of a snapshot uses only kept scans on or before its date, so the
 rows are fit for training models without leaking later behaviour.
 
-Plan shape: one pass over the kept scans, however many snapshots.  The scans
-are first reduced per (customer, day) and, if accepted, per (customer, retailer,
-scan mall, period), where a period ends with the first snapshot on or after the
-scan's day.  Both are then brought together by customer, and everything else
-happens where they are: windows over a customer's periods turn them into the
-features as of the end of each period in which something changed.  Only these
-finished rows are repeated, for the snapshots until the next change, so nothing
-that is shuffled grows with the number of snapshots.
+Plan shape: nothing is read or shuffled again for another snapshot.  The scans are
+reduced to a customer's visit days, to outcomes per (customer, period) and, if
+accepted, to counts per (customer, retailer, scan mall, period), where a period
+ends with the first snapshot on or after the scan's day.  All are then brought
+together by customer, and everything else happens where they are: windows over a
+customer's periods turn them into the features as of the end of each period in
+which something changed.  Only these finished rows are repeated, for the snapshots
+until the next change, so nothing that is shuffled grows with the number of snapshots.
 
 The favourite shops and categories need no list of all counts for each period.
 Counts only grow, so a label that is among the first three was among the first
@@ -35,7 +35,7 @@ from footfall.plans.scan_features import (
     SCAN_FEATURE_COLUMNS,
     SPEND_COLUMNS,
     complete_features,
-    scan_days,
+    outcomes_of,
 )
 from footfall.plans.scans import is_accepted
 from footfall.settings import CUSTOMER_KEY
@@ -57,20 +57,27 @@ def _ends_period(following: str) -> Column:
 
 
 def _visits_so_far(days: DataFrame) -> DataFrame:
-    """Outcomes, visits and their median gap as of the end of each period, and in ``__next`` the next period with a visit."""
+    """Visits and their median gap as of the end of each period, and in ``__next`` the next period with a visit."""
     in_order = Window.partitionBy(K).orderBy(PERIOD, "Date")
     gaps = days.withColumns(
         {"__gap": F.datediff(F.col("Date"), F.lag("Date").over(in_order)), "__next": F.lead(PERIOD).over(in_order)}
     )
     return gaps.select(
         K, PERIOD, "__next",
-        *[F.sum(c).over(_so_far()).alias(c) for c in OUTCOME_COLUMNS],
         F.count(F.lit(1)).over(_so_far()).alias("userVisitCount"),
-        F.sum("distinctScans").over(_so_far()).alias("scanCount"),
         F.coalesce(F.rint(F.percentile("__gap", F.lit(0.5)).over(_so_far())), F.lit(0.0)).alias("shoppingInterval"),
+    ).where(_ends_period("__next"))
+
+
+def _outcomes_so_far(outcomes: DataFrame) -> DataFrame:
+    """Outcomes, distinct scans, first and last scan as of the end of each period with a visit."""
+    return outcomes.select(
+        K, PERIOD,
+        *[F.sum(c).over(_so_far()).alias(c) for c in OUTCOME_COLUMNS],
+        F.sum("distinctScans").over(_so_far()).alias("scanCount"),
         F.min("firstScan").over(_so_far()).alias("firstScan"),
         F.max("lastScan").over(_so_far()).alias("lastScan"),
-    ).where(_ends_period("__next"))
+    )
 
 
 def _spend_so_far(pairs: DataFrame) -> DataFrame:
@@ -100,6 +107,17 @@ def _risen(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _with_period_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """``rows`` with what ``other`` has for the same customer and period, if anything.
+
+    Only the customer is a key of the join.  With the period as another, Spark
+    would shuffle both sides anew, although a customer's rows are together.
+    """
+    theirs = other.withColumnsRenamed({K: "__of", PERIOD: "__in"})
+    same = (F.col(K) == F.col("__of")) & F.col(PERIOD).between(F.col("__in"), F.col("__in"))
+    return rows.join(theirs, same, "left").drop("__of", "__in")
+
+
 def scan_feature_history(
     clean_to_last: DataFrame, retailer_dim: DataFrame, snapshot_dates: Sequence[dt.date], *, partitions: int | None = None
 ) -> DataFrame:
@@ -108,20 +126,25 @@ def scan_feature_history(
     The result has all rows of a customer in one of ``partitions``.
     """
     snaps = sorted(set(snapshot_dates))
-    period = first_on_or_after(F.col("Date"), snaps).alias(PERIOD)
-    in_range = clean_to_last.where(F.col("Date") <= F.lit(snaps[-1]))
-
-    days = keep_together(scan_days(in_range), K, partitions).select("*", period)
+    in_range = clean_to_last.where(F.col(K).isNotNull() & (F.col("Date") <= F.lit(snaps[-1])))
+    day = F.to_date("createdAt").alias("Date")
+
+    delivered = in_range.groupBy(K, "id", "createdAt", "response").agg(F.count(F.lit(1)).alias("scans"))
+    outcomes = keep_together(outcomes_of(delivered, first_on_or_after(day, snaps).alias(PERIOD)), K, partitions)
+    # The condition holds for every scan; without a use of ``scans``, the days would need a shuffle of the log of their own.
+    days = keep_together(delivered.where("scans > 0").select(K, day).distinct(), K, partitions)
+    days = days.select("*", first_on_or_after(F.col("Date"), snaps).alias(PERIOD))
     pairs = (
-        in_range.where(F.col(K).isNotNull() & is_accepted())
-        .groupBy(K, "retailerId", "mallId", period)
+        in_range.where(is_accepted())
+        .groupBy(K, "retailerId", "mallId", first_on_or_after(F.col("Date"), snaps).alias(PERIOD))
         .agg(F.count(F.lit(1)).alias("scans"), F.sum(money(F.col("billTotal"))).alias("amount"))
     )
     attributes = retailer_dim.select("retailerId", "retailerCategoryId", *RANKED)
     pairs = keep_together(pairs, K, partitions).join(attributes, "retailerId")
 
-    keys = [K, PERIOD]
-    changed = _visits_so_far(days).join(_spend_so_far(pairs), keys, "left").join(_risen(pairs), keys, "left")
+    changed = _visits_so_far(days)
+    for part in (_outcomes_so_far(outcomes), _spend_so_far(pairs), _risen(pairs)):
+        changed = _with_period_of(changed, part)
 
     def favourites(attribute: str) -> Column:
         """Labels from the highest count down; where one comes again, its count is an older one."""

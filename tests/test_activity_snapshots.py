@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,13 @@ def test_rows_are_repeated_for_the_dates_after_all_shuffles(spark, sf001, dates)
     plan = AS.activity_snapshots(tables, dates, partitions=2)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("explode(filter(") == 1
     assert plan.index("explode(filter(") < plan.index("Exchange")
+
+
+def test_customers_are_brought_together_once(spark, sf001):
+    """Once a customer's rows are together, neither features by period nor the comparison of two dates may shuffle them again."""
+    tables = SourceTables(spark, sf001).load(jobs.SNAPSHOT_TABLES)
+    snapshots = AS.activity_snapshots(tables, DATES[:2], partitions=2)
+    update = AS.activity_update(snapshots, *sorted(DATES[:2]))
+    before, after = (df._jdf.queryExecution().executedPlan().toString() for df in (snapshots, update))
+    assert not re.search(r"hashpartitioning\(customerId#\d+L?, __period#", before)
+    assert before.count("Exchange hashpartitioning") == after.count("Exchange hashpartitioning")
