@@ -30,7 +30,9 @@ from footfall.llm.words import slices, texts, words
 TIME_LOTS = 4096
 # Words whose ids a worker remembers before it starts anew.
 KNOWN_WORDS = 2_000_000
-ENCODED_AT_ONCE = 10_000
+ENCODED_AT_ONCE = 1000
+# New words are merged into the known ones once for this many bytes of text.
+MERGED_BYTES = 1 << 21
 
 
 class WordTokenizer:
@@ -44,6 +46,8 @@ class WordTokenizer:
     def __init__(self, name: str, folder: str | None) -> None:
         from tokenizers import Tokenizer
 
+        # Spark already runs a task on each core; threads of its own would only cost a task memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         self._forget()
 
@@ -92,7 +96,7 @@ def _tokenized(name: str, folder: str | None, end_id: int):
         kind = np.dtype("<u2" if tokenizer.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         for batch in batches:
             data, bounds = texts(batch.column("text"))
-            for lo, hi in slices(bounds):
+            for lo, hi in slices(bounds, MERGED_BYTES):
                 ids, counts = tokenizer.encode(data, bounds[lo : hi + 1], end_id)
                 ends = np.concatenate(([0], np.cumsum(counts))) * kind.itemsize
                 stored = pa.LargeBinaryArray.from_buffers(

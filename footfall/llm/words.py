@@ -24,7 +24,8 @@ _FOLDED[65:91] = BYTES[97:123]
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 # Texts are taken together until they have this many bytes; a longer text stands alone.
-SLICE_BYTES = 1 << 21
+# Hashing takes some 50 bytes of memory for each, which a worker keeps for its next task.
+SLICE_BYTES = 1 << 19
 SLICE_TEXTS = 1 << 12
 
 
@@ -76,11 +77,11 @@ def texts(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds)
 
 
-def slices(bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut a batch of texts into slices of bounded size, as pairs of text numbers."""
+def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut a batch of texts into slices of at most ``size`` bytes or one text, as pairs of text numbers."""
     lo = 0
     while lo < len(bounds) - 1:
-        hi = int(np.searchsorted(bounds, bounds[lo] + SLICE_BYTES, "right")) - 1
+        hi = int(np.searchsorted(bounds, bounds[lo] + size, "right")) - 1
         hi = min(max(hi, lo + 1), lo + SLICE_TEXTS, len(bounds) - 1)
         yield lo, hi
         lo = hi
